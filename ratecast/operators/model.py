@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 
 from ratecast.functions import dot
 from ratecast.operators.features import ModelSpec, regressor_calendar, series_scaling, with_features
-from ratecast.session import attach
+from ratecast.session import attach, cut_lineage
 
 RIDGE_SCALE = 0.1
 MIN_RIDGE = 1e-8
 MAX_IRLS = 30
+# Fewer observations than this (or than parameters) give a level-only model.
+MIN_OBS = 30
 
 MODEL_SCHEMA = (
     "coef array<double>, coef_lo array<double>, coef_hi array<double>, q_lo array<double>, q_hi array<double>, "
@@ -145,15 +147,31 @@ def fit_series(pdf: pd.DataFrame, spec: ModelSpec, origin_day: int | None) -> di
     y_all = pdf["y"].to_numpy(dtype=float)
     obs = ~np.isnan(y_all)
     H = spec.horizon
-    if obs.sum() < 3:
-        return {"status": "too_few_observations", "n_obs": int(obs.sum())}
+    if obs.sum() == 0:
+        return {"status": "no_observations", "n_obs": 0}
     X_all = np.stack(pdf["features"].to_numpy())
     pen = np.asarray(pdf["_pen"].iloc[0], dtype=float)
     X, y = X_all[obs], y_all[obs]
-    beta, iters = robust_fit(X, y, pen, spec.loss)
+    if obs.sum() < max(MIN_OBS, X.shape[1] + 1):
+        # Too short for the full design: a level-only model (the median), so
+        # every series still gets a forecast and an interval.
+        beta = np.zeros(X.shape[1])
+        beta[0] = float(np.median(y))
+        iters, status = 0, "level_only"
+        spec = _without_lags(spec)
+    else:
+        beta, iters = robust_fit(X, y, pen, spec.loss)
+        status = "ok"
     resid_all = y_all - X_all @ beta
     r = resid_all[obs]
-    out = {"coef": beta.tolist(), "n_obs": int(obs.sum()), "loss": loss_value(r, spec.loss), "iterations": int(iters), "status": "ok"}
+    out = {"coef": beta.tolist(), "n_obs": int(obs.sum()), "loss": loss_value(r, spec.loss), "iterations": int(iters), "status": status}
+    if status == "level_only" and spec.interval == "pinball":
+        out["coef_lo"], out["coef_hi"] = beta.tolist(), beta.tolist()
+        qlo, qhi = _quantiles(r, spec.levels)
+        out["coef_lo"][0] += qlo
+        out["coef_hi"][0] += qhi
+        out["q_lo"], out["q_hi"] = [qlo] * H, [qhi] * H
+        return out
     if spec.interval == "pinball":
         lo, _ = robust_fit(X, y, pen, "squared", tau=spec.levels[0], start=beta)
         hi, _ = robust_fit(X, y, pen, "squared", tau=spec.levels[1], start=beta)
@@ -184,6 +202,12 @@ def fit_series(pdf: pd.DataFrame, spec: ModelSpec, origin_day: int | None) -> di
     return out
 
 
+def _without_lags(spec: ModelSpec) -> ModelSpec:
+    from dataclasses import replace
+
+    return replace(spec, n_lags=0)
+
+
 def _empty_model_row() -> dict:
     return {k: None for k in ("coef", "coef_lo", "coef_hi", "q_lo", "q_hi", "ar", "last_resid", "n_obs", "loss", "iterations", "status")}
 
@@ -215,6 +239,7 @@ class FittedModel:
     names: list[str]
     active: DataFrame | None
     key: list[str]
+    mask_col: str | None = None
 
 
 def _key_schema(df: DataFrame, key: list[str]) -> str:
@@ -229,6 +254,7 @@ def fit(
     key: list[str] = ("ID",),
     origin=None,
     spec_cols: dict | None = None,
+    mask_col: str | None = None,
 ) -> FittedModel:
     """Fit ``spec`` to every series of ``train`` (ID, ds, y[, other key columns]).
 
@@ -240,12 +266,22 @@ def fit(
     active, names = regressor_calendar(events if spec.use_events else None, spec.event_lower, spec.event_upper)
     scaling = series_scaling(train, key)
     rows = with_features(train, scaling, spec, active, names, _spec_columns(spec_cols), key)
+    if mask_col:
+        rows = rows.withColumn("features", _masked("features", mask_col))
     origin_day = None
     if origin is not None:
         origin_day = int(np.datetime64(str(origin), "D").astype(np.int64))
     schema = _key_schema(train, key) + ", " + MODEL_SCHEMA
     coefs = rows.select(*key, "ds", "y", "features", "_pen").groupBy(*key).applyInPandas(_kernel(spec, key, origin_day), schema)
-    return FittedModel(coefs, scaling, spec, names, active, key)
+    # The coefficient table is small and read by prediction and summaries:
+    # checkpoint it so the per-series solves run once and later plans start
+    # from the stored table instead of repeating the fitting lineage.
+    return FittedModel(cut_lineage(coefs), cut_lineage(scaling), spec, names, active, key, mask_col)
+
+
+def _masked(features: str, mask: str):
+    """Zero the feature positions a trial leaves out (their coefficients fit to 0)."""
+    return F.zip_with(F.col(features), F.col(mask), lambda x, m: x * m)
 
 
 def _spec_columns(spec_cols: dict | None) -> dict | None:
@@ -268,7 +304,9 @@ def predict(model: FittedModel, future: DataFrame, spec_cols: dict | None = None
     """Point and bounds for every future row (key, ds, step) of a fitted model."""
     key = model.key
     rows = with_features(future, model.scaling, model.spec, model.active, model.names, _spec_columns(spec_cols), key)
-    j = rows.join(model.coefs.filter(F.col("status") == "ok"), key)
+    if model.mask_col:
+        rows = rows.withColumn("features", _masked("features", model.mask_col))
+    j = rows.join(model.coefs.filter(F.col("coef").isNotNull()), key)
     point = dot("features", "coef")
     spec = model.spec
     if spec.n_lags > 0:
@@ -288,7 +326,7 @@ def predict(model: FittedModel, future: DataFrame, spec_cols: dict | None = None
 def fitted_values(model: FittedModel, rows: DataFrame) -> DataFrame:
     """In-sample (or holdout) values of the trend/season/event part for rows (key, ds, y)."""
     feats = with_features(rows, model.scaling, model.spec, model.active, model.names, None, model.key)
-    j = feats.join(model.coefs.filter(F.col("status") == "ok").select(*model.key, "coef"), model.key)
+    j = feats.join(model.coefs.filter(F.col("coef").isNotNull()).select(*model.key, "coef"), model.key)
     return j.select(*model.key, "ds", "y", dot("features", "coef").alias("yhat"))
 
 
@@ -354,8 +392,8 @@ def _schur_kernel(key: list[str]):
                 "S": S.ravel().tolist(),
                 "r": r.tolist(),
                 "shared_pen": (lam[sh] * n).tolist(),
-                "M": Ainv_ls.ravel().tolist(),
-                "m": Ainv_bl.tolist(),
+                "solve_ls": Ainv_ls.ravel().tolist(),
+                "solve_l": Ainv_bl.tolist(),
                 "n_obs": int(obs.sum()),
             }
         )
@@ -393,10 +431,10 @@ def fit_pooled(train: DataFrame, spec: ModelSpec, events: DataFrame | None, grou
     ev_mask = F.transform(F.sequence(F.lit(0), n_feat - 1), lambda i: F.when(i >= n_feat - n_ev, F.lit(1.0)).otherwise(F.lit(0.0)))
     shared = ev_mask if not spec.shared_seasonality else F.zip_with(ev_mask, F.col("_season"), lambda a, b: F.greatest(a, b))
     rows = rows.withColumn("_shared", shared if n_ev or spec.shared_seasonality else base)
-    pieces_schema = "ID string, S array<double>, r array<double>, shared_pen array<double>, M array<double>, m array<double>, n_obs int"
+    pieces_schema = "ID string, S array<double>, r array<double>, shared_pen array<double>, solve_ls array<double>, solve_l array<double>, n_obs int"
     pieces = rows.select("ID", "ds", "y", "features", "_pen", "_shared").groupBy("ID").applyInPandas(_schur_kernel(key), pieces_schema)
     groups = train.select("ID", group_col).distinct()
-    pieces = pieces.join(groups, "ID")
+    pieces = cut_lineage(pieces.join(groups, "ID"))
     S = _sum_arrays(pieces, group_col, "S")
     r = _sum_arrays(pieces, group_col, "r")
     pen = pieces.groupBy(group_col).agg(F.first("shared_pen").alias("shared_pen"))
@@ -410,7 +448,7 @@ def fit_pooled(train: DataFrame, spec: ModelSpec, events: DataFrame | None, grou
                 if k == 0:
                     out.append((g, []))
                     continue
-                A = np.asarray(s_, dtype=float).reshape(k, k)
+                A = np.array(s_, dtype=float).reshape(k, k)
                 A[np.diag_indices_from(A)] += np.asarray(p_, dtype=float)
                 try:
                     beta = np.linalg.solve(A, np.asarray(r_, dtype=float))
@@ -425,7 +463,7 @@ def fit_pooled(train: DataFrame, spec: ModelSpec, events: DataFrame | None, grou
     def back(batches):
         for pdf in batches:
             out = []
-            for ident, M, m, bs in zip(pdf["ID"], pdf["M"], pdf["m"], pdf["beta_s"]):
+            for ident, M, m, bs in zip(pdf["ID"], pdf["solve_ls"], pdf["solve_l"], pdf["beta_s"]):
                 m = np.asarray(m, dtype=float)
                 bs = np.asarray(bs, dtype=float)
                 Mm = np.asarray(M, dtype=float).reshape(len(m), len(bs)) if len(bs) else np.zeros((len(m), 0))
@@ -433,10 +471,10 @@ def fit_pooled(train: DataFrame, spec: ModelSpec, events: DataFrame | None, grou
                 out.append((ident, bl.tolist(), bs.tolist()))
             yield pd.DataFrame(out, columns=["ID", "beta_l", "beta_s"])
 
-    betas = per.select("ID", "M", "m", "beta_s").mapInPandas(back, "ID string, beta_l array<double>, beta_s array<double>")
+    betas = per.select("ID", "solve_ls", "solve_l", "beta_s").mapInPandas(back, "ID string, beta_l array<double>, beta_s array<double>")
     # Reassemble the full coefficient vector in feature order from the shared mask of each series.
     masks = rows.groupBy("ID").agg(F.first("_shared").alias("_shared"))
-    full = betas.join(masks, "ID").select("ID", _interleave("beta_l", "beta_s", "_shared").alias("coef"))
+    full = cut_lineage(betas.join(masks, "ID").select("ID", _interleave("beta_l", "beta_s", "_shared").alias("coef")))
     resid_rows = rows.join(full, "ID").select("ID", "ds", "y", (F.col("y") - dot("features", "coef")).alias("resid"))
     stage2 = _residual_stage(resid_rows, spec, origin)
     coefs = full.join(stage2, "ID", "left").select(
@@ -453,7 +491,7 @@ def fit_pooled(train: DataFrame, spec: ModelSpec, events: DataFrame | None, grou
         F.lit(1).alias("iterations"),
         F.coalesce("status", F.lit("ok")).alias("status"),
     )
-    return FittedModel(coefs, scaling, spec, names, active, key)
+    return FittedModel(cut_lineage(coefs), cut_lineage(scaling), spec, names, active, key)
 
 
 def _interleave(local: str, shared: str, mask: str):

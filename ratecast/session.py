@@ -106,11 +106,14 @@ def attach(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.join(one_row(scalars), how="inner")
 
 
-def build_session(master: str = "local[*]", app: str = "ratecast", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str = "local[*]", app: str = "ratecast", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A session with the settings the engine expects (AQE on, UTC, UI off)."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -119,5 +122,6 @@ def build_session(master: str = "local[*]", app: str = "ratecast", shuffle_parti
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.maxPlanStringLength", "1000000")
         .getOrCreate()
     )
