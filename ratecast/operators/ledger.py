@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratecast.functions.schema import ddl_schema
 from ratecast.functions import norm_key
 
-LOG_SCHEMA = StructType.fromDDL(
+LOG_SCHEMA = ddl_schema(
     "run_id string, run_date date, model_version string, ds date, series_id string, horizon_days int, "
     "forecast_value double, actual_value double"
 )
@@ -56,7 +57,7 @@ def forecast_log_update(
     return log_append(log_backfill(base, actuals), forecast, run_id, run_date, model_version, origin)
 
 
-HISTORY_SCHEMA = StructType.fromDDL(
+HISTORY_SCHEMA = ddl_schema(
     "run_id string, run_date date, model_version string, data_start date, data_end date, train_end date, "
     "horizon_start date, horizon_end date, series int, excluded array<string>, "
     "n_current bigint, mae_current double, bias_current double, wmae_current double, "

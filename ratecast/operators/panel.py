@@ -98,7 +98,7 @@ def mask_non_working(
         out = out.withColumn(c, F.when(F.col("_masked"), F.lit(None).cast("double")).otherwise(F.col(c)))
     if flag:
         out = out.withColumn(flag, F.col("_masked"))
-    return out.drop("_hol", "_masked")
+    return out.select(*df.columns, *([flag] if flag else []))
 
 
 def with_schedule(df: DataFrame, schedules: DataFrame) -> DataFrame:

@@ -78,3 +78,75 @@ def forecastability(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("ID", "adf_p", "kpss_p", "acf1", "seasonal_share_pct", "variability", "score", "forecastability")
 
 
+
+
+# Reference SQL (DuckDB) of what these jobs compute, used by the tests.
+def _with_rates(body: str) -> str:
+    from ratecast.plans.rates import HOURS_DAILY_RATE_SQL
+
+    return f"WITH r AS ({HOURS_DAILY_RATE_SQL}),\n" + body
+
+
+DESCRIBE_SERIES_SQL = _with_rates("""
+b AS (SELECT min(ds) AS lo, max(ds) AS hi FROM r),
+g AS (SELECT i.ID, unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY))::DATE AS ds FROM (SELECT DISTINCT ID FROM r) i, b),
+d AS (SELECT g.ID, g.ds, r.y FROM g LEFT JOIN r ON g.ID = r.ID AND g.ds = r.ds)
+SELECT ID, count(y) AS n, count(*) - count(y) AS missing, 100.0 * (count(*) - count(y)) / count(*) AS missing_pct,
+       avg(y) AS mean, quantile_cont(y, 0.5) AS median, stddev_samp(y) AS std, min(y) AS min, max(y) AS max,
+       CASE WHEN count(y) >= 3 THEN skewness(y) END AS skew, CASE WHEN count(y) >= 4 THEN kurtosis(y) END AS kurtosis,
+       quantile_cont(y, 0.75) - quantile_cont(y, 0.25) AS iqr,
+       CASE WHEN avg(y) <> 0 THEN 100 * stddev_samp(y) / avg(y) END AS cv_pct
+FROM d GROUP BY ID
+""")
+
+ROLLING_MEAN_SQL = _with_rates("""
+o AS (SELECT ID, ds, y FROM r WHERE y IS NOT NULL AND isodow(ds) <= 5)
+SELECT ID, ds, CASE WHEN count(y) OVER w >= 10 THEN avg(y) OVER w END AS rolling_mean
+FROM o WINDOW w AS (PARTITION BY ID ORDER BY ds ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+""")
+
+RATE_HISTOGRAM_SQL = _with_rates("""
+o AS (SELECT ID, y FROM r WHERE y IS NOT NULL),
+m AS (SELECT ID, min(y) AS lo, max(y) AS hi FROM o GROUP BY ID),
+b AS (
+  SELECT o.ID, lo, hi, CASE WHEN hi = lo THEN 1 ELSE least(greatest(floor((y - lo) / ((hi - lo) / 50))::INT + 1, 1), 50) END AS bin
+  FROM o JOIN m USING (ID)
+)
+SELECT ID, bin, lo + (bin - 1) * (hi - lo) / 50 AS lower, lo + bin * (hi - lo) / 50 AS upper, count(*) AS count
+FROM b GROUP BY ID, bin, lo, hi
+""")
+
+WEEKDAY_PROFILE_SQL = _with_rates("""
+o AS (SELECT ID, isodow(ds) - 1 AS weekday, y FROM r WHERE y IS NOT NULL),
+q AS (SELECT ID, weekday, quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.5) AS median, quantile_cont(y, 0.75) AS q3 FROM o GROUP BY 1, 2)
+SELECT q.ID, q.weekday, q1, median, q3,
+       min(y) FILTER (WHERE y BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS whisker_low,
+       max(y) FILTER (WHERE y BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE NOT (y BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))) AS outliers
+FROM q JOIN o ON q.ID = o.ID AND q.weekday = o.weekday
+GROUP BY q.ID, q.weekday, q1, median, q3
+""")
+
+PROFILE_PANEL_SQL = _with_rates("""
+b AS (SELECT min(ds) AS lo, max(ds) AS hi FROM r),
+g AS (SELECT i.ID, unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY))::DATE AS ds FROM (SELECT DISTINCT ID FROM r) i, b),
+d AS (SELECT g.ID, g.ds, r.y FROM g LEFT JOIN r ON g.ID = r.ID AND g.ds = r.ds)
+SELECT ID, count(*) AS calendar_days, count(*) FILTER (WHERE isodow(ds) <= 5) AS working_days, count(y) AS observed,
+       count(*) FILTER (WHERE isodow(ds) <= 5 AND y IS NULL) AS missing, count(*) FILTER (WHERE y = 0) AS zeros,
+       CASE WHEN count(y) > 0 THEN (count(*) FILTER (WHERE y = 0))::DOUBLE / count(y) END AS zero_share
+FROM d GROUP BY ID
+""")
+
+CV_FOLDS_SQL = _with_rates("""
+o AS (SELECT ID, ds FROM r WHERE y IS NOT NULL),
+l AS (SELECT ID, max(ds) AS last FROM o GROUP BY ID),
+f AS (SELECT ID, i, (last - (60 * i + 2) * INTERVAL 1 DAY)::DATE AS e FROM l, generate_series(0, 4) t(i)),
+c AS (
+  SELECT f.ID, f.i, (f.e - INTERVAL 30 DAY)::DATE AS train_end, f.e AS holdout_end,
+         count(*) FILTER (WHERE o.ds <= f.e - INTERVAL 30 DAY) AS train_rows,
+         count(*) FILTER (WHERE o.ds > f.e - INTERVAL 30 DAY AND o.ds <= f.e) AS holdout_rows
+  FROM f JOIN o ON f.ID = o.ID GROUP BY f.ID, f.i, f.e
+)
+SELECT ID, (5 - i)::INT AS fold, train_end, train_end AS holdout_start, holdout_end, train_rows, holdout_rows
+FROM c WHERE train_rows >= 100 AND holdout_rows >= 5
+""")

@@ -56,3 +56,26 @@ def recode_units(spark: SparkSession, data_dir: str, keep_unmapped: bool = False
     rows = inputs.hours_clean(spark, data_dir)
     out = clean.recode(rows, "unit_code", cm, "department", keep_unmapped)
     return out.select("unit_code", "shift", "ds", "department", "abs_hours", "total_hours")
+
+
+# Reference SQL (DuckDB) of what these jobs compute, used by the tests.
+RECODE_UNITS_SQL = """
+WITH c AS (
+  SELECT * FROM (
+    SELECT regexp_replace(unit_code, '^\\s+|\\s+$', '', 'g') AS unit_code,
+           regexp_replace(shift, '^\\s+|\\s+$', '', 'g') AS shift,
+           CASE WHEN regexp_matches(regexp_replace(work_date, '^\\s+|\\s+$', '', 'g'), '^\\d{4}-\\d{2}-\\d{2}$')
+                THEN try_strptime(regexp_replace(work_date, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d')::DATE END AS ds,
+           CASE WHEN isnan(abs_hours) THEN NULL ELSE abs_hours END AS abs_hours,
+           CASE WHEN isnan(total_hours) THEN NULL ELSE total_hours END AS total_hours,
+           row_number() OVER (
+             PARTITION BY regexp_replace(unit_code, '^\\s+|\\s+$', '', 'g'), regexp_replace(shift, '^\\s+|\\s+$', '', 'g'),
+                          CASE WHEN regexp_matches(regexp_replace(work_date, '^\\s+|\\s+$', '', 'g'), '^\\d{4}-\\d{2}-\\d{2}$')
+                               THEN try_strptime(regexp_replace(work_date, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d')::DATE END
+             ORDER BY CASE extract_name WHEN 'hours_current_2026' THEN 2 ELSE 1 END DESC, row_no DESC) AS rn
+    FROM hours_extracts
+  ) WHERE ds IS NOT NULL AND rn = 1
+)
+SELECT c.unit_code, c.shift, c.ds, m.mapped_code AS department, c.abs_hours, c.total_hours
+FROM c JOIN (SELECT DISTINCT ON (raw_code) raw_code, mapped_code FROM code_map WHERE code_kind = 'unit') m ON c.unit_code = m.raw_code
+"""

@@ -89,3 +89,116 @@ SELECT count(e) AS N,
        round_even(sum(CASE WHEN f < a THEN 2 ELSE 1 END * abs(e)) / sum(CASE WHEN f < a THEN 2 ELSE 1 END) * 10000, 0) / 10000 AS WMAE
 FROM p
 """
+
+# Pairs of the published table (actual below 1, both values present) with ISO week labels.
+_PAIRS = """
+  SELECT ds, series_id, actual AS a, forecast_vintage AS f, forecast_vintage - actual AS e,
+         strftime(ds, '%G-W%V') AS year_week
+  FROM published_forecast
+  WHERE actual IS NOT NULL AND forecast_vintage IS NOT NULL AND actual < 1
+"""
+
+ACCURACY_BY_HORIZON_SQL = """
+WITH l AS (SELECT DISTINCT * FROM forecast_log),
+p AS (
+  SELECT horizon_days AS h, forecast_value - actual_value AS e, actual_value AS a, forecast_value AS f
+  FROM l WHERE forecast_value IS NOT NULL AND actual_value IS NOT NULL AND actual_value < 1
+),
+b(band, lo, hi) AS (VALUES ('1-7', 1, 7), ('8-14', 8, 14), ('15-28', 15, 28), ('29-56', 29, 56), ('57-9999', 57, 9999), ('all', 1, 9999))
+SELECT band, count(e) AS N,
+       round_even(avg(abs(e)) * 10000, 0) / 10000 AS MAE,
+       round_even(avg(e) * 10000, 0) / 10000 AS Bias,
+       round_even(sqrt(avg(e * e)) * 10000, 0) / 10000 AS RMSE,
+       round_even(sum(CASE WHEN f < a THEN 2 ELSE 1 END * abs(e)) / sum(CASE WHEN f < a THEN 2 ELSE 1 END) * 10000, 0) / 10000 AS WMAE
+FROM p JOIN b ON p.h BETWEEN b.lo AND b.hi
+GROUP BY band HAVING count(e) >= 5
+"""
+
+MONTHLY_BIAS_SQL = """
+SELECT strftime(ds, '%Y-%m') AS month,
+       avg(CASE WHEN actual IS NOT NULL AND forecast_vintage IS NOT NULL THEN forecast_vintage - actual END) AS mean_error,
+       avg(actual) AS mean_actual, avg(forecast_vintage) AS mean_vintage
+FROM published_forecast
+WHERE actual IS NULL OR actual < 1
+GROUP BY 1
+HAVING mean_error IS NOT NULL OR mean_actual IS NOT NULL OR mean_vintage IS NOT NULL
+"""
+
+WEEKLY_ERRORS_SQL = f"""
+WITH p AS ({_PAIRS})
+SELECT series_id, year_week, 100 * (avg(f) - avg(a)) AS error_pp, abs(100 * (avg(f) - avg(a))) AS abs_error_pp,
+       100 * (avg(f) - avg(a)) < 0 AS under
+FROM p GROUP BY series_id, year_week
+"""
+
+UNDER_STREAK_SQL = f"""
+WITH w AS ({WEEKLY_ERRORS_SQL}),
+i AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY year_week)
+          - row_number() OVER (PARTITION BY series_id, under ORDER BY year_week) AS island
+  FROM w
+),
+runs AS (SELECT series_id, island, count(*) AS len FROM i WHERE under GROUP BY series_id, island)
+SELECT w.series_id, count(*) AS weeks, count(*) FILTER (WHERE under) AS under_weeks,
+       coalesce((SELECT max(len) FROM runs r WHERE r.series_id = w.series_id), 0) AS longest_run
+FROM w GROUP BY w.series_id
+"""
+
+ERROR_DRIFT_SQL = f"""
+WITH w AS ({WEEKLY_ERRORS_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY year_week) AS ra,
+            row_number() OVER (PARTITION BY series_id ORDER BY year_week DESC) AS rd
+  FROM w
+)
+SELECT series_id, max(abs_error_pp) AS max_error_pp,
+       CASE WHEN count(*) >= 4 THEN avg(abs_error_pp) FILTER (WHERE rd <= 2) - avg(abs_error_pp) FILTER (WHERE ra <= 2) END AS drift
+FROM r GROUP BY series_id
+"""
+
+INTERVAL_COVERAGE_SQL = """
+WITH r AS (
+  SELECT series_id, CASE WHEN actual BETWEEN forecast_vintage_lower AND forecast_vintage_upper THEN 1.0 ELSE 0.0 END AS inside
+  FROM published_forecast
+  WHERE actual < 1 AND actual IS NOT NULL AND forecast_vintage_lower IS NOT NULL AND forecast_vintage_upper IS NOT NULL
+)
+SELECT series_id, count(*) AS n, avg(inside) AS coverage FROM r GROUP BY ROLLUP (series_id)
+"""
+
+COMPARE_TO_BASELINE_SQL = f"""
+WITH p AS ({_PAIRS}),
+g AS (
+  SELECT series_id, avg(abs(e)) AS model_mae, avg(e) AS model_bias, avg(abs(0.05 - a)) AS base_mae, avg(0.05 - a) AS base_bias
+  FROM p GROUP BY ROLLUP (series_id)
+)
+SELECT series_id, model_mae, model_bias, base_mae, base_bias, model_mae < base_mae AS model_wins,
+       CASE WHEN base_mae <> 0 THEN 100 * (base_mae - model_mae) / base_mae END AS gain_pct,
+       CASE WHEN model_bias > 0.005 THEN 'over' WHEN model_bias < -0.005 THEN 'under' ELSE 'neutral' END AS bias_side
+FROM g
+"""
+
+WEEKLY_SCORECARD_SQL = f"""
+WITH p AS ({_PAIRS}),
+w AS (
+  SELECT series_id, year_week, avg(abs(e)) AS model_mae, avg(abs(0.05 - a)) AS base_mae FROM p GROUP BY series_id, year_week
+),
+s AS (
+  SELECT *, CASE WHEN model_mae < base_mae THEN 'model' ELSE 'baseline' END AS winner,
+         CASE WHEN base_mae <> 0 THEN 100 * (base_mae - model_mae) / base_mae END AS gain_pct
+  FROM w
+)
+SELECT s.*, count(*) FILTER (WHERE winner = 'model') OVER (PARTITION BY series_id) AS model_weeks,
+       count(*) FILTER (WHERE winner = 'baseline') OVER (PARTITION BY series_id) AS baseline_weeks,
+       CASE WHEN count(*) FILTER (WHERE winner = 'model') OVER (PARTITION BY series_id)
+               > count(*) FILTER (WHERE winner = 'baseline') OVER (PARTITION BY series_id) THEN 'model' ELSE 'baseline' END AS dominant
+FROM s
+"""
+
+WEEKLY_OUTLOOK_SQL = """
+WITH m AS (SELECT max(ds) FILTER (WHERE actual IS NOT NULL) AS mx FROM published_forecast),
+s AS (SELECT mx + (7 - (isodow(mx) - 1)) * INTERVAL 1 DAY AS start FROM m)
+SELECT series_id, strftime(ds, '%G-W%V') AS year_week, avg(forecast) AS mean_forecast
+FROM published_forecast, s
+WHERE forecast IS NOT NULL AND isodow(ds) <= 5 AND ds >= start AND ds < start + INTERVAL 42 DAY
+GROUP BY 1, 2
+"""

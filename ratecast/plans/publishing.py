@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratecast.functions.schema import ddl_schema
 from ratecast import __version__
 from ratecast.functions import MEASURES, PUBLISHED_COLUMNS, STORED_MEASURES
 from ratecast.operators import accuracy, audit, ledger, publish, vintage
@@ -18,7 +19,7 @@ from ratecast.sources.tables import TableStore, export_csv, read_table_or_empty,
 
 log = logging.getLogger("ratecast")
 
-PUBLISHED_SCHEMA = StructType.fromDDL(", ".join(["ds date", "ID string"] + [f"{m} double" for m in MEASURES]))
+PUBLISHED_SCHEMA = ddl_schema(", ".join(["ds date", "ID string"] + [f"{m} double" for m in MEASURES]))
 
 
 def _last_actual(df: DataFrame, actual: str = "actual"):
@@ -221,3 +222,144 @@ def audit_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["PUBLISHED_COLUMNS", "STORED_MEASURES"]
+
+
+# Reference SQL (DuckDB) of what these jobs compute, used by the tests.
+ENFORCE_BOUNDS_SQL = """
+WITH c AS (
+  SELECT ds, series_id,
+         CASE WHEN forecast < 0 THEN 0 WHEN forecast > 1 THEN 1 ELSE forecast END AS p,
+         CASE WHEN forecast_lower < 0 THEN 0 WHEN forecast_lower > 1 THEN 1 ELSE forecast_lower END AS lo,
+         CASE WHEN forecast_upper < 0 THEN 0 WHEN forecast_upper > 1 THEN 1 ELSE forecast_upper END AS hi
+  FROM published_forecast
+)
+SELECT ds, series_id, p AS forecast,
+       CASE WHEN p IS NOT NULL AND lo IS NOT NULL AND lo > p THEN p ELSE lo END AS forecast_lower,
+       CASE WHEN p IS NOT NULL AND hi IS NOT NULL AND hi < p THEN p ELSE hi END AS forecast_upper
+FROM c
+"""
+
+MASK_FORECASTS_SQL = """
+WITH m AS (SELECT ds, series_id, CASE WHEN forecast > 0.65 THEN NULL ELSE forecast END AS forecast, forecast_lower, forecast_upper
+           FROM published_forecast)
+SELECT ds, series_id, forecast,
+       CASE WHEN forecast IS NOT NULL THEN forecast_lower END AS forecast_lower,
+       CASE WHEN forecast IS NOT NULL THEN forecast_upper END AS forecast_upper
+FROM m
+"""
+
+FINALIZE_OUTPUT_SQL = """
+SELECT ds, series_id AS ID,
+       round_even(actual * 10000, 0) / 10000 AS Actual,
+       round_even(forecast_vintage * 10000, 0) / 10000 AS Forecast_Vintage,
+       round_even(forecast * 10000, 0) / 10000 AS Forecast,
+       round_even(forecast_lower * 10000, 0) / 10000 AS Forecast_Lower,
+       round_even(forecast_upper * 10000, 0) / 10000 AS Forecast_Upper,
+       round_even(forecast_vintage_lower * 10000, 0) / 10000 AS Forecast_Vintage_Lower,
+       round_even(forecast_vintage_upper * 10000, 0) / 10000 AS Forecast_Vintage_Upper
+FROM published_forecast
+WHERE NOT (actual IS NULL AND forecast_vintage IS NULL AND forecast IS NULL AND forecast_lower IS NULL
+           AND forecast_upper IS NULL AND forecast_vintage_lower IS NULL AND forecast_vintage_upper IS NULL)
+ORDER BY ds, ID
+"""
+
+FILL_CLOSED_DAYS_SQL = """
+WITH m AS (SELECT max(ds) FILTER (WHERE actual IS NOT NULL) AS mx FROM published_forecast)
+SELECT ds, series_id, CASE WHEN actual IS NULL AND ds <= mx THEN 1.0 ELSE actual END AS actual
+FROM published_forecast, m
+"""
+
+VINTAGE_BY_CUTOFF_SQL = """
+WITH m AS (
+  SELECT coalesce(max(ds) FILTER (WHERE forecast_vintage IS NOT NULL), min(ds) - INTERVAL 1 DAY) AS l,
+         max(ds) FILTER (WHERE actual IS NOT NULL) AS until
+  FROM published_forecast
+),
+r AS (
+  SELECT p.*, m.l, m.until,
+         p.forecast_vintage IS NULL AND p.ds > m.l AND p.ds <= m.until AND p.forecast IS NOT NULL AS do_freeze
+  FROM published_forecast p, m
+)
+SELECT ds, series_id,
+       CASE WHEN forecast_vintage IS NOT NULL THEN forecast_vintage WHEN do_freeze THEN forecast END AS forecast_vintage,
+       CASE WHEN forecast_vintage IS NOT NULL THEN forecast_vintage_lower WHEN do_freeze THEN forecast_lower END AS forecast_vintage_lower,
+       CASE WHEN forecast_vintage IS NOT NULL THEN forecast_vintage_upper WHEN do_freeze THEN forecast_upper END AS forecast_vintage_upper
+FROM r
+WHERE forecast_vintage IS NOT NULL OR ds <= until
+"""
+
+VINTAGE_ROLLING_SQL = """
+WITH m AS (SELECT max(ds) FILTER (WHERE actual IS NOT NULL) AS mx FROM published_forecast),
+r AS (
+  SELECT p.ds, p.series_id,
+         CASE WHEN forecast_vintage IS NOT NULL THEN forecast_vintage ELSE forecast END AS v,
+         CASE WHEN forecast_vintage IS NOT NULL THEN forecast_vintage_lower ELSE forecast_lower END AS lo,
+         CASE WHEN forecast_vintage IS NOT NULL THEN forecast_vintage_upper ELSE forecast_upper END AS hi
+  FROM published_forecast p, m
+  WHERE p.ds > m.mx - INTERVAL 28 DAY AND p.ds <= m.mx
+)
+SELECT ds, series_id, v AS forecast_vintage, lo AS forecast_vintage_lower, hi AS forecast_vintage_upper FROM r WHERE v IS NOT NULL
+"""
+
+FIRST_RUN_SEED_SQL = """
+SELECT ds, series_id AS ID, actual AS Actual, forecast_vintage AS Forecast_Vintage, forecast AS Forecast,
+       forecast_lower AS Forecast_Lower, forecast_upper AS Forecast_Upper,
+       forecast_vintage_lower AS Forecast_Vintage_Lower, forecast_vintage_upper AS Forecast_Vintage_Upper
+FROM published_forecast
+"""
+
+AUDIT_OUTPUT_SQL = """
+WITH c AS (
+  SELECT
+    count(*) FILTER (WHERE forecast IS NOT NULL AND forecast_lower IS NOT NULL AND forecast_upper IS NOT NULL
+                     AND (forecast_lower > forecast OR forecast > forecast_upper)) AS current_order,
+    count(*) FILTER (WHERE forecast_vintage IS NOT NULL AND forecast_vintage_lower IS NOT NULL AND forecast_vintage_upper IS NOT NULL
+                     AND (forecast_vintage_lower > forecast_vintage OR forecast_vintage > forecast_vintage_upper)) AS vintage_order,
+    count(*) FILTER (WHERE (forecast_lower IS NOT NULL AND (forecast_lower < 0 OR forecast_lower > 1))
+                        OR (forecast_upper IS NOT NULL AND (forecast_upper < 0 OR forecast_upper > 1))) AS current_range,
+    count(*) FILTER (WHERE (forecast_lower IS NOT NULL OR forecast_upper IS NOT NULL) AND forecast IS NULL) AS orphan_bound,
+    count(*) FILTER (WHERE forecast IS NOT NULL AND isodow(ds) >= 6) AS weekend_forecast
+  FROM published_forecast
+)
+SELECT rule, violations, violations = 0 AS passed FROM (
+  SELECT 'column_list' AS rule, 0::BIGINT AS violations UNION ALL
+  SELECT 'current_order', current_order FROM c UNION ALL
+  SELECT 'vintage_order', vintage_order FROM c UNION ALL
+  SELECT 'current_range', current_range FROM c UNION ALL
+  SELECT 'orphan_bound', orphan_bound FROM c UNION ALL
+  SELECT 'weekend_forecast', weekend_forecast FROM c
+)
+"""
+
+INTERVAL_WIDTH_SQL = """
+SELECT series_id, count(*) AS n, avg(forecast_upper - forecast_lower) AS mean_width,
+       avg(forecast_upper - forecast_lower) < 0.001 OR avg(forecast_upper - forecast_lower) > 0.8 AS degenerate
+FROM published_forecast WHERE forecast_lower IS NOT NULL AND forecast_upper IS NOT NULL
+GROUP BY series_id
+"""
+
+AUDIT_HORIZON_SQL = """
+WITH a AS (
+  SELECT min(ds) AS first_ds, max(ds) AS last_ds,
+         max(ds) FILTER (WHERE actual IS NOT NULL) AS last_actual,
+         max(ds) FILTER (WHERE forecast IS NOT NULL) AS last_forecast
+  FROM published_forecast
+)
+SELECT *, coalesce(date_diff('day', last_actual, last_forecast), 0) AS gap_days,
+       coalesce(date_diff('day', last_actual, last_forecast), 0) > 0 AS passed
+FROM a
+"""
+
+AUDIT_CONTINUITY_SQL = """
+WITH m AS (SELECT max(ds) FILTER (WHERE actual IS NOT NULL) AS mx FROM published_forecast),
+g AS (
+  SELECT series_id, min(ds) FILTER (WHERE ds > mx AND forecast IS NOT NULL) AS first_forecast, any_value(mx) AS mx,
+         count(forecast_vintage) AS vintages,
+         min(ds) FILTER (WHERE forecast_vintage IS NOT NULL) AS first_vintage,
+         max(ds) FILTER (WHERE forecast_vintage IS NOT NULL) AS last_vintage
+  FROM published_forecast, m GROUP BY series_id
+)
+SELECT series_id, first_forecast, date_diff('day', mx, first_forecast) AS gap_days,
+       date_diff('day', mx, first_forecast) <= 1 AS continuous, vintages, first_vintage, last_vintage
+FROM g
+"""

@@ -42,3 +42,117 @@ def mean_total_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.total_mean(pub.select("ds", "series_id", *cols), cols).select(
         "ds", "series_id", *[F.col(c).cast("double") for c in cols]
     )
+
+
+# Reference SQL (DuckDB) of what these jobs compute, used by the tests.
+HOURS_CLEAN_SQL = """
+WITH t AS (
+  SELECT regexp_replace(unit_code, '^\\s+|\\s+$', '', 'g') AS unit_code,
+         regexp_replace(shift, '^\\s+|\\s+$', '', 'g') AS shift,
+         CASE WHEN regexp_matches(regexp_replace(work_date, '^\\s+|\\s+$', '', 'g'), '^\\d{4}-\\d{2}-\\d{2}$')
+              THEN try_strptime(regexp_replace(work_date, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d')::DATE END AS ds,
+         upper(regexp_replace(work_location, '^\\s+|\\s+$', '', 'g')) AS work_location,
+         CASE WHEN isnan(abs_hours) THEN NULL ELSE abs_hours END AS abs_hours,
+         CASE WHEN isnan(prod_hours) THEN NULL ELSE prod_hours END AS prod_hours,
+         CASE WHEN isnan(total_hours) THEN NULL ELSE total_hours END AS total_hours,
+         row_no,
+         CASE extract_name WHEN 'hours_current_2026' THEN 2 WHEN 'hours_hist_2021_2026' THEN 1 END AS source_rank
+  FROM hours_extracts
+)
+SELECT unit_code, shift, ds, work_location, abs_hours, prod_hours, total_hours, row_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY unit_code, shift, ds ORDER BY source_rank DESC NULLS LAST, row_no DESC) AS rn
+  FROM t WHERE ds IS NOT NULL
+) WHERE rn = 1
+"""
+
+HOURS_DAILY_RATE_SQL = f"""
+WITH c AS ({HOURS_CLEAN_SQL}),
+g AS (
+  SELECT CASE WHEN shift IS NULL THEN unit_code ELSE unit_code || ' - ' || shift END AS ID, ds,
+         sum(abs_hours) AS a, sum(total_hours) AS t
+  FROM c GROUP BY 1, 2
+)
+SELECT ID, ds, CASE WHEN t IS NULL OR t = 0 OR a IS NULL THEN NULL WHEN a / t < 0 THEN 0.0 WHEN a / t > 1 THEN 1.0 ELSE a / t END AS y
+FROM g
+"""
+
+HEADCOUNT_DAILY_RATE_SQL = """
+WITH d AS (
+  SELECT DISTINCT dt, department_area, shift,
+         CASE WHEN isnan(roster_hc) THEN NULL ELSE roster_hc END AS roster_hc,
+         CASE WHEN isnan(present_hc_with_ot) THEN NULL ELSE present_hc_with_ot END AS present_hc_with_ot
+  FROM headcount_daily
+),
+g AS (
+  SELECT upper(regexp_replace(department_area, '^\\s+|\\s+$', '', 'g')) || ' - ' || upper(regexp_replace(shift, '^\\s+|\\s+$', '', 'g')) AS ID,
+         dt AS ds, sum(roster_hc) AS roster, sum(present_hc_with_ot) AS present
+  FROM d GROUP BY 1, 2
+),
+r AS (SELECT ID, ds, roster, CASE WHEN roster IS NULL OR roster = 0 OR present IS NULL THEN NULL ELSE 1 - present / roster END AS rate FROM g)
+SELECT ID, ds, CASE WHEN rate > 0.65 THEN NULL WHEN rate < 0 THEN 0.0 ELSE rate END AS y, roster FROM r
+"""
+
+ATTENDANCE_CLEAN_SQL = """
+WITH w AS (
+  SELECT record_id, employee_code, upper(regexp_replace(shift, '\\s+', '', 'g')) AS shift, work_day,
+         CASE WHEN isnan(absence_hours) THEN NULL WHEN absence_hours > 12 THEN 12.0 ELSE absence_hours END AS absent_hours
+  FROM attendance_days
+  WHERE lower(regexp_replace(day_kind, '\\s+', '', 'g')) = 'workday'
+    AND upper(regexp_replace(shift, '\\s+', '', 'g')) IN ('T1', 'T2', 'T3')
+)
+SELECT DISTINCT record_id, employee_code, shift, work_day, absent_hours, 12.0 AS total_hours
+FROM w WHERE absent_hours IS NOT NULL AND absent_hours >= 0 AND absent_hours <= 12
+"""
+
+EMPLOYEE_SHIFT_RATES_SQL = f"""
+WITH c AS ({ATTENDANCE_CLEAN_SQL})
+SELECT shift AS ID, work_day AS ds, sum(absent_hours) / sum(total_hours) AS y, sum(absent_hours) AS absent,
+       sum(total_hours) AS total, count(DISTINCT employee_code) AS headcount
+FROM c GROUP BY 1, 2
+"""
+
+WEIGHTED_GROUP_TOTALS_SQL = f"""
+WITH r AS ({HEADCOUNT_DAILY_RATE_SQL}),
+g AS (
+  SELECT split_part(ID, '-', 1) AS grp, ds,
+         sum(CASE WHEN y IS NOT NULL THEN y * roster END) AS num, sum(roster) AS den, count(y) AS ny
+  FROM r GROUP BY 1, 2
+)
+SELECT ID, ds, y, roster FROM r
+UNION ALL
+SELECT 'TOTAL ' || grp, ds,
+       CASE WHEN den IS NULL OR den = 0 THEN NULL WHEN ny = 0 THEN 0.0 ELSE num / den END, den
+FROM g
+"""
+
+WORKBOOK_FACTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM workbook_rows),
+t AS (
+  SELECT *, regexp_replace(file_name, '_v2(\\.xlsx)$', '\\1') AS base, regexp_matches(file_name, '_v2\\.xlsx$') AS v2 FROM d
+),
+k AS (
+  SELECT t.* FROM t WHERE v2 OR base NOT IN (SELECT base FROM t WHERE v2)
+),
+f AS (
+  SELECT *, last_value(department IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dept
+  FROM k WHERE day IS NOT NULL
+)
+SELECT dept AS department, day,
+       sum(CASE WHEN isnan(absence_hours) THEN NULL ELSE absence_hours END) AS absence_hours,
+       sum(CASE WHEN isnan(theoretical_hours) THEN NULL ELSE theoretical_hours END) AS theoretical_hours
+FROM f WHERE dept IS NOT NULL GROUP BY 1, 2
+"""
+
+POOLED_WORKBOOK_TOTAL_SQL = f"""
+WITH f AS ({WORKBOOK_FACTS_SQL})
+SELECT department AS ID, day AS ds, CASE WHEN theoretical_hours <> 0 THEN absence_hours / theoretical_hours END AS y FROM f
+UNION ALL
+SELECT 'TOTAL', day, CASE WHEN sum(theoretical_hours) <> 0 THEN sum(absence_hours) / sum(theoretical_hours) END FROM f GROUP BY day
+"""
+
+MEAN_TOTAL_SERIES_SQL = """
+WITH l AS (SELECT ds, series_id, actual, forecast, forecast_lower, forecast_upper FROM published_forecast WHERE NOT starts_with(series_id, 'TOTAL'))
+SELECT * FROM l
+UNION ALL
+SELECT ds, 'TOTAL', avg(actual), avg(forecast), avg(forecast_lower), avg(forecast_upper) FROM l GROUP BY ds
+"""

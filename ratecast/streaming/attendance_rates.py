@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ratecast.functions.schema import ddl_schema
 from ratecast.operators.clean import TARGET_SHIFTS, normalize_attendance
 from ratecast.sources.tables import TableStore
 
 log = logging.getLogger("ratecast")
 
-RATE_SCHEMA = StructType.fromDDL("shift string, work_day date, rate double, employees bigint, rows bigint")
+RATE_SCHEMA = ddl_schema("shift string, work_day date, rate double, employees bigint, rows bigint")
 CAP_HOURS = 12.0
 
 

@@ -1,0 +1,69 @@
+"""Jobs against their DuckDB reference SQL on the small tables and the odd copy."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from helpers import assert_same_rows, duck
+from ratecast.plans import diagnostics, ingest, monitoring, publishing, quality, rates, selection, shaping
+
+CASES = [
+    (monitoring.accuracy_overall, monitoring.ACCURACY_OVERALL_SQL),
+    (monitoring.accuracy_by_horizon, monitoring.ACCURACY_BY_HORIZON_SQL),
+    (monitoring.monthly_bias, monitoring.MONTHLY_BIAS_SQL),
+    (monitoring.weekly_errors, monitoring.WEEKLY_ERRORS_SQL),
+    (monitoring.under_streak, monitoring.UNDER_STREAK_SQL),
+    (monitoring.error_drift, monitoring.ERROR_DRIFT_SQL),
+    (monitoring.interval_coverage, monitoring.INTERVAL_COVERAGE_SQL),
+    (monitoring.compare_to_baseline, monitoring.COMPARE_TO_BASELINE_SQL),
+    (monitoring.weekly_scorecard, monitoring.WEEKLY_SCORECARD_SQL),
+    (monitoring.weekly_outlook, monitoring.WEEKLY_OUTLOOK_SQL),
+    (publishing.enforce_bounds, publishing.ENFORCE_BOUNDS_SQL),
+    (publishing.mask_forecasts, publishing.MASK_FORECASTS_SQL),
+    (publishing.finalize_output, publishing.FINALIZE_OUTPUT_SQL),
+    (publishing.fill_closed_days, publishing.FILL_CLOSED_DAYS_SQL),
+    (publishing.vintage_by_cutoff, publishing.VINTAGE_BY_CUTOFF_SQL),
+    (publishing.vintage_rolling, publishing.VINTAGE_ROLLING_SQL),
+    (publishing.first_run_seed, publishing.FIRST_RUN_SEED_SQL),
+    (publishing.audit_output, publishing.AUDIT_OUTPUT_SQL),
+    (publishing.interval_width, publishing.INTERVAL_WIDTH_SQL),
+    (publishing.audit_horizon, publishing.AUDIT_HORIZON_SQL),
+    (publishing.audit_continuity, publishing.AUDIT_CONTINUITY_SQL),
+    (rates.hours_daily_rate, rates.HOURS_DAILY_RATE_SQL),
+    (rates.headcount_daily_rate, rates.HEADCOUNT_DAILY_RATE_SQL),
+    (rates.employee_shift_rates, rates.EMPLOYEE_SHIFT_RATES_SQL),
+    (rates.weighted_group_totals, rates.WEIGHTED_GROUP_TOTALS_SQL),
+    (rates.pooled_workbook_total, rates.POOLED_WORKBOOK_TOTAL_SQL),
+    (rates.mean_total_series, rates.MEAN_TOTAL_SERIES_SQL),
+    (ingest.recode_units, ingest.RECODE_UNITS_SQL),
+    (shaping.densify_panel, shaping.DENSIFY_PANEL_SQL),
+    (shaping.mask_non_working, shaping.MASK_NON_WORKING_SQL),
+    (shaping.interpolate_gaps, shaping.INTERPOLATE_GAPS_SQL),
+    (shaping.resample_daily, shaping.RESAMPLE_DAILY_SQL),
+    (shaping.event_windows, shaping.EVENT_WINDOWS_SQL),
+    (shaping.mask_off_schedule, shaping.MASK_OFF_SCHEDULE_SQL),
+    (shaping.train_holdout_split, shaping.TRAIN_HOLDOUT_SPLIT_SQL),
+    (quality.missing_unit_codes, quality.MISSING_UNIT_CODES_SQL),
+    (quality.profile_attendance, quality.PROFILE_ATTENDANCE_SQL),
+    (quality.check_freshness, quality.CHECK_FRESHNESS_SQL),
+    (quality.validate_input, quality.VALIDATE_INPUT_SQL),
+    (quality.profile_panel, diagnostics.PROFILE_PANEL_SQL),
+    (diagnostics.describe_series, diagnostics.DESCRIBE_SERIES_SQL),
+    (diagnostics.rolling_mean, diagnostics.ROLLING_MEAN_SQL),
+    (diagnostics.rate_histogram, diagnostics.RATE_HISTOGRAM_SQL),
+    (diagnostics.weekday_profile, diagnostics.WEEKDAY_PROFILE_SQL),
+    (selection.cv_folds, diagnostics.CV_FOLDS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    assert_same_rows(job(spark, data_dir), duck(data_dir, sql), tol=1e-7)
