@@ -173,7 +173,7 @@ def pacf(obs: DataFrame, max_lag: int = MAX_ACF_LAG) -> DataFrame:
 
 
 def _series_kernel(fn, schema: str):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         pdf = pdf.sort_values("ds")
         res = fn(pdf["y"].to_numpy(dtype=float))
         return pd.DataFrame([{"ID": key[0], **res}])
@@ -208,7 +208,7 @@ def stationarity_verdict(adf_df: DataFrame, kpss_df: DataFrame, alpha: float = 0
 def stl_decompose(daily: DataFrame, period: int = 7, seasonal: int = 13, robust: bool = True) -> DataFrame:
     """Trend, seasonal and residual per series and day (rows of ``resample_daily``, in order)."""
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         pdf = pdf.sort_values("ds")
         y = pdf["y"].to_numpy(dtype=float)
         if len(y) < 2 * period + 1:

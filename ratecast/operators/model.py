@@ -213,7 +213,7 @@ def _empty_model_row() -> dict:
 
 
 def _kernel(spec: ModelSpec, key: list[str], origin_day: int | None):
-    def run(k, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(k, pdf):
         row = _empty_model_row()
         try:
             row.update(fit_series(pdf, spec, origin_day))
@@ -360,7 +360,7 @@ def fit_summary(model: FittedModel) -> DataFrame:
 
 
 def _schur_kernel(key: list[str]):
-    def run(k, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(k, pdf):
         pdf = pdf.sort_values("ds")
         y = pdf["y"].to_numpy(dtype=float)
         obs = ~np.isnan(y)
@@ -512,7 +512,7 @@ def _residual_stage(resid_rows: DataFrame, spec: ModelSpec, origin) -> DataFrame
     """Per-series residual quantiles and (optional) autoregression on residuals."""
     origin_day = None if origin is None else int(np.datetime64(str(origin), "D").astype(np.int64))
 
-    def run(k, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(k, pdf):
         pdf = pdf.sort_values("ds")
         res = pdf["resid"].to_numpy(dtype=float)
         obs = ~np.isnan(res)
