@@ -82,10 +82,11 @@ def test_absolute_loss_resists_outliers():
 def test_autoregressive_forecast_beats_plain_on_ar_data(spark):
     rng = np.random.default_rng(3)
     rows = []
-    e = 0.0
-    for i in range(700):
-        e = 0.8 * e + rng.normal(0, 0.01)
-        rows.append(("A", START + dt.timedelta(days=i), 0.1 + e))
+    for s in range(30):
+        e = 0.0
+        for i in range(700):
+            e = 0.8 * e + rng.normal(0, 0.01)
+            rows.append((f"A{s}", START + dt.timedelta(days=i), 0.1 + e))
     df = spark.createDataFrame(rows, "ID string, ds date, y double")
     cut = START + dt.timedelta(days=689)
     train = df.filter(F.col("ds") <= F.lit(cut))
@@ -96,7 +97,7 @@ def test_autoregressive_forecast_beats_plain_on_ar_data(spark):
     e_plain = plain.join(truth, ["ID", "ds"]).select(F.avg(F.abs(F.col("point") - F.col("actual")))).first()[0]
     e_ar = ar.join(truth, ["ID", "ds"]).select(F.avg(F.abs(F.col("point") - F.col("actual")))).first()[0]
     assert e_ar < e_plain
-    got = ar.orderBy("ds").toPandas()
+    got = ar.toPandas()
     assert (got["lower"] <= got["point"]).all() and (got["point"] <= got["upper"]).all()
 
 
