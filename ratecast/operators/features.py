@@ -137,6 +137,30 @@ def season_mask(yearly, weekly, n_cp, n_events: int) -> Column:
     return F.concat(*parts)
 
 
+def trend_features(panel: DataFrame, n_changepoints: int, changepoint_range: float = 0.8, key: list[str] = ("ID",)) -> DataFrame:
+    """Add the trend part of the design: scaled time ``t`` and its changepoint hinges.
+
+    ``t`` runs from 0 at each series' first observed day to 1 at its last;
+    the hinges ``greatest(t - c_j, 0)`` sit at evenly spaced changepoints in
+    the first ``changepoint_range`` of that span, so the last slope extends
+    into the future unchanged.
+    """
+    key = list(key)
+    scaled = panel.join(series_scaling(panel, key), key, "left")
+    t = (F.unix_date("ds").cast("double") - F.col("_t0")) / F.greatest(F.col("_span"), F.lit(1.0))
+    out = scaled.withColumn("t", t)
+    out = out.withColumn("trend_hinges", _hinges(F.col("t"), F.lit(n_changepoints), F.lit(changepoint_range)).cast("array<double>"))
+    return out.drop("_t0", "_span")
+
+
+def seasonal_features(panel: DataFrame, yearly: int, weekly: int) -> DataFrame:
+    """Add Fourier terms: sin and cos of 2 pi k day / P for k up to the order, P = 365.25 and 7."""
+    day = F.unix_date("ds").cast("double")
+    return panel.withColumn("yearly_terms", _fourier(day, F.lit(yearly), YEAR_DAYS).cast("array<double>")).withColumn(
+        "weekly_terms", _fourier(day, F.least(F.lit(weekly), F.lit(MAX_WEEKLY_ORDER)), WEEK_DAYS).cast("array<double>")
+    )
+
+
 def regressor_calendar(events: DataFrame | None, lower: int, upper: int) -> tuple[DataFrame | None, list[str]]:
     """Active regressor names per date and the sorted list of all names.
 

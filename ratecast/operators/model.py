@@ -2,7 +2,9 @@
 
 Model family: y(t) = trend(t) + seasonality(t) + events(t) [+ autoregression],
 fitted per series as ridge-penalised least squares, with Huber or absolute
-loss and pinball quantiles by iteratively reweighted least squares (IRLS).
+loss by iteratively reweighted least squares (IRLS).  Intervals are either
+residual quantiles per step or pinball (quantile) fits of the residuals on
+level, seasonality and events, which keep the point's trend.
 Autoregression is a second stage: future residuals are regressed on lagged
 residuals directly for every step (a direct multi-step model), a missing
 lag counting as 0 and a missing target carrying no loss.
@@ -173,9 +175,16 @@ def fit_series(pdf: pd.DataFrame, spec: ModelSpec, origin_day: int | None) -> di
         out["q_lo"], out["q_hi"] = [qlo] * H, [qhi] * H
         return out
     if spec.interval == "pinball":
-        lo, _ = robust_fit(X, y, pen, "squared", tau=spec.levels[0], start=beta)
-        hi, _ = robust_fit(X, y, pen, "squared", tau=spec.levels[1], start=beta)
-        out["coef_lo"], out["coef_hi"] = lo.tolist(), hi.tolist()
+        # The bounds share the point's trend: pinball fits of the residuals on
+        # level, seasonality and events only, so they cannot drift apart from
+        # the point when the trend is extended past the data.
+        keep = _offset_columns(X.shape[1], spec.n_changepoints)
+        lo, _ = robust_fit(X[:, keep], r, pen[keep], "squared", tau=spec.levels[0])
+        hi, _ = robust_fit(X[:, keep], r, pen[keep], "squared", tau=spec.levels[1])
+        coef_lo, coef_hi = beta.copy(), beta.copy()
+        coef_lo[keep] += lo
+        coef_hi[keep] += hi
+        out["coef_lo"], out["coef_hi"] = coef_lo.tolist(), coef_hi.tolist()
     if spec.n_lags > 0:
         days = (pd.to_datetime(pdf["ds"]).to_numpy().astype("datetime64[D]").astype(np.int64))
         first = int(days.min())
@@ -202,6 +211,13 @@ def fit_series(pdf: pd.DataFrame, spec: ModelSpec, origin_day: int | None) -> di
     return out
 
 
+def _offset_columns(n_features: int, n_changepoints: int) -> np.ndarray:
+    """Design positions a bound may move: all but the slope and the changepoint hinges."""
+    keep = np.ones(n_features, dtype=bool)
+    keep[1 : 2 + n_changepoints] = False
+    return keep
+
+
 def _without_lags(spec: ModelSpec) -> ModelSpec:
     from dataclasses import replace
 
@@ -343,6 +359,25 @@ def forecast(
     return model, predict(model, fut)
 
 
+def fit_quantiles(
+    train: DataFrame,
+    spec: ModelSpec,
+    events: DataFrame | None,
+    origin,
+    levels: tuple[float, float] = (0.05, 0.95),
+    key: list[str] = ("ID",),
+) -> tuple[FittedModel, DataFrame]:
+    """Lower and upper forecasts under pinball loss at ``levels``, with the point forecast.
+
+    Each bound is its own fit of the full design (reweighted least squares
+    per series), so the interval follows trend, season and events instead
+    of being a constant band around the point.
+    """
+    from dataclasses import replace
+
+    return forecast(train, replace(spec, interval="pinball", levels=tuple(levels)), events, origin, key)
+
+
 def fit_summary(model: FittedModel) -> DataFrame:
     """Final loss, iterations, observations, parameter count and status per series."""
     c = model.coefs
@@ -576,6 +611,7 @@ __all__ = [
     "fit",
     "fit_by_group",
     "fit_pooled",
+    "fit_quantiles",
     "fit_summary",
     "fitted_values",
     "forecast",

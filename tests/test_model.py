@@ -222,3 +222,43 @@ def test_later_data_cannot_change_an_earlier_cutoff(spark):
     a = model.forecast(df.filter(F.col("ds") <= F.lit(cut)), spec, None, cut)[1].toPandas()
     b = model.forecast(changed.filter(F.col("ds") <= F.lit(cut)), spec, None, cut)[1].toPandas()
     assert np.allclose(a.sort_values("ds")["point"], b.sort_values("ds")["point"])
+
+
+def test_trend_and_seasonal_features_match_numpy(spark):
+    from ratecast.operators.features import seasonal_features, trend_features
+
+    days = [START + dt.timedelta(days=i) for i in range(0, 100, 3)]
+    # Series B has a NULL target at its start: scaling uses observed days only.
+    rows = [("A", d, 0.1) for d in days] + [("B", days[0], None)] + [("B", d, 0.2) for d in days[5:]]
+    df = spark.createDataFrame(rows, "ID string, ds date, y double")
+    got = seasonal_features(trend_features(df, n_changepoints=4, changepoint_range=0.8), 2, 5).toPandas()
+    assert len(got) == len(rows)
+    for ident, first in (("A", days[0]), ("B", days[5])):
+        part = got[got["ID"] == ident]
+        span = (days[-1] - first).days
+        for _, r in part.iterrows():
+            t = (r["ds"] - first).days / span
+            assert r["t"] == pytest.approx(t)
+            assert r["trend_hinges"] == pytest.approx([max(t - 0.8 * j / 4, 0.0) for j in range(1, 5)])
+            day = (r["ds"] - dt.date(1970, 1, 1)).days
+            yearly = [f(2 * math.pi * k * day / 365.25) for k in (1, 2) for f in (math.sin, math.cos)]
+            weekly = [f(2 * math.pi * k * day / 7.0) for k in (1, 2, 3) for f in (math.sin, math.cos)]
+            assert r["yearly_terms"] == pytest.approx(yearly, abs=1e-9)
+            assert r["weekly_terms"] == pytest.approx(weekly, abs=1e-9)
+
+
+def test_quantile_fit_bounds_cover_and_follow_the_season(spark):
+    rows = planted(n_days=800, n_series=2, seed=3)
+    df = spark.createDataFrame(rows, "ID string, ds date, y double")
+    cut = START + dt.timedelta(days=739)
+    spec = ModelSpec(yearly_order=2, weekly_order=3, n_changepoints=3, horizon=60, use_events=False)
+    m, pred = model.fit_quantiles(df.filter(F.col("ds") <= F.lit(cut)), spec, None, cut, levels=(0.05, 0.95))
+    assert m.spec.interval == "pinball"
+    j = pred.join(df.withColumnRenamed("y", "actual"), ["ID", "ds"]).toPandas()
+    assert len(j) == 2 * 60
+    assert (j["lower"] < j["upper"]).all()
+    coverage = ((j["actual"] >= j["lower"]) & (j["actual"] <= j["upper"])).mean()
+    assert 0.75 <= coverage <= 1.0
+    # The Monday bump is in the bounds too, not only in the point.
+    j["monday"] = pd.to_datetime(j["ds"]).dt.weekday == 0
+    assert j[j["monday"]]["lower"].mean() > j[~j["monday"]]["lower"].mean() + 0.01
