@@ -1,13 +1,16 @@
-"""CSV and JDBC sources.
+"""CSV, JDBC and workbook sources.
 
 CSV headers are trimmed and aliased; every row carries its file and its
 position in the file so that "the later row wins" rules stay deterministic
 after a shuffle.  JDBC reads run the query at the source and split it over
-executors when a numeric partition column is given.
+executors when a numeric partition column is given.  Workbooks are read
+as whole files and parsed on the executors, one file per task.
 """
 
 from __future__ import annotations
 
+import importlib.util
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -78,3 +81,72 @@ def scan_jdbc(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+def _workbook_parser(columns: list[str], max_header_row: int):
+    """Parse whole .xlsx files into text cells under the wanted column names."""
+
+    def parse(batches):
+        import io
+
+        import openpyxl
+        import pandas as pd
+
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                book = openpyxl.load_workbook(io.BytesIO(content), read_only=True, data_only=True)
+                rows = list(book.worksheets[0].iter_rows(values_only=True))
+                book.close()
+                # The header is the first row naming every wanted column; title rows above it are skipped.
+                header_at, names = None, []
+                for i, row in enumerate(rows[:max_header_row]):
+                    names = ["" if v is None else str(v).strip() for v in row]
+                    if all(c in names for c in columns):
+                        header_at = i
+                        break
+                if header_at is None:
+                    raise ValueError(f"{path}: no header row with columns {columns} in the first {max_header_row} rows")
+                pos = [names.index(c) for c in columns]
+                for n, row in enumerate(rows[header_at + 1 :], start=1):
+                    cells = [row[j] if j < len(row) else None for j in pos]
+                    if all(v is None for v in cells):
+                        continue
+                    text = [None if v is None else (v.isoformat() if hasattr(v, "isoformat") else str(v)) for v in cells]
+                    out.append((path.rsplit("/", 1)[-1], n, *text))
+            yield pd.DataFrame(out, columns=["file_name", "row_no", *[f"c{i}" for i in range(len(columns))]])
+
+    return parse
+
+
+def scan_workbooks(
+    spark: SparkSession,
+    glob: str,
+    schema: str,
+    drop_cols: tuple[str, ...] = (),
+    max_header_row: int = 10,
+) -> DataFrame:
+    """Many .xlsx workbooks into one table with ``file_name`` and ``row_no``.
+
+    ``schema`` is a DDL list of the wanted columns by their header names
+    (``"Department string, Day date, Hours double"``).  Each file is read
+    whole (the ``binaryFile`` source) and parsed on an executor, so files
+    are spread over the cluster; the header is found per file, which
+    handles title rows above it.  Cells arrive as text and are cast by
+    Spark (``try_cast``), so a bad cell becomes NULL instead of failing the
+    file.  Columns named in ``drop_cols`` are left out.  Needs ``openpyxl``
+    on the executors.
+    """
+    if importlib.util.find_spec("openpyxl") is None:
+        raise ImportError("scan_workbooks needs the openpyxl package on the driver and the executors")
+    drop = set(drop_cols)
+    fields = [(f.name, f.dataType) for f in StructType.fromDDL(schema).fields if f.name not in drop]
+    names = [n for n, _ in fields]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(glob).select("path", "content")
+    text_schema = "file_name string, row_no bigint, " + ", ".join(f"c{i} string" for i in range(len(names)))
+    cells = files.mapInPandas(_workbook_parser(names, max_header_row), text_schema)
+    return cells.select(
+        "file_name",
+        "row_no",
+        *[F.expr(f"try_cast(c{i} AS {t.simpleString()})").alias(n) for i, (n, t) in enumerate(fields)],
+    )

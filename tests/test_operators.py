@@ -267,3 +267,32 @@ def test_audit_counts_every_rule(spark):
     )
     got = {r["rule"]: r["violations"] for r in audit.audit_output(df).collect()}
     assert got == {"column_list": 0, "current_order": 1, "vintage_order": 0, "current_range": 1, "orphan_bound": 1, "weekend_forecast": 1}
+
+
+def test_scan_workbooks_finds_the_header_below_title_rows(spark, tmp_path):
+    openpyxl = pytest.importorskip("openpyxl")
+    from ratecast.sources.files import scan_workbooks
+
+    # Two made-up monthly workbooks: one with two title rows above the header.
+    for name, title_rows in (("plant_a_2024_01.xlsx", 2), ("plant_b_2024_01.xlsx", 0)):
+        book = openpyxl.Workbook()
+        sheet = book.active
+        for i in range(title_rows):
+            sheet.append([f"title {i}"])
+        sheet.append(["Department", "Day", "Absent", "Notes"])
+        sheet.append(["Press", dt.date(2024, 1, 2), 3.5, "x"])
+        sheet.append([None, dt.date(2024, 1, 3), "n/a", None])
+        sheet.append([None, None, None, None])
+        sheet.append(["Total", None, 3.5, None])
+        book.save(tmp_path / name)
+    df = scan_workbooks(spark, str(tmp_path), "Department string, Day date, Absent double, Notes string", drop_cols=("Notes",))
+    assert df.columns == ["file_name", "row_no", "Department", "Day", "Absent"]
+    got = sorted(df.collect(), key=lambda r: (r["file_name"], r["row_no"]))
+    assert [(r["file_name"], r["row_no"], r["Department"], r["Day"], r["Absent"]) for r in got] == [
+        ("plant_a_2024_01.xlsx", 1, "Press", dt.date(2024, 1, 2), 3.5),
+        ("plant_a_2024_01.xlsx", 2, None, dt.date(2024, 1, 3), None),
+        ("plant_a_2024_01.xlsx", 4, "Total", None, 3.5),
+        ("plant_b_2024_01.xlsx", 1, "Press", dt.date(2024, 1, 2), 3.5),
+        ("plant_b_2024_01.xlsx", 2, None, dt.date(2024, 1, 3), None),
+        ("plant_b_2024_01.xlsx", 4, "Total", None, 3.5),
+    ]
