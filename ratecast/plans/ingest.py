@@ -79,3 +79,14 @@ WITH c AS (
 SELECT c.unit_code, c.shift, c.ds, m.mapped_code AS department, c.abs_hours, c.total_hours
 FROM c JOIN (SELECT DISTINCT ON (raw_code) raw_code, mapped_code FROM code_map WHERE code_kind = 'unit') m ON c.unit_code = m.raw_code
 """
+
+
+def _reference_sql():
+    from ratecast.plans.rates import ATTENDANCE_CLEAN_SQL, HOURS_CLEAN_SQL, WORKBOOK_FACTS_SQL
+
+    attendance = f"SELECT record_id, employee_code, shift, work_day, absent_hours, total_hours FROM ({ATTENDANCE_CLEAN_SQL})"
+    return attendance, HOURS_CLEAN_SQL, WORKBOOK_FACTS_SQL
+
+
+# The clean employee-day, hours and workbook tables the ingest jobs write.
+ATTENDANCE_INGEST_SQL, HOURS_EXTRACT_INGEST_SQL, WORKBOOK_INGEST_SQL = _reference_sql()

@@ -163,3 +163,31 @@ def many_series_forecast(spark: SparkSession, data_dir: str, horizon: int = 28)
         F.col("ID").alias("employee_code"), "ds", clip("point").alias("forecast"), clip("lower").alias("lower"), clip("upper").alias("upper")
     )
     return publish.enforce_bounds(out, "forecast", "lower", "upper")
+
+
+def _baseline_sql() -> tuple[str, str]:
+    from ratecast.plans.rates import HOURS_DAILY_RATE_SQL
+    from ratecast.plans.shaping import MASK_NON_WORKING_SQL
+
+    flat = f"""
+WITH r AS ({HOURS_DAILY_RATE_SQL}),
+m AS (SELECT max(ds) AS mx FROM r),
+f AS (SELECT i.ID, (m.mx + s.step * INTERVAL 1 DAY)::DATE AS ds
+      FROM (SELECT DISTINCT ID FROM r) i, m, (SELECT unnest(range(1, 29)) AS step) s),
+h AS (SELECT DISTINCT ds FROM event_dates WHERE region = 'R1')
+SELECT ID, ds,
+       CASE WHEN isodow(ds) >= 6 OR (month(ds) = 12 AND day(ds) = 24) OR ds IN (SELECT ds FROM h) THEN NULL ELSE 0.05 END AS forecast
+FROM f
+"""
+    last_year = f"""
+WITH m AS ({MASK_NON_WORKING_SQL}),
+h AS (SELECT DISTINCT ds FROM event_dates WHERE region = 'R1')
+SELECT m.ID, m.ds,
+       CASE WHEN isodow(m.ds) >= 6 OR (month(m.ds) = 12 AND day(m.ds) = 24) OR m.ds IN (SELECT ds FROM h) THEN NULL ELSE p.y END AS baseline
+FROM m LEFT JOIN m p ON p.ID = m.ID AND p.ds = m.ds - INTERVAL 364 DAY
+"""
+    return flat, last_year
+
+
+# Reference SQL (DuckDB): the flat 5% planner baseline and the value 364 days earlier.
+BASELINE_FLAT_SQL, BASELINE_LAST_YEAR_SQL = _baseline_sql()

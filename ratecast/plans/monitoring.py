@@ -98,6 +98,35 @@ _PAIRS = """
   WHERE actual IS NOT NULL AND forecast_vintage IS NOT NULL AND actual < 1
 """
 
+
+# Metrics at every grain (all, series, ISO week, series and week), rounded as published or not.
+def _breakdown_sql(rounded: bool = True) -> str:
+    def r(expr: str, digits: int = 4) -> str:
+        scale = 10**digits
+        return f"round_even({expr} * {scale}, 0) / {scale}" if rounded else expr
+
+    return f"""
+WITH p AS ({_PAIRS}),
+m AS (
+  SELECT grouping(series_id) AS gs, grouping(year_week) AS gw, series_id, year_week, count(e) AS N,
+         {r("avg(abs(e))")} AS MAE,
+         {r("avg(e)")} AS Bias,
+         {r("sqrt(avg(e * e))")} AS RMSE,
+         {r("100 * avg(CASE WHEN abs(a) + abs(f) <> 0 THEN 2 * abs(e) / (abs(a) + abs(f)) END)", 2)} AS SMAPE,
+         {r("sum(CASE WHEN f < a THEN 2 ELSE 1 END * abs(e)) / sum(CASE WHEN f < a THEN 2 ELSE 1 END)")} AS WMAE
+  FROM p GROUP BY GROUPING SETS ((), (series_id), (year_week), (series_id, year_week))
+),
+ma AS (SELECT series_id, {r("avg(actual)")} AS mean_actual FROM published_forecast WHERE actual < 1 GROUP BY series_id)
+SELECT CASE WHEN gs = 1 AND gw = 1 THEN 'all' WHEN gw = 1 THEN 'series' WHEN gs = 1 THEN 'week' ELSE 'series_week' END AS level,
+       m.series_id, m.year_week, N, MAE, Bias, RMSE, SMAPE, WMAE,
+       CASE WHEN gs = 0 AND gw = 1 THEN ma.mean_actual END AS mean_actual
+FROM m LEFT JOIN ma ON m.series_id = ma.series_id
+"""
+
+
+ACCURACY_BREAKDOWN_SQL = _breakdown_sql()
+ACCURACY_BREAKDOWN_UNROUNDED_SQL = _breakdown_sql(rounded=False)
+
 ACCURACY_BY_HORIZON_SQL = """
 WITH l AS (SELECT DISTINCT * FROM forecast_log),
 p AS (

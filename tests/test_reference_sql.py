@@ -7,7 +7,8 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck
-from ratecast.plans import diagnostics, ingest, monitoring, publishing, quality, rates, selection, shaping
+from ratecast.operators import accuracy
+from ratecast.plans import diagnostics, ingest, inputs, models, monitoring, publishing, quality, rates, selection, shaping
 
 CASES = [
     (monitoring.accuracy_overall, monitoring.ACCURACY_OVERALL_SQL),
@@ -55,6 +56,11 @@ CASES = [
     (diagnostics.rate_histogram, diagnostics.RATE_HISTOGRAM_SQL),
     (diagnostics.weekday_profile, diagnostics.WEEKDAY_PROFILE_SQL),
     (selection.cv_folds, diagnostics.CV_FOLDS_SQL),
+    (ingest.attendance_ingest, ingest.ATTENDANCE_INGEST_SQL),
+    (ingest.hours_extract_ingest, ingest.HOURS_EXTRACT_INGEST_SQL),
+    (ingest.workbook_ingest, ingest.WORKBOOK_INGEST_SQL),
+    (models.baseline_flat, models.BASELINE_FLAT_SQL),
+    (models.baseline_last_year, models.BASELINE_LAST_YEAR_SQL),
 ]
 
 
@@ -67,3 +73,16 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
     assert_same_rows(job(spark, data_dir), duck(data_dir, sql), tol=1e-7)
+
+
+def test_accuracy_breakdown_matches_reference_sql(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert_same_rows(monitoring.accuracy_breakdown(spark, data_dir), duck(data_dir, monitoring.ACCURACY_BREAKDOWN_SQL), tol=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unrounded_accuracy_breakdown_matches_reference_sql(spark, data_root, folder):
+    # Unrounded, so that a mean lying exactly on a rounding half cannot flip with the summation order.
+    data_dir = os.path.join(data_root, folder)
+    got = accuracy.accuracy_breakdown(inputs.published(spark, data_dir), rounded=False)
+    assert_same_rows(got, duck(data_dir, monitoring.ACCURACY_BREAKDOWN_UNROUNDED_SQL), tol=1e-9)
