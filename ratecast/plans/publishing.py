@@ -363,3 +363,22 @@ SELECT series_id, first_forecast, date_diff('day', mx, first_forecast) AS gap_da
        date_diff('day', mx, first_forecast) <= 1 AS continuous, vintages, first_vintage, last_vintage
 FROM g
 """
+
+
+def _vintage_on_actual_sql() -> str:
+    from ratecast.plans.rates import EMPLOYEE_SHIFT_RATES_SQL
+
+    return f"""
+WITH a AS ({EMPLOYEE_SHIFT_RATES_SQL}),
+l AS (SELECT DISTINCT * FROM published_forecast WHERE NOT starts_with(series_id, 'TOTAL'))
+SELECT l.ds, l.series_id,
+       CASE WHEN l.forecast_vintage IS NOT NULL THEN l.forecast_vintage ELSE l.forecast END AS forecast_vintage,
+       CASE WHEN l.forecast_vintage IS NOT NULL THEN l.forecast_vintage_lower ELSE l.forecast_lower END AS forecast_vintage_lower,
+       CASE WHEN l.forecast_vintage IS NOT NULL THEN l.forecast_vintage_upper ELSE l.forecast_upper END AS forecast_vintage_upper
+FROM l LEFT JOIN a ON a.ID = l.series_id AND a.ds = l.ds
+WHERE l.forecast_vintage IS NOT NULL OR (a.y IS NOT NULL AND l.forecast IS NOT NULL)
+"""
+
+
+# Leaf vintages kept, and previous forecasts frozen where the series now has an actual.
+VINTAGE_ON_ACTUAL_SQL = _vintage_on_actual_sql()

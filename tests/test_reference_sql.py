@@ -61,6 +61,12 @@ CASES = [
     (ingest.workbook_ingest, ingest.WORKBOOK_INGEST_SQL),
     (models.baseline_flat, models.BASELINE_FLAT_SQL),
     (models.baseline_last_year, models.BASELINE_LAST_YEAR_SQL),
+    (shaping.event_coverage, shaping.EVENT_COVERAGE_SQL),
+    (shaping.future_events, shaping.FUTURE_EVENTS_SQL),
+    (shaping.event_flags, shaping.EVENT_FLAGS_SQL),
+    (shaping.lag_features, shaping.LAG_FEATURES_SQL),
+    (shaping.exclude_series, shaping.EXCLUDE_SERIES_SQL),
+    (publishing.vintage_on_actual, publishing.VINTAGE_ON_ACTUAL_SQL),
 ]
 
 
