@@ -231,3 +231,52 @@ FROM published_forecast, s
 WHERE forecast IS NOT NULL AND isodow(ds) <= 5 AND ds >= start AND ds < start + INTERVAL 42 DAY
 GROUP BY 1, 2
 """
+
+# Graded accuracy signals and one verdict per series (errors in points).
+SERIES_VERDICTS_SQL = f"""
+WITH p AS ({_PAIRS}),
+s AS (
+  SELECT series_id, 100 * sum(CASE WHEN f < a THEN 2 ELSE 1 END * abs(e)) / sum(CASE WHEN f < a THEN 2 ELSE 1 END) AS wmae,
+         100 * avg(e) AS bias
+  FROM p GROUP BY series_id
+),
+u AS ({UNDER_STREAK_SQL}),
+d AS ({ERROR_DRIFT_SQL}),
+g AS (
+  SELECT s.series_id,
+         CASE WHEN wmae < 4 THEN 'OK' WHEN wmae < 5 THEN 'WARN' ELSE 'RED' END AS wmae_grade,
+         CASE WHEN bias >= 0 AND bias <= 2 THEN 'OK' WHEN bias >= -2 AND bias < 0 THEN 'WARN' ELSE 'RED' END AS bias_grade,
+         CASE WHEN u.under_weeks <= 1 THEN 'OK' WHEN u.longest_run >= 2 THEN 'RED' ELSE 'WARN' END AS under_grade,
+         CASE WHEN d.max_error_pp IS NULL OR d.max_error_pp < 5 THEN 'OK' WHEN d.max_error_pp < 7 THEN 'WARN' ELSE 'RED' END AS maxerr_grade,
+         CASE WHEN d.drift IS NULL OR d.drift <= 1.5 THEN 'OK' ELSE 'RED' END AS drift_grade
+  FROM s JOIN u ON u.series_id = s.series_id JOIN d ON d.series_id = s.series_id
+)
+SELECT *,
+       CASE WHEN bias_grade = 'RED' THEN 'REVISE_MODEL_Bias'
+            WHEN 'RED' IN (wmae_grade, under_grade, maxerr_grade, drift_grade)
+              THEN 'REVISE_MODEL_' || concat_ws('_', CASE WHEN wmae_grade = 'RED' THEN 'WMAE' END, CASE WHEN under_grade = 'RED' THEN 'Under' END,
+                                                CASE WHEN maxerr_grade = 'RED' THEN 'MaxErr' END, CASE WHEN drift_grade = 'RED' THEN 'Drift' END)
+            WHEN 'WARN' IN (wmae_grade, bias_grade, under_grade, maxerr_grade, drift_grade) THEN 'MONITOR'
+            ELSE 'PRODUCTION_READY' END AS verdict
+FROM g
+"""
+
+# The run flag from the total series' verdicts, with the totals' bias and verdict counts.
+QUALITY_FLAG_SQL = f"""
+WITH v AS ({SERIES_VERDICTS_SQL}),
+p AS ({_PAIRS}),
+b AS (
+  SELECT round_even(avg(e) FILTER (WHERE starts_with(series_id, 'TOTAL')) * 10000, 0) / 10000 AS tb,
+         round_even(avg(e) * 10000, 0) / 10000 AS ab
+  FROM p
+)
+SELECT CASE WHEN count(*) FILTER (WHERE starts_with(series_id, 'TOTAL') AND starts_with(verdict, 'REVISE')) > 0 THEN 'RED'
+            WHEN count(*) FILTER (WHERE starts_with(series_id, 'TOTAL') AND verdict = 'MONITOR') > 0 THEN 'YELLOW'
+            ELSE 'GREEN' END AS flag,
+       coalesce(any_value(b.tb), any_value(b.ab)) AS totals_bias,
+       count(*) FILTER (WHERE verdict = 'PRODUCTION_READY') AS ready,
+       count(*) FILTER (WHERE verdict = 'MONITOR') AS monitor,
+       count(*) FILTER (WHERE starts_with(verdict, 'REVISE')) AS revise,
+       count(verdict) AS evaluated
+FROM b LEFT JOIN v ON TRUE
+"""

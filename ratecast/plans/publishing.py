@@ -382,3 +382,37 @@ WHERE l.forecast_vintage IS NOT NULL OR (a.y IS NOT NULL AND l.forecast IS NOT N
 
 # Leaf vintages kept, and previous forecasts frozen where the series now has an actual.
 VINTAGE_ON_ACTUAL_SQL = _vintage_on_actual_sql()
+
+
+def _assemble_output_sql() -> str:
+    from ratecast.plans.rates import HEADCOUNT_DAILY_RATE_SQL
+
+    key = "upper(regexp_replace(series_id, '^\\s+|\\s+$', '', 'g'))"
+    return f"""
+WITH a AS ({HEADCOUNT_DAILY_RATE_SQL}),
+m AS (SELECT max(ds) FILTER (WHERE y IS NOT NULL) AS last FROM a),
+pub AS (SELECT DISTINCT * FROM published_forecast),
+f AS (SELECT {key} AS ID, ds, forecast, forecast_lower, forecast_upper FROM pub, m WHERE ds > m.last),
+l AS (SELECT coalesce(max(ds) FILTER (WHERE forecast_vintage IS NOT NULL), min(ds) - INTERVAL 1 DAY) AS l FROM pub),
+v AS (
+  SELECT {key} AS ID, ds,
+         CASE WHEN forecast_vintage IS NOT NULL THEN forecast_vintage
+              WHEN ds > l.l AND ds <= m.last AND forecast IS NOT NULL THEN forecast END AS fv,
+         CASE WHEN forecast_vintage IS NOT NULL THEN forecast_vintage_lower
+              WHEN ds > l.l AND ds <= m.last AND forecast IS NOT NULL THEN forecast_lower END AS fvl,
+         CASE WHEN forecast_vintage IS NOT NULL THEN forecast_vintage_upper
+              WHEN ds > l.l AND ds <= m.last AND forecast IS NOT NULL THEN forecast_upper END AS fvu
+  FROM pub, l, m WHERE forecast_vintage IS NOT NULL OR ds <= m.last
+),
+j AS (
+  SELECT coalesce(a.ds, f.ds) AS ds, coalesce(a.ID, f.ID) AS ID, a.y AS Actual, f.forecast, f.forecast_lower, f.forecast_upper
+  FROM a FULL JOIN f ON a.ID = f.ID AND a.ds = f.ds
+)
+SELECT j.ds, j.ID, j.Actual, v.fv AS Forecast_Vintage, j.forecast AS Forecast, j.forecast_lower AS Forecast_Lower,
+       j.forecast_upper AS Forecast_Upper, v.fvl AS Forecast_Vintage_Lower, v.fvu AS Forecast_Vintage_Upper
+FROM j LEFT JOIN v ON v.ID = j.ID AND v.ds = j.ds
+"""
+
+
+# Headcount actuals, the published forecast after the last actual, and vintages frozen up to it.
+ASSEMBLE_OUTPUT_SQL = _assemble_output_sql()

@@ -67,6 +67,9 @@ CASES = [
     (shaping.lag_features, shaping.LAG_FEATURES_SQL),
     (shaping.exclude_series, shaping.EXCLUDE_SERIES_SQL),
     (publishing.vintage_on_actual, publishing.VINTAGE_ON_ACTUAL_SQL),
+    (publishing.assemble_output, publishing.ASSEMBLE_OUTPUT_SQL),
+    (monitoring.series_verdicts, monitoring.SERIES_VERDICTS_SQL),
+    (monitoring.quality_flag, monitoring.QUALITY_FLAG_SQL),
 ]
 
 
