@@ -115,6 +115,7 @@ def normalize_attendance(
     cap_hours: float = 12.0,
     add_lateness: bool = False,
     years: list[str] | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Working rows of target shifts with capped absent hours, one per record.
 
@@ -123,6 +124,8 @@ def normalize_attendance(
     ``cap_hours``; absent = min(absence (+ lateness), cap), NULL/NaN kept NULL.
     Copies of a record are identical rows, so filtering first and then
     dropping repeated ``record_id`` keeps one copy while shuffling less.
+    ``dedupe=False`` leaves the copies for a later aggregation that removes
+    them inside its own shuffle (see ``rates.rate_from_employees``).
     """
     shift = F.upper(squash("shift"))
     absence = nan_to_null("absence_hours")
@@ -131,14 +134,15 @@ def normalize_attendance(
     out = raw.filter(_working(F.col("day_kind")) & shift.isin(shifts))
     if years is not None:
         out = out.filter(strip("year_label").isin(list(years)))
-    return out.select(
+    out = out.select(
         "record_id",
         "employee_code",
         shift.alias("shift"),
         "work_day",
         cap(absence, cap_hours).alias("absent_hours"),
         F.lit(float(cap_hours)).alias("total_hours"),
-    ).dropDuplicates(["record_id"])
+    )
+    return out.dropDuplicates(["record_id"]) if dedupe else out
 
 
 def split_valid_attendance(norm: DataFrame, cap_hours: float = 12.0) -> tuple[DataFrame, DataFrame]:
@@ -155,6 +159,11 @@ def split_valid_attendance(norm: DataFrame, cap_hours: float = 12.0) -> tuple[Da
     return clean, quarantine
 
 
+def valid_attendance_rows(raw: DataFrame, **kwargs) -> DataFrame:
+    """The valid working rows of ``attendance_ingest``, with copies of a record not yet removed."""
+    return split_valid_attendance(normalize_attendance(raw, dedupe=False, **kwargs))[0]
+
+
 def attendance_ingest(raw: DataFrame, **kwargs) -> tuple[DataFrame, DataFrame]:
     """Clean employee-day rows and the quarantine of invalid working rows."""
     return split_valid_attendance(normalize_attendance(raw, **kwargs))

@@ -59,17 +59,25 @@ def rate_from_headcount(raw: DataFrame, cutoff: float = 0.65) -> DataFrame:
     return agg.select("ID", "ds", rate.alias("y"), "roster")
 
 
-def rate_from_employees(clean: DataFrame, key: str = "shift") -> DataFrame:
+def rate_from_employees(rows: DataFrame, key: str = "shift") -> DataFrame:
     """Employee-days to shift-days: hours ratio and exact distinct headcount.
 
-    The distinct count is planned as a two-level aggregation (first by
-    employee within the day, then by day), so a shared code with many rows
-    per day collapses map-side instead of piling into one task.
+    ``rows`` are valid employee-day records; copies of a record (whole-row
+    copies sharing a ``record_id``) may still be present.  The rows are
+    shuffled once, hash-partitioned by (key, day, employee): copies of a
+    record share those values, so removing them and summing each employee's
+    day both run inside that one partitioning.  The second aggregation to
+    (key, day) then moves one small row per employee-day, and the headcount
+    is the exact number of those rows.  A shared code with many rows a day
+    is one employee-day here, not a hot key.
     """
-    agg = clean.groupBy(F.col(key).alias("ID"), F.col("work_day").alias("ds")).agg(
-        F.sum("absent_hours").alias("absent"),
-        F.sum("total_hours").alias("total"),
-        F.count_distinct("employee_code").alias("headcount"),
+    grain = [key, "work_day", "employee_code"]
+    once = rows.repartition(*grain).dropDuplicates([*grain, "record_id"])
+    per_employee = once.groupBy(*grain).agg(F.sum("absent_hours").alias("_a"), F.sum("total_hours").alias("_t"))
+    agg = per_employee.groupBy(F.col(key).alias("ID"), F.col("work_day").alias("ds")).agg(
+        F.sum("_a").alias("absent"),
+        F.sum("_t").alias("total"),
+        F.count(F.lit(1)).alias("headcount"),
     )
     return agg.select("ID", "ds", safe_ratio("absent", "total").alias("y"), "absent", "total", "headcount")
 

@@ -86,7 +86,7 @@ def attendance_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.rate_from_employees(attendance_clean(spark, data_dir))
+    return rates.rate_from_employees(clean.valid_attendance_rows(table(spark, data_dir, "attendance_days")))
 
 
 def workbook_facts(spark: SparkSession, data_dir: str) -> DataFrame:

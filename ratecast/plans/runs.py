@@ -242,14 +242,15 @@ def employee_forecast_run(spark: SparkSession, data_dir: str, store: TableStore
     """Employee-days to shift rates, 30-day forecast, vintage frozen on actuals, mean total, ledgers."""
     t0 = time.time()
     store = store or TableStore(spark)
-    cleaned, _ = clean.attendance_ingest(inputs.table(spark, data_dir, "attendance_days"))
-    cleaned = cleaned.cache()
-    if cleaned.limit(1).count() == 0:
+    # The large table is read and shuffled once, into stored shift-day rates;
+    # the checks below read those rates (every valid row is in one of them).
+    valid = clean.valid_attendance_rows(inputs.table(spark, data_dir, "attendance_days"))
+    shift_rates = cut_lineage(rates.rate_from_employees(valid))
+    if shift_rates.limit(1).count() == 0:
         raise checks.CheckFailed("no attendance row survived cleaning")
     if as_of is None:
         as_of = inputs.data_as_of(spark, data_dir).first()["as_of"]
-    _freshness(cleaned.withColumnRenamed("work_day", "ds"), "ds", as_of, notify=notify)
-    shift_rates = cut_lineage(rates.rate_from_employees(cleaned))
+    _freshness(shift_rates, "ds", as_of, notify=notify)
     max_date = _last_observed(shift_rates)
     dense = panel.densify(shift_rates.select("ID", "ds", "y"))
     _, pred = model.forecast(dense, PRESETS["employee"], inputs.events(spark, data_dir), max_date)
