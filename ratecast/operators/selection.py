@@ -19,7 +19,7 @@ from ratecast.functions import clip, round_even
 from ratecast.operators import model
 from ratecast.operators.accuracy import metric_aggs
 from ratecast.operators.features import ModelSpec
-from ratecast.session import attach, small
+from ratecast.session import attach, fan_out
 
 
 # ----------------------------------------------------------------------------- folds
@@ -148,11 +148,10 @@ def search_configs(
         F.count_if(F.col("role") == "train").alias("train_rows"), F.count_if(F.col("role") == "holdout").alias("holdout_rows")
     )
     eligible = counts.filter((F.col("train_rows") >= min_train) & (F.col("holdout_rows") >= min_holdout)).select("ID")
-    cfg = small(configs)
-    rows = obs.join(eligible, "ID", "left_semi").join(cfg, how="inner")
+    rows = fan_out(obs.join(eligible, "ID", "left_semi"), configs)
     _, pred = fit_and_predict(rows, spec, events, ["config_id"], spec_cols=SPEC_COLUMNS)
     scores = score(pred, ["ID", "config_id"])
-    grid_ids = counts.select("ID").join(configs.select("config_id", "incumbent"), how="inner")
+    grid_ids = fan_out(counts.select("ID"), configs.select("config_id", "incumbent"))
     out = grid_ids.join(scores, ["ID", "config_id"], "left")
     return out.select("ID", "config_id", "incumbent", "WMAE", "MAE", "Bias", "N")
 
@@ -234,8 +233,7 @@ def rolling_backtest(panel: DataFrame, spec: ModelSpec, events: DataFrame | None
 
     Training is strictly before each Monday; ``panel`` has NULL y on days not scored.
     """
-    origins = F.broadcast(backtest_origins(panel, weeks))
-    obs = panel.filter(F.col("y").isNotNull()).join(origins, how="inner")
+    obs = fan_out(panel.filter(F.col("y").isNotNull()), backtest_origins(panel, weeks))
     role = F.when(F.col("ds") < F.col("origin"), "train").when(F.col("ds") < F.date_add("origin", 7), "holdout")
     rows = obs.withColumn("role", role).filter(F.col("role").isNotNull())
     _, pred = fit_and_predict(rows, spec, events, ["origin"])
@@ -257,8 +255,7 @@ def rolling_backtest(panel: DataFrame, spec: ModelSpec, events: DataFrame | None
 def ablation_rows(panel: DataFrame, experiments: DataFrame, windows: DataFrame) -> DataFrame:
     """Rows tagged per (experiment, window): training before the window, scoring inside it (inclusive)."""
     obs = panel.filter(F.col("y").isNotNull())
-    trials = experiments.join(windows, how="inner")
-    j = obs.join(F.broadcast(trials), how="inner")
+    j = fan_out(obs, fan_out(experiments, windows))
     role = F.when(F.col("ds") < F.col("window_start"), "train").when(F.col("ds") <= F.col("window_end"), "holdout")
     return j.withColumn("role", role).filter(F.col("role").isNotNull())
 
@@ -303,7 +300,10 @@ def rank_experiments(results: DataFrame, baseline: str = "baseline", n_windows:
     j = j.withColumn("mae_diff", F.col("MAE") - F.col("_bmae")).withColumn(
         "mae_pct", F.lit(100.0) * F.try_divide(F.col("MAE") - F.col("_bmae"), F.col("_bmae"))
     )
-    w = Window.orderBy(F.col("complete").desc(), F.col("MAE").asc_nulls_last(), "experiment")
+    # One row per experiment here, so a window over all rows is small.  MAE is
+    # compared at 12 decimals: equal scores that differ only by summation
+    # order tie and fall to the experiment name.
+    w = Window.orderBy(F.col("complete").desc(), F.round("MAE", 12).asc_nulls_last(), "experiment")
     j = j.withColumn("rank", F.row_number().over(w))
     return j.withColumn("winner", F.col("rank") == 1).drop("_bmae", "windows")
 

@@ -151,7 +151,8 @@ def headcount_forecast_run(spark: SparkSession, data_dir: str, store: TableStore
     _freshness(raw, "dt", as_of, notify=notify)
     sched = inputs.schedules(spark, data_dir)
     leaf = rates.rate_from_headcount(raw)
-    totals = rates.total_weighted(leaf)
+    # Stored once: the exclusion, its ID list and the dense panel all read it.
+    totals = cut_lineage(rates.total_weighted(leaf))
     kept, excluded = panel.exclude_series(totals, days=100, threshold=0.65)
     excluded_ids = [r["ID"] for r in excluded.collect()]
     dense = panel.densify(kept, value_cols=["y"])

@@ -106,6 +106,24 @@ def attach(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.join(one_row(scalars), how="inner")
 
 
+def fan_out(df: DataFrame, trials: DataFrame, max_trials: int = 10_000) -> DataFrame:
+    """Copy every row of ``df`` once per row of ``trials``, with the trial's columns added.
+
+    Trials are configuration (parameter sets, folds, origins, experiment
+    windows), so their table is read on the driver after a size check and
+    becomes a literal array that each row explodes: each copy is made where
+    the row already is, and no join without a key is planned.
+    """
+    rows = trials.limit(max_trials + 1).collect()
+    if len(rows) > max_trials:
+        raise ValueError(f"more than {max_trials} trials")
+    fields = trials.schema.fields
+    if not rows:
+        return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    structs = [F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows]
+    return df.withColumn("_trial", F.explode(F.array(*structs))).select(*[F.col(c) for c in df.columns], "_trial.*")
+
+
 def build_session(
     master: str = "local[*]", app: str = "ratecast", shuffle_partitions: int = 8, driver_memory: str = "8g"
 ) -> SparkSession:
