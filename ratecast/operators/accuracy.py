@@ -80,20 +80,37 @@ def accuracy_breakdown(df: DataFrame, rounded: bool = True) -> DataFrame:
 HORIZON_BANDS = [("1-7", 1, 7), ("8-14", 8, 14), ("15-28", 15, 28), ("29-56", 29, 56), ("57-9999", 57, 9999), ("all", 1, 9999)]
 
 
-def accuracy_by_horizon(log: DataFrame, bands=HORIZON_BANDS, min_n: int = 5) -> DataFrame:
+def accuracy_by_horizon(log: DataFrame, bands=HORIZON_BANDS, min_n: int = 5, by: tuple[str, ...] = ()) -> DataFrame:
     """Metrics of logged forecasts per horizon band, for bands with at least ``min_n`` pairs.
 
     Each row is expanded by the literal band array filtered to the bands
-    that contain its horizon, so there is no join at all.
+    that contain its horizon, so there is no join at all.  ``by`` adds
+    grouping columns of the log (such as ``model_version``).
     """
     lit_bands = F.array(*[F.struct(F.lit(n).alias("band"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for n, lo, hi in bands])
     h = F.col("horizon_days")
     p = pairs(log.distinct(), "actual_value", "forecast_value")
     ex = p.withColumn("_b", F.explode(F.filter(lit_bands, lambda b: (h >= b["lo"]) & (h <= b["hi"]))))
-    agg = ex.groupBy(F.col("_b.band").alias("band")).agg(*metric_aggs(True, smape=False))
+    agg = ex.groupBy(*by, F.col("_b.band").alias("band")).agg(*metric_aggs(True, smape=False))
     return agg.filter(F.col("N") >= min_n)
 
 
+def interval_calibration(df: DataFrame, lower: str = "forecast_vintage_lower", upper: str = "forecast_vintage_upper") -> DataFrame:
+    """Shares of actuals below, inside and above the bounds, per series and overall (series_id NULL).
+
+    Coverage alone hides which side an interval misses on; a 90% interval
+    should miss about equally often on each side.
+    """
+    a, lo, hi = F.col("actual"), F.col(lower), F.col(upper)
+    rows = df.filter(a.isNotNull() & (a < 1) & lo.isNotNull() & hi.isNotNull())
+    return rows.rollup("series_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((a < lo).cast("double")).alias("below"),
+        F.avg(((a >= lo) & (a <= hi)).cast("double")).alias("inside"),
+        F.avg((a > hi).cast("double")).alias("above"),
+    )
+
+
 def monthly_bias(df: DataFrame) -> DataFrame:
     """Per month: mean error over complete rows, mean actual, mean vintage (each skips its own NULLs)."""
     rows = df.filter(F.col("actual").isNull() | (F.col("actual") < 1))

@@ -23,6 +23,20 @@ def accuracy_by_horizon(spark: SparkSession, data_dir: str, min_n: int = 5) -> D
     return accuracy.accuracy_by_horizon(inputs.forecast_log(spark, data_dir), min_n=min_n)
 
 
+def accuracy_by_model_version(spark: SparkSession, data_dir: str, min_n: int = 5) -> DataFrame:
+    """Logged forecast accuracy per model version and horizon band (bands with at least ``min_n`` pairs).
+
+    Tells whether a new model version forecast better than the one it
+    replaced, at each distance from the run.
+    """
+    return accuracy.accuracy_by_horizon(inputs.forecast_log(spark, data_dir), min_n=min_n, by=("model_version",))
+
+
+def interval_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of actuals below, inside and above the frozen vintage bounds, per series and overall."""
+    return accuracy.interval_calibration(inputs.published(spark, data_dir))
+
+
 def monthly_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean error, mean actual and mean vintage per month."""
     return accuracy.monthly_bias(inputs.published(spark, data_dir))
@@ -280,3 +294,32 @@ SELECT CASE WHEN count(*) FILTER (WHERE starts_with(series_id, 'TOTAL') AND star
        count(verdict) AS evaluated
 FROM b LEFT JOIN v ON TRUE
 """
+
+ACCURACY_BY_MODEL_VERSION_SQL = """
+WITH l AS (SELECT DISTINCT * FROM forecast_log),
+p AS (
+  SELECT model_version, horizon_days AS h, forecast_value - actual_value AS e, actual_value AS a, forecast_value AS f
+  FROM l WHERE forecast_value IS NOT NULL AND actual_value IS NOT NULL AND actual_value < 1
+),
+b(band, lo, hi) AS (VALUES ('1-7', 1, 7), ('8-14', 8, 14), ('15-28', 15, 28), ('29-56', 29, 56), ('57-9999', 57, 9999), ('all', 1, 9999))
+SELECT model_version, band, count(e) AS N,
+       round_even(avg(abs(e)) * 10000, 0) / 10000 AS MAE,
+       round_even(avg(e) * 10000, 0) / 10000 AS Bias,
+       round_even(sqrt(avg(e * e)) * 10000, 0) / 10000 AS RMSE,
+       round_even(sum(CASE WHEN f < a THEN 2 ELSE 1 END * abs(e)) / sum(CASE WHEN f < a THEN 2 ELSE 1 END) * 10000, 0) / 10000 AS WMAE
+FROM p JOIN b ON p.h BETWEEN b.lo AND b.hi
+GROUP BY model_version, band HAVING count(e) >= 5
+"""
+
+INTERVAL_CALIBRATION_SQL = """
+WITH r AS (
+  SELECT series_id, actual AS a, forecast_vintage_lower AS lo, forecast_vintage_upper AS hi
+  FROM published_forecast
+  WHERE actual < 1 AND actual IS NOT NULL AND forecast_vintage_lower IS NOT NULL AND forecast_vintage_upper IS NOT NULL
+)
+SELECT series_id, count(*) AS n,
+       avg(CASE WHEN a < lo THEN 1.0 ELSE 0.0 END) AS below,
+       avg(CASE WHEN a >= lo AND a <= hi THEN 1.0 ELSE 0.0 END) AS inside,
+       avg(CASE WHEN a > hi THEN 1.0 ELSE 0.0 END) AS above
+FROM r GROUP BY ROLLUP (series_id)
+"""

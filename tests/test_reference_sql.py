@@ -70,6 +70,8 @@ CASES = [
     (publishing.assemble_output, publishing.ASSEMBLE_OUTPUT_SQL),
     (monitoring.series_verdicts, monitoring.SERIES_VERDICTS_SQL),
     (monitoring.quality_flag, monitoring.QUALITY_FLAG_SQL),
+    (monitoring.accuracy_by_model_version, monitoring.ACCURACY_BY_MODEL_VERSION_SQL),
+    (monitoring.interval_calibration, monitoring.INTERVAL_CALIBRATION_SQL),
 ]
 
 
