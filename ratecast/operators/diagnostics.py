@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions import weekday
 from ratecast.operators import kernels
-from ratecast.session import attach
+from ratecast.session import attach, by_group
 MAX_ACF_LAG = 60
 
 
@@ -184,13 +184,13 @@ def _series_kernel(fn, schema: str):
 def adf_test(obs: DataFrame) -> DataFrame:
     """ADF statistic, MacKinnon p-value and AIC-chosen lag per series."""
     run, schema = _series_kernel(kernels.adf, "ID string, adf_stat double, adf_p double, adf_lag int, adf_nobs int")
-    return obs.select("ID", "ds", "y").groupBy("ID").applyInPandas(run, schema)
+    return by_group(obs.select("ID", "ds", "y"), "ID").groupBy("ID").applyInPandas(run, schema)
 
 
 def kpss_test(obs: DataFrame) -> DataFrame:
     """KPSS statistic around a linear trend, interpolated p-value and automatic lag per series."""
     run, schema = _series_kernel(kernels.kpss, "ID string, kpss_stat double, kpss_p double, kpss_lag int")
-    return obs.select("ID", "ds", "y").groupBy("ID").applyInPandas(run, schema)
+    return by_group(obs.select("ID", "ds", "y"), "ID").groupBy("ID").applyInPandas(run, schema)
 
 
 def stationarity_verdict(adf_df: DataFrame, kpss_df: DataFrame, alpha: float = 0.05) -> DataFrame:
@@ -218,7 +218,7 @@ def stl_decompose(daily: DataFrame, period: int = 7, seasonal: int = 13, robust:
         return pd.DataFrame({"ID": key[0], "ds": pdf["ds"].to_numpy(), "observed": y, "trend": t, "seasonal": s, "resid": r})
 
     schema = "ID string, ds date, observed double, trend double, seasonal double, resid double"
-    out = daily.select("ID", "ds", "y").groupBy("ID").applyInPandas(run, schema)
+    out = by_group(daily.select("ID", "ds", "y"), "ID").groupBy("ID").applyInPandas(run, schema)
     return out.select("ID", "ds", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("observed", "trend", "seasonal", "resid")])
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions import dot
 from ratecast.operators.features import ModelSpec, regressor_calendar, series_scaling, with_features
-from ratecast.session import attach, cut_lineage
+from ratecast.session import attach, by_group, cut_lineage
 
 RIDGE_SCALE = 0.1
 MIN_RIDGE = 1e-8
@@ -288,7 +288,7 @@ def fit(
     if origin is not None:
         origin_day = int(np.datetime64(str(origin), "D").astype(np.int64))
     schema = _key_schema(train, key) + ", " + MODEL_SCHEMA
-    coefs = rows.select(*key, "ds", "y", "features", "_pen").groupBy(*key).applyInPandas(_kernel(spec, key, origin_day), schema)
+    coefs = by_group(rows.select(*key, "ds", "y", "features", "_pen"), *key).groupBy(*key).applyInPandas(_kernel(spec, key, origin_day), schema)
     # The coefficient table is small and read by prediction and summaries:
     # checkpoint it so the per-series solves run once and later plans start
     # from the stored table instead of repeating the fitting lineage.
@@ -467,7 +467,7 @@ def fit_pooled(train: DataFrame, spec: ModelSpec, events: DataFrame | None, grou
     shared = ev_mask if not spec.shared_seasonality else F.zip_with(ev_mask, F.col("_season"), lambda a, b: F.greatest(a, b))
     rows = rows.withColumn("_shared", shared if n_ev or spec.shared_seasonality else base)
     pieces_schema = "ID string, S array<double>, r array<double>, shared_pen array<double>, solve_ls array<double>, solve_l array<double>, n_obs int"
-    pieces = rows.select("ID", "ds", "y", "features", "_pen", "_shared").groupBy("ID").applyInPandas(_schur_kernel(key), pieces_schema)
+    pieces = by_group(rows.select("ID", "ds", "y", "features", "_pen", "_shared"), "ID").groupBy("ID").applyInPandas(_schur_kernel(key), pieces_schema)
     groups = train.select("ID", group_col).distinct()
     pieces = cut_lineage(pieces.join(groups, "ID"))
     S = _sum_arrays(pieces, group_col, "S")
@@ -579,7 +579,7 @@ def _residual_stage(resid_rows: DataFrame, spec: ModelSpec, origin) -> DataFrame
         return pd.DataFrame([row])
 
     schema = "ID string, n_obs int, loss double, status string, ar array<array<double>>, last_resid array<double>, q_lo array<double>, q_hi array<double>"
-    return resid_rows.groupBy("ID").applyInPandas(run, schema)
+    return by_group(resid_rows, "ID").groupBy("ID").applyInPandas(run, schema)
 
 
 def fit_by_group(train: DataFrame, specs: dict[str, ModelSpec], default: ModelSpec, events: DataFrame | None, origin, group_col: str = "group"):

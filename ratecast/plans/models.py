@@ -17,6 +17,7 @@ from ratecast.operators import model, panel, publish
 from ratecast.operators.features import ModelSpec
 from ratecast.operators.panel import series_window
 from ratecast.plans import inputs
+from ratecast.session import cut_lineage
 
 # Site presets: trend, seasonality, events, loss, lags and horizon of each weekly run.
 PRESETS = {
@@ -153,10 +154,14 @@ def many_series_forecast(spark: SparkSession, data_dir: str, horizon: int = 28)
     series of at most one row per day; every series gets a forecast.
     """
     cleaned = inputs.attendance_clean(spark, data_dir)
-    series = cleaned.groupBy(strip("employee_code").alias("ID"), F.col("work_day").alias("ds")).agg(
-        F.try_divide(F.sum("absent_hours"), F.sum("total_hours")).alias("y")
+    # Stored once: the fit reads the series several times (scaling, features,
+    # future days), and the large table is then scanned and shuffled once.
+    series = cut_lineage(
+        cleaned.groupBy(strip("employee_code").alias("ID"), F.col("work_day").alias("ds")).agg(
+            F.try_divide(F.sum("absent_hours"), F.sum("total_hours")).alias("y")
+        )
     )
-    last = cleaned.agg(F.max("work_day")).first()[0]
+    last = series.agg(F.max("ds")).first()[0]
     spec = replace(PRESETS["many_series"], horizon=horizon)
     _, pred = model.forecast(series, spec, None, last)
     out = pred.select(

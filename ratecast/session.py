@@ -106,6 +106,24 @@ def attach(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.join(one_row(scalars), how="inner")
 
 
+def by_group(df: DataFrame, *key: str) -> DataFrame:
+    """Hash-partition ``df`` by a grouped map's key into a fixed number of partitions.
+
+    Grouped Python kernels (per-series fits and tests) spend their time in
+    CPU, not in moving rows, yet their shuffled input is small, so adaptive
+    execution would merge it into very few tasks and run the groups one
+    after another.  A repartition to a fixed count is never merged, and the
+    grouped map reuses this partitioning without another shuffle.  The
+    count is twice the larger of the cluster's default parallelism and the
+    shuffle partitions: a count equal to the shuffle partitions would match
+    the shuffle of an earlier join on the same key, and the planner would
+    drop this one as redundant, leaving that mergeable shuffle in place.
+    """
+    spark = df.sparkSession
+    n = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *key)
+
+
 def fan_out(df: DataFrame, trials: DataFrame, max_trials: int = 10_000) -> DataFrame:
     """Copy every row of ``df`` once per row of ``trials``, with the trial's columns added.
 
