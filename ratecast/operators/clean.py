@@ -145,15 +145,20 @@ def normalize_attendance(
     return out.dropDuplicates(["record_id"]) if dedupe else out
 
 
-def split_valid_attendance(norm: DataFrame, cap_hours: float = 12.0) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantine rows with a reason)."""
+def tag_invalid_attendance(norm: DataFrame, cap_hours: float = 12.0) -> DataFrame:
+    """Normalised rows with a ``reason`` column: NULL for a valid row, else why it is quarantined."""
     a = F.col("absent_hours")
     reason = (
         F.when(a.isNull(), F.lit("absence_missing"))
         .when(a < 0, F.lit("absence_negative"))
         .when(a > F.lit(cap_hours), F.lit("absence_above_total"))
     )
-    tagged = norm.withColumn("reason", reason)
+    return norm.withColumn("reason", reason)
+
+
+def split_valid_attendance(norm: DataFrame, cap_hours: float = 12.0) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantine rows with a reason)."""
+    tagged = tag_invalid_attendance(norm, cap_hours)
     clean = tagged.filter(F.col("reason").isNull()).drop("reason")
     quarantine = tagged.filter(F.col("reason").isNotNull()).select("record_id", "employee_code", "shift", "work_day", "reason")
     return clean, quarantine

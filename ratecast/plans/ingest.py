@@ -17,17 +17,25 @@ log = logging.getLogger("ratecast")
 def attendance_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Clean employee-day table plus a quarantine of invalid working rows.
 
-    Fails when no clean row survives.  Returns the written clean table.
+    Both are written in one pass over the source, as one table partitioned
+    by ``status`` (``clean`` or ``quarantine``, the latter with a reason):
+    the large table is scanned and shuffled once, and readers of either
+    part prune to their partition.  Fails when no clean row survives.
+    Returns the clean rows as written.
     """
     store = store or TableStore(spark)
-    cleaned, quarantine = clean.attendance_ingest(inputs.table(spark, data_dir, "attendance_days"))
-    path = store.replace("attendance_clean", cleaned)
-    qpath = store.replace("attendance_quarantine", quarantine)
+    tagged = clean.tag_invalid_attendance(clean.normalize_attendance(inputs.table(spark, data_dir, "attendance_days")))
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    path = store.replace("attendance", tagged.withColumn("status", status), partition_by=["status"])
     written = spark.read.parquet(path)
-    if written.limit(1).count() == 0:
+    cleaned = written.filter(F.col("status") == "clean").select(
+        "record_id", "employee_code", "shift", "work_day", "absent_hours", "total_hours"
+    )
+    if cleaned.limit(1).count() == 0:
         raise checks.CheckFailed("no attendance row survived cleaning")
-    log.info("attendance: clean table %s, quarantine %s", path, qpath)
-    return written
+    quarantined = written.filter(F.col("status") == "quarantine").count()
+    log.info("attendance: table %s, %d rows quarantined", path, quarantined)
+    return cleaned
 
 
 def hours_extract_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
