@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from ratecast.functions.schema import ddl_schema
 from ratecast.operators.clean import TARGET_SHIFTS, normalize_attendance
+from ratecast.session import small
 from ratecast.sources.tables import TableStore
 
 log = logging.getLogger("ratecast")
@@ -68,15 +69,16 @@ class RateUpserter:
         target = f"{self.rows_path}/batch_id={batch_id}"
         cleaned.write.mode("overwrite").partitionBy("work_month").parquet(target)
         written = spark.read.parquet(target)
-        keys = written.select("shift", "work_day").distinct()
+        # At most one key per shift and day of the months the batch touched.
+        keys = small(written.select("shift", "work_day").distinct())
         months = [r["work_month"] for r in written.select("work_month").distinct().collect()]
         if not months:
             return
         all_rows = spark.read.parquet(self.rows_path).filter(F.col("work_month").isin(months))
-        touched = all_rows.join(F.broadcast(keys), ["shift", "work_day"], "left_semi")
+        touched = all_rows.join(keys, ["shift", "work_day"], "left_semi")
         fresh = rates_for(touched)
         current, existed = self.store.read_or_empty(self.rates_table, RATE_SCHEMA)
-        kept = current.join(F.broadcast(keys), ["shift", "work_day"], "left_anti") if existed else current
+        kept = current.join(keys, ["shift", "work_day"], "left_anti") if existed else current
         self.store.replace(self.rates_table, kept.select(*RATE_SCHEMA.names).unionByName(fresh.select(*RATE_SCHEMA.names)))
         log.info("batch %d: %d months touched", batch_id, len(months))
 
