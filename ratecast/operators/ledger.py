@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from ratecast.functions.schema import ddl_schema
 from ratecast.functions import norm_key
+from ratecast.session import attach
 
 LOG_SCHEMA = ddl_schema(
     "run_id string, run_date date, model_version string, ds date, series_id string, horizon_days int, "
@@ -92,7 +93,8 @@ def run_history(
         F.col("N").alias("n_frozen"), F.col("MAE").alias("mae_frozen"), F.col("Bias").alias("bias_frozen"), F.col("WMAE").alias("wmae_frozen")
     )
     loss = model_loss if model_loss is not None else spark.range(1).select(F.lit(None).cast("double").alias("loss"))
+    # Every part is a one-row aggregate, so each attach adds columns to the single row.
     row = ident
     for part in (windows, cur, fro, flag.select("flag", "ready", "monitor", "revise"), loss.select("loss")):
-        row = row.join(F.broadcast(part), how="inner")
+        row = attach(row, part)
     return row.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields])
