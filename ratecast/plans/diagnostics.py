@@ -80,7 +80,7 @@ def forecastability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) of what these jobs compute, used by the tests.
+# DuckDB SQL of what these jobs compute, used by the tests.
 def _with_rates(body: str) -> str:
     from ratecast.plans.rates import HOURS_DAILY_RATE_SQL
 

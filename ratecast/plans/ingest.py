@@ -66,7 +66,7 @@ def recode_units(spark: SparkSession, data_dir: str, keep_unmapped: bool = False
     return out.select("unit_code", "shift", "ds", "department", "abs_hours", "total_hours")
 
 
-# Reference SQL (DuckDB) of what these jobs compute, used by the tests.
+# DuckDB SQL of what these jobs compute, used by the tests.
 RECODE_UNITS_SQL = """
 WITH c AS (
   SELECT * FROM (
@@ -89,7 +89,7 @@ FROM c JOIN (SELECT DISTINCT ON (raw_code) raw_code, mapped_code FROM code_map W
 """
 
 
-def _reference_sql():
+def _ingest_sql():
     from ratecast.plans.rates import ATTENDANCE_CLEAN_SQL, HOURS_CLEAN_SQL, WORKBOOK_FACTS_SQL
 
     attendance = f"SELECT record_id, employee_code, shift, work_day, absent_hours, total_hours FROM ({ATTENDANCE_CLEAN_SQL})"
@@ -97,4 +97,4 @@ def _reference_sql():
 
 
 # The clean employee-day, hours and workbook tables the ingest jobs write.
-ATTENDANCE_INGEST_SQL, HOURS_EXTRACT_INGEST_SQL, WORKBOOK_INGEST_SQL = _reference_sql()
+ATTENDANCE_INGEST_SQL, HOURS_EXTRACT_INGEST_SQL, WORKBOOK_INGEST_SQL = _ingest_sql()

@@ -194,5 +194,5 @@ FROM m LEFT JOIN m p ON p.ID = m.ID AND p.ds = m.ds - INTERVAL 364 DAY
     return flat, last_year
 
 
-# Reference SQL (DuckDB): the flat 5% planner baseline and the value 364 days earlier.
+# DuckDB SQL: the flat 5% planner baseline and the value 364 days earlier.
 BASELINE_FLAT_SQL, BASELINE_LAST_YEAR_SQL = _baseline_sql()

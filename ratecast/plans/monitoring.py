@@ -88,7 +88,7 @@ def weekly_outlook(spark: SparkSession, data_dir: str, weeks: int = 6) -> DataFr
     return accuracy.weekly_outlook(inputs.published(spark, data_dir), weeks)
 
 
-# Reference SQL (DuckDB) of what the overall accuracy computes, used by the tests.
+# DuckDB SQL of what the overall accuracy computes, used by the tests.
 ACCURACY_OVERALL_SQL = """
 WITH p AS (
   SELECT actual AS a, forecast_vintage AS f, forecast_vintage - actual AS e

@@ -224,7 +224,7 @@ def audit_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = ["PUBLISHED_COLUMNS", "STORED_MEASURES"]
 
 
-# Reference SQL (DuckDB) of what these jobs compute, used by the tests.
+# DuckDB SQL of what these jobs compute, used by the tests.
 ENFORCE_BOUNDS_SQL = """
 WITH c AS (
   SELECT ds, series_id,

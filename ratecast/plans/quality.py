@@ -54,7 +54,7 @@ def profile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.profile_panel(inputs.hours_panel(spark, data_dir))
 
 
-# Reference SQL (DuckDB) of what these jobs compute, used by the tests.
+# DuckDB SQL of what these jobs compute, used by the tests.
 MISSING_UNIT_CODES_SQL = """
 SELECT DISTINCT regexp_replace(raw_code, '^\\s+|\\s+$', '', 'g') AS raw_code FROM code_map
 WHERE code_kind = 'unit'

@@ -44,7 +44,7 @@ def mean_total_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of what these jobs compute, used by the tests.
+# DuckDB SQL of what these jobs compute, used by the tests.
 HOURS_CLEAN_SQL = """
 WITH t AS (
   SELECT regexp_replace(unit_code, '^\\s+|\\s+$', '', 'g') AS unit_code,

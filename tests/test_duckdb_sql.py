@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL on the small tables and the odd copy."""
+"""Jobs against their DuckDB SQL on the small tables and the odd copy."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_duckdb_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
@@ -86,13 +86,13 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     assert_same_rows(job(spark, data_dir), duck(data_dir, sql), tol=1e-7)
 
 
-def test_accuracy_breakdown_matches_reference_sql(spark, data_root):
+def test_accuracy_breakdown_matches_duckdb_sql(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     assert_same_rows(monitoring.accuracy_breakdown(spark, data_dir), duck(data_dir, monitoring.ACCURACY_BREAKDOWN_SQL), tol=1e-7)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_unrounded_accuracy_breakdown_matches_reference_sql(spark, data_root, folder):
+def test_unrounded_accuracy_breakdown_matches_duckdb_sql(spark, data_root, folder):
     # Unrounded, so that a mean lying exactly on a rounding half cannot flip with the summation order.
     data_dir = os.path.join(data_root, folder)
     got = accuracy.accuracy_breakdown(inputs.published(spark, data_dir), rounded=False)
