@@ -416,3 +416,13 @@ FROM j LEFT JOIN v ON v.ID = j.ID AND v.ds = j.ds
 
 # Headcount actuals, the published forecast after the last actual, and vintages frozen up to it.
 ASSEMBLE_OUTPUT_SQL = _assemble_output_sql()
+
+# Vintage counts of the old table and of the table after this run's freeze.
+AUDIT_VINTAGE_RETENTION_SQL = f"""
+WITH n AS ({VINTAGE_BY_CUTOFF_SQL}),
+c AS (
+  SELECT (SELECT count(forecast_vintage) FROM published_forecast) AS old_vintages,
+         (SELECT count(forecast_vintage) FROM n) AS new_vintages
+)
+SELECT old_vintages, new_vintages, new_vintages >= old_vintages AS passed FROM c
+"""

@@ -72,6 +72,7 @@ CASES = [
     (monitoring.quality_flag, monitoring.QUALITY_FLAG_SQL),
     (monitoring.accuracy_by_model_version, monitoring.ACCURACY_BY_MODEL_VERSION_SQL),
     (monitoring.interval_calibration, monitoring.INTERVAL_CALIBRATION_SQL),
+    (publishing.audit_vintage_retention, publishing.AUDIT_VINTAGE_RETENTION_SQL),
 ]
 
 
