@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm import bpe, id_files, language, pieces, secrets, top_k, warc
+from ratecast.llm import bpe, id_files, language, pieces, repeats, secrets, top_k, warc
 from ratecast.llm.tokens import read_tokenizer
 from ratecast.session import new_version, output_root
 
@@ -74,3 +74,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("row.doc_id", *map(count, secrets.KINDS[:3]), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 35 words that occur more than once in the corpus are gone."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents"), window=35)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -41,12 +40,45 @@ def coded_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Ar
 
 
 def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of all texts, and each text's bounds in them."""
-    codes, words, bounds = coded_words(texts, lower)
-    if not len(codes):
-        return np.zeros(0, np.uint64), bounds
-    hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
-    return hashes[codes], bounds
+    """64-bit hashes of all words of all texts, and each text's bounds in them; ``lower`` takes A-Z as a-z."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    if lower:
+        texts = pc.ascii_lower(texts)
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    if ends[-1] == ends[0]:
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    inside = (data != 32) & ((data < 9) | (data > 13))
+    # A word starts after a gap or at the start of a text, and ends likewise.
+    starts, stops = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1]
+    stops[:-1] &= ~inside[1:]
+    edge = ends[(ends > 0) & (ends < len(data))]
+    starts[edge] |= inside[edge]
+    stops[edge - 1] |= inside[edge - 1]
+    first = np.flatnonzero(starts)
+    size = np.flatnonzero(stops) + 1 - first
+    # Eight bytes at a time, from every byte on.
+    eight = np.lib.stride_tricks.as_strided(np.r_[data, np.zeros(8, np.uint8)], (len(data) + 1, 8), (1, 1))
+
+    def bytes_at(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        part = np.minimum(left, 8).astype(np.uint64)
+        return eight[places].view(np.uint64)[:, 0] & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(8) * (np.uint64(8) - part)))
+
+    hashes = mix(bytes_at(first, size) + size.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    done, more = 8, np.flatnonzero(size > 8)
+    while len(more):
+        hashes[more] = mix(hashes[more] * np.uint64(0xD6E8FEB86659FD93) + bytes_at(first[more] + done, size[more] - done))
+        done += 8
+        more = more[size[more] > done]
+    return hashes, np.searchsorted(first, ends)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
 
 
 def mix(x: np.ndarray) -> np.ndarray:
