@@ -26,10 +26,8 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
         yield batch.slice(int(a), int(b - a))
 
 
-def coded_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Words of all texts as codes into their distinct words, and each text's bounds in the codes."""
-    if lower:
-        texts = pc.ascii_lower(texts)
     parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     flat = pc.list_flatten(parts)
     ends = np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -42,13 +40,13 @@ def coded_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Ar
 def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of all texts, and each text's bounds in them; ``lower`` takes A-Z as a-z."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
-    if lower:
-        texts = pc.ascii_lower(texts)
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     if ends[-1] == ends[0]:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
     ends = ends - ends[0]
+    if lower:
+        data = np.where((data >= 65) & (data <= 90), data + 32, data)
     inside = (data != 32) & ((data < 9) | (data > 13))
     # A word starts after a gap or at the start of a text, and ends likewise.
     starts, stops = inside.copy(), inside.copy()
