@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ratecast.llm.components import components
 from ratecast.llm.kept import kept, kept_matches
-from ratecast.llm.words import distinct, hashed_words, mix, slices, window_hashes
+from ratecast.llm.words import LOWER, distinct, hashed_words, mix, slices, window_hashes
 
 BAND = 1.6
 DENSE_BITS = 1024
@@ -35,7 +35,7 @@ HUB_ROWS = 256
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The distinct shingles of ``size`` words of each text, as hashes in ascending order; a shorter text is one shingle."""
-    words, bounds = hashed_words(texts, lower=True)
+    words, bounds = hashed_words(texts, LOWER)
     shingles, out = window_hashes(words, size), []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         out.append(distinct(shingles[a : b - size + 1]) if b - a >= size else window_hashes(words[a:b], b - a) if b > a else np.zeros(0, np.uint64))

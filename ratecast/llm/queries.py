@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm import bpe, id_files, language, near_copies, pieces, repeats, secrets, top_k, warc
+from ratecast.llm import bpe, id_files, language, leaks, near_copies, pieces, repeats, secrets, top_k, warc
 from ratecast.llm.tokens import read_tokenizer
 from ratecast.session import new_version, output_root
 
@@ -84,3 +84,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles overlap by 85 percent or more, directly or through others."""
     return near_copies.near_copies(_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, word for word or reworded, with the share of the item's words in it."""
+    return leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

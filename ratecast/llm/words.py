@@ -15,6 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 6_000_000
+# Byte tables: A-Z as a-z, and the same with a space for ASCII punctuation.
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+BARE = np.array([LOWER[b] if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -37,16 +40,16 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return coded.indices.to_numpy(zero_copy_only=False), coded.dictionary, np.r_[0, kept[ends]] if len(ends) else np.zeros(1, np.int64)
 
 
-def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of all texts, and each text's bounds in them; ``lower`` takes A-Z as a-z."""
+def hashed_words(texts: pa.Array, spelling: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of all texts, and each text's bounds in them; ``spelling`` replaces each byte first."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     if ends[-1] == ends[0]:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
     ends = ends - ends[0]
-    if lower:
-        data = np.where((data >= 65) & (data <= 90), data + 32, data)
+    if spelling is not None:
+        data = spelling[data]
     inside = (data != 32) & ((data < 9) | (data > 13))
     # A word starts after a gap or at the start of a text, and ends likewise.
     starts, stops = inside.copy(), inside.copy()
