@@ -20,6 +20,7 @@ import hashlib
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -110,45 +111,46 @@ def automaton_coder(tokenizer_json: str) -> tuple[ChunkCoder, dict[int, str]]:
 def encode_decode(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids of every whole text, and the text that their labels spell.
 
-    Returns one row per input row: the id column, ``ids`` (decimal ids joined by
-    one space), ``n_tokens`` and ``decoded`` (labels joined by one space).  A
-    null or blank text has no tokens and decodes to the empty text.  Repeated
-    rows give repeated results; other columns are ignored.
+    Returns one row per input row: the id column, ``n_tokens``, ``ids`` and
+    ``decoded`` (labels joined by one space).  A null or blank text has no tokens
+    and decodes to the empty text.  Repeated rows give repeated results; other
+    columns are ignored.
     """
-    return _map_slices(docs, tokenizer_json, id_column, text_column, "ids string, n_tokens long, decoded string", lambda ids, n, text: (ids, n, text))
+    return _coded(docs, tokenizer_json, id_column, text_column, digests=False)
 
 
 def encode_decode_digests(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """As ``encode_decode``, with SHA-256 digests in place of the two long texts, which then never leave the task."""
-    sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
-    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return _map_slices(docs, tokenizer_json, id_column, text_column, schema, lambda ids, n, text: (n, sha(ids), sha(text)))
+    """As ``encode_decode``, with SHA-256 digests of the decimal ids (joined by one space) and of the decoded text, which then never leave the task."""
+    return _coded(docs, tokenizer_json, id_column, text_column, digests=True)
 
 
-def _map_slices(docs: DataFrame, tokenizer_json: str, id_column: str, text_column: str, schema: str, row) -> DataFrame:
+def _coded(docs: DataFrame, tokenizer_json: str, id_column: str, text_column: str, digests: bool) -> DataFrame:
     source = docs.select(id_column, text_column)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    names = [x.split()[0] for x in schema.split(", ")]
+    names = [id_column, "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded"))]
+    sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, labels = automaton_coder(shared.value)
         for batch in batches:
             for part in slices(batch, text_column):
                 codes, words, bounds = coded_words(part.column(text_column))
-                each = [coder(w) for w in words.to_pylist()]
+                each = [coder(w) for w in words.to_pylist()] or [()]
+                sizes = np.fromiter(map(len, each), np.int64, len(each))
                 # A chunk of nothing but Unicode white space has no tokens and must not leave a space behind.
-                codes_kept = np.fromiter((len(x) > 0 for x in each), bool, len(each))[codes] if len(codes) else np.zeros(0, bool)
-                bounds = np.r_[0, np.cumsum(codes_kept)][bounds]
-                codes = codes[codes_kept]
-                ids = np.array([" ".join(map(str, x)) for x in each] or [""], object)
-                spelt = np.array([" ".join([labels[i] for i in x]) for x in each] or [""], object)
-                counts = np.r_[0, np.cumsum(np.fromiter(map(len, each), np.int64, len(each))[codes])] if len(codes) else np.zeros(1, np.int64)
-                rows = [
-                    row(" ".join(ids[codes[a:b]]), int(counts[b] - counts[a]), " ".join(spelt[codes[a:b]]))
-                    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())
-                ]
-                columns = list(zip(*rows)) or [[] for _ in names]
-                yield pa.RecordBatch.from_arrays([part.column(id_column), *map(pa.array, columns)], names=[id_column, *names])
+                full = sizes[codes] > 0
+                codes, bounds = codes[full], np.r_[0, np.cumsum(full)][bounds]
+                ends = np.r_[0, np.cumsum(sizes[codes])][bounds]
+                spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+                spelt = np.array([" ".join([labels[i] for i in x]) for x in each], object)
+                decoded = [" ".join(spelt[codes[a:b]]) for a, b in spans]
+                if digests:
+                    decimal = np.array([" ".join(map(str, x)) for x in each], object)
+                    ids, decoded = pa.array([sha(" ".join(decimal[codes[a:b]])) for a, b in spans], pa.string()), list(map(sha, decoded))
+                else:
+                    flat = np.fromiter(chain.from_iterable(each[c] for c in codes.tolist()), np.int32, int(ends[-1]))
+                    ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+                yield pa.RecordBatch.from_arrays([part.column(id_column), pa.array(np.diff(ends)), ids, pa.array(decoded, pa.string())], names=names)
 
     kind = source.schema[id_column].dataType.simpleString()
-    return source.mapInArrow(run, f"`{id_column}` {kind}, {schema}")
+    return source.mapInArrow(run, f"`{id_column}` {kind}, n_tokens long, {names[2]} {'string' if digests else 'array<int>'}, {names[3]} string")
