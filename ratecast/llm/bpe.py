@@ -30,7 +30,7 @@ from ratecast.llm.tokens import ChunkCoder, PreSplitter
 from ratecast.llm.words import coded_words, slices
 
 NEVER = 1 << 60
-CACHED_ARCS = 2_000_000
+CACHED_ARCS = 500_000
 
 
 class MergeAutomaton:

@@ -28,14 +28,17 @@ def kept_matches(large: DataFrame, found: DataFrame, keys: dict[str, str], then:
     ``keys`` maps columns of ``large`` to those of ``found``, a long column first.
     Spark's runtime Bloom filter drops the other rows of ``large`` at the scan,
     before their texts are shuffled.  By default it only does so for very large
-    scans, and it needs a filter on the smaller side to consider it at all.
+    scans and small filters, and it needs a filter on the smaller side to consider it at all.
     """
-    spark, least = large.sparkSession, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    spark, prefix = large.sparkSession, "spark.sql.optimizer.runtime.bloomFilter."
+    limits = {f"{prefix}applicationSideScanSizeThreshold": "1b", f"{prefix}creationSideThreshold": "1t"}
     first = next(iter(keys.values()))
     on = [F.col(a) == F.col(b) if b == first else F.col(a).eqNullSafe(F.col(b)) for a, b in keys.items()]
-    before = spark.conf.get(least)
-    spark.conf.set(least, "1b")
+    before = {k: spark.conf.get(k) for k in limits}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
     try:
         return kept(then(large.join(found.where(F.col(first) > F.lit(-(1 << 63))), on).drop(*keys.values())))
     finally:
-        spark.conf.set(least, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
