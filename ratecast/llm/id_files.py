@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratecast.llm.kept import SHUFFLES_GO, settings
 from ratecast.llm.tokens import encode_texts, library_coder
 from ratecast.llm.words import slices
 
@@ -94,7 +95,8 @@ def write_ids(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id_c
 
     layout = pa.schema([("part", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("words", pa.binary()), ("escapes", pa.binary())])
     ordered = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).repartitionByRange("id").sortWithinPartitions("id", "text")
-    ordered.mapInArrow(run, "part int, ids_before long, n_ids long, doc_ids array<long>, ends array<long>, words binary, escapes binary").write.parquet(path)
+    with settings(docs.sparkSession, SHUFFLES_GO):
+        ordered.mapInArrow(run, "part int, ids_before long, n_ids long, doc_ids array<long>, ends array<long>, words binary, escapes binary").write.parquet(path)
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:

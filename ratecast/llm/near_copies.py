@@ -28,7 +28,8 @@ from ratecast.llm.kept import kept, kept_matches
 from ratecast.llm.words import LOWER, distinct, hashed_words, mix, slices, window_hashes
 
 BAND = 1.6
-DENSE_BITS = 1024
+# Bits of a dense sketch for sets up to a size, so that it stays sparse enough to tell sets apart.
+DENSE_BITS = ((1_500, 1 << 10), (6_000, 1 << 12), (1 << 62, 1 << 14))
 GROUP_ROWS = 512
 HUB_ROWS = 256
 
@@ -108,6 +109,11 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(waiting[:, 0]), pa.array(waiting[:, 1])], names=["key", "node"])
 
 
+def _dense(shingles: np.ndarray) -> np.ndarray:
+    bits = next(b for most, b in DENSE_BITS if len(shingles) <= most)
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").view(np.int64)
+
+
 def _contents(size: int):
     """Text, size of the set and dense sketch of each candidate."""
 
@@ -115,8 +121,7 @@ def _contents(size: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), size)
-                dense = [np.packbits(np.bincount((s & np.uint64(DENSE_BITS - 1)).astype(np.int64), minlength=DENSE_BITS) & 1).view(np.int64) for s in sets]
-                yield pa.RecordBatch.from_arrays([part.column("member"), pa.array(list(map(len, sets)), pa.int64()), part.column("text"), pa.array(dense, pa.list_(pa.int64()))], names=["member", "n", "text", "dense"])
+                yield pa.RecordBatch.from_arrays([part.column("member"), pa.array(list(map(len, sets)), pa.int64()), part.column("text"), pa.array(list(map(_dense, sets)), pa.list_(pa.int64()))], names=["member", "n", "text", "dense"])
 
     return run
 
@@ -146,6 +151,7 @@ def _verified(pairs: DataFrame, contents: DataFrame, size: int, percent: int) ->
     # The dense sketches rule most pairs out before any text is moved.
     of = lambda c: contents.select(F.col("member").alias(f"of_{c}"), F.col("n").alias(f"n_{c}"), F.col("dense").alias(f"dense_{c}"))
     apart = F.aggregate(F.zip_with("dense_a", "dense_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    apart = F.when(F.size("dense_a") == F.size("dense_b"), apart).otherwise(0)
     close = pairs.join(of("a"), F.col("a") == F.col("of_a")).join(of("b"), F.col("b") == F.col("of_b"))
     close = kept(close.where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
     shares = close.groupBy(F.col("a").alias("hub")).agg(F.ceil(F.count("*") / HUB_ROWS).alias("shares"))
@@ -166,14 +172,17 @@ def _across(percent: int):
         done: set[tuple[int, int]] = set()
         for _, group in groupby(rows, key=lambda r: r[:3]):
             *_, node, component, n, dense = zip(*group)
-            node, component, n, found = np.array(node), np.array(component), np.array(n), []
-            bits = np.array(dense, np.int64).view(np.uint64)
-            for i in range(len(node) - 1):
-                other = np.arange(i + 1, len(node))
-                apart = np.bitwise_count(bits[i] ^ bits[other]).sum(axis=1, dtype=np.int64)
-                can = (component[other] != component[i]) & ((100 + percent) * apart <= (100 - percent) * (n[i] + n[other]))
-                can &= 100 * np.minimum(n[i], n[other]) >= percent * np.maximum(n[i], n[other])
-                found += [(int(min(node[i], node[j])), int(max(node[i], node[j]))) for j in other[can]]
+            node, component, n, size, found = np.array(node), np.array(component), np.array(n), np.array(list(map(len, dense))), []
+            for least in np.unique(size):
+                # Halves of a sketch laid over each other make the sketch of half the length.
+                rows = np.flatnonzero(size >= least)
+                bits = np.array([np.bitwise_xor.reduce(np.array(dense[i]).reshape(-1, least), axis=0) for i in rows])
+                for k, i in enumerate(rows[:-1]):
+                    other = rows[k + 1 :]
+                    apart = np.bitwise_count((bits[k] ^ bits[k + 1 :]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+                    can = (component[other] != component[i]) & ((100 + percent) * apart <= (100 - percent) * (n[i] + n[other]))
+                    can &= (100 * np.minimum(n[i], n[other]) >= percent * np.maximum(n[i], n[other])) & (np.minimum(size[i], size[other]) == least)
+                    found += [(int(min(node[i], node[j])), int(max(node[i], node[j]))) for j in other[can]]
             found = [p for p in dict.fromkeys(found) if p not in done]
             if len(done) > 500_000:
                 done.clear()
@@ -200,6 +209,10 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: st
     parts = table.select(F.explode("keys").alias("key"), "node").repartition("key").sortWithinPartitions("key", "node")
     shared = kept(parts.mapInArrow(_shared, "key long, node long"))
     rank = shared.groupBy("node").agg(F.count("*").alias("parts"))
+    # Most parts are shared by the same few sets as other parts: one of those is enough.
+    members = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"members{seed}") for seed in (0, 1)]
+    unlike = shared.groupBy("key").agg(*members, F.count("*").alias("n")).groupBy("members0", "members1", "n").agg(F.min("key").alias("of_key"))
+    shared = kept(shared.join(unlike.select("of_key"), F.col("key") == F.col("of_key")).drop("of_key"))
     found = kept(nodes.join(rank, "node").select(F.col("node").alias("member"), "parts", F.col("one.id").alias("of"), F.col("one.sig").alias("of_sig")))
     texts = lambda df: df.select("member", "text").mapInArrow(_contents(size), "member long, n long, text string, dense array<long>")
     contents = kept_matches(source, found.drop("parts"), {"sig": "of_sig", "id": "of"}, texts)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.llm.kept import SHUFFLES_GO, settings
 from ratecast.session import cut_lineage
 
 GAP = b"\r\n\r\n"
@@ -103,7 +104,8 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], names=["value"])
 
     rows = decided.repartition(files, "id", "sha").mapInArrow(run, "value binary")
-    rows.select(F.col("value").cast("string")).write.options(lineSep=GAP.decode(), compression="gzip").text(path)
+    with settings(rows.sparkSession, SHUFFLES_GO):
+        rows.select(F.col("value").cast("string")).write.options(lineSep=GAP.decode(), compression="gzip").text(path)
 
 
 class _Reader:
