@@ -30,7 +30,7 @@ from ratecast.llm.tokens import ChunkCoder, PreSplitter
 from ratecast.llm.words import coded_words, slices
 
 NEVER = 1 << 60
-CACHED_ARCS = 500_000
+CACHED_ARCS = 300_000
 
 
 class MergeAutomaton:
@@ -133,7 +133,7 @@ def _coded(docs: DataFrame, tokenizer_json: str, id_column: str, text_column: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, labels = automaton_coder(shared.value)
         for batch in batches:
-            for part in slices(batch, text_column):
+            for part in slices(batch, text_column, 2_000_000):
                 codes, words, bounds = coded_words(part.column(text_column))
                 each = [coder(w) for w in words.to_pylist()] or [()]
                 sizes = np.fromiter(map(len, each), np.int64, len(each))

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from ratecast.llm.words import coded_words
 
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 200_000
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
 
