@@ -64,9 +64,13 @@ def cap(c: ColumnOrName, hi: float) -> Column:
 
 
 def round_even(c: ColumnOrName, digits: int = 4) -> Column:
-    """Round half to even at ``digits`` decimals (numpy's rule)."""
+    """Round half to even at ``digits`` decimals.
+
+    Sums of doubles land beside an exact half, so the scaled value is first
+    rounded to 6 further decimals.
+    """
     scale = float(10**digits)
-    return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
+    return F.rint(F.round(col(c) * F.lit(scale), 6)) / F.lit(scale)
 
 
 def safe_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:

@@ -124,7 +124,9 @@ def lag_sums(obs: DataFrame, max_lag: int = MAX_ACF_LAG) -> DataFrame:
     One window operator computes all lags, one aggregate sums them.
     """
     wall = Window.partitionBy("ID")
-    d = obs.withColumn("_d", F.col("y") - F.avg("y").over(wall))
+    # The mean of a constant series can differ from its value in the last bit.
+    constant = F.min("y").over(wall) == F.max("y").over(wall)
+    d = obs.withColumn("_d", F.when(constant & F.col("y").isNotNull(), F.lit(0.0)).otherwise(F.col("y") - F.avg("y").over(wall)))
     prods = [(F.col("_d") * (F.col("_d") if k == 0 else F.lag("_d", k).over(series_window()))).alias(f"_p{k}") for k in range(max_lag + 1)]
     p = d.select("ID", *prods)
     agg = p.groupBy("ID").agg(F.count("_p0").alias("n"), *[F.sum(f"_p{k}").alias(f"_s{k}") for k in range(max_lag + 1)])

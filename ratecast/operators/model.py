@@ -322,11 +322,12 @@ def predict(model: FittedModel, future: DataFrame, spec_cols: dict | None = None
     rows = with_features(future, model.scaling, model.spec, model.active, model.names, _spec_columns(spec_cols), key)
     if model.mask_col:
         rows = rows.withColumn("features", _masked("features", model.mask_col))
-    j = rows.join(model.coefs.filter(F.col("coef").isNotNull()), key)
+    # A series whose fit failed keeps its rows, with NULL values.
+    j = rows.join(model.coefs, key, "left")
     point = dot("features", "coef")
     spec = model.spec
     if spec.n_lags > 0:
-        ar_part = dot(F.element_at("ar", F.col("step")), "last_resid")
+        ar_part = dot(F.get("ar", F.col("step") - 1), "last_resid")  # none past the fitted horizon
         point = point + F.coalesce(ar_part, F.lit(0.0))
     else:
         ar_part = F.lit(0.0)
@@ -334,8 +335,10 @@ def predict(model: FittedModel, future: DataFrame, spec_cols: dict | None = None
         lower = dot("features", "coef_lo") + F.coalesce(ar_part, F.lit(0.0))
         upper = dot("features", "coef_hi") + F.coalesce(ar_part, F.lit(0.0))
     else:
-        lower = point + F.element_at("q_lo", F.col("step"))
-        upper = point + F.element_at("q_hi", F.col("step"))
+        # Past the fitted horizon the last step's bounds hold.
+        at = lambda q: F.get(q, F.least(F.col("step"), F.size(q)) - 1)
+        lower = point + at("q_lo")
+        upper = point + at("q_hi")
     return j.select(*key, "ds", "step", point.alias("point"), lower.alias("lower"), upper.alias("upper"))
 
 
@@ -472,7 +475,7 @@ def fit_pooled(train: DataFrame, spec: ModelSpec, events: DataFrame | None, grou
     pieces = cut_lineage(pieces.join(groups, "ID"))
     S = _sum_arrays(pieces, group_col, "S")
     r = _sum_arrays(pieces, group_col, "r")
-    pen = pieces.groupBy(group_col).agg(F.first("shared_pen").alias("shared_pen"))
+    pen = _sum_arrays(pieces, group_col, "shared_pen")
     systems = S.join(r, group_col).join(pen, group_col)
 
     def solve(batches):

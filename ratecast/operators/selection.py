@@ -295,7 +295,8 @@ def rank_experiments(results: DataFrame, baseline: str = "baseline", n_windows:
     )
     expected = F.max("windows").over(Window.partitionBy()) if n_windows is None else F.lit(n_windows)
     agg = agg.withColumn("complete", F.col("n_windows") == expected)
-    base = agg.filter(F.col("experiment") == baseline).select(F.col("MAE").alias("_bmae"))
+    # One row even without a baseline; the differences are then NULL.
+    base = agg.agg(F.max(F.when(F.col("experiment") == baseline, F.col("MAE"))).alias("_bmae"))
     j = attach(agg, base)
     j = j.withColumn("mae_diff", F.col("MAE") - F.col("_bmae")).withColumn(
         "mae_pct", F.lit(100.0) * F.try_divide(F.col("MAE") - F.col("_bmae"), F.col("_bmae"))

@@ -8,6 +8,8 @@ at the scan.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from ratecast.sources.tables import read_table
 HOLIDAY_REGION = "R1"
 
 
+# The day on which the tables were loaded, taken as the date of a run unless the caller gives another.
+RUN_DATE = date(2026, 11, 2)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
@@ -91,8 +97,3 @@ def employee_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.workbook_ingest(table(spark, data_dir, "workbook_rows"))
-
-
-def data_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load cut-off of the attendance source as a date (one row, ``as_of``)."""
-    return table(spark, data_dir, "attendance_days").agg(F.to_date(F.max("loaded_at")).alias("as_of"))

@@ -114,9 +114,12 @@ def fit_autoregressive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantile_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
-    """Point, 5% and 95% forecasts per hours series for the days after the panel's last date."""
+    """Point, 5% and 95% forecasts per hours series for the days after the panel's last date.
+
+    Weekends and holidays count: a weekend crew works on no other day.
+    """
     rates_ = inputs.hours_rates(spark, data_dir)
-    p = _masked_hours_panel(spark, data_dir, rates_)
+    p = panel.densify(rates_)
     last = rates_.agg(F.max("ds")).first()[0]
     spec = replace(PRESETS["shift_hours"], interval="pinball", loss="absolute", horizon=horizon)
     _, pred = model.forecast(p, spec, inputs.events(spark, data_dir), last)

@@ -96,11 +96,11 @@ WITH p AS (
   WHERE actual IS NOT NULL AND forecast_vintage IS NOT NULL AND actual < 1
 )
 SELECT count(e) AS N,
-       round_even(avg(abs(e)) * 10000, 0) / 10000 AS MAE,
-       round_even(avg(e) * 10000, 0) / 10000 AS Bias,
-       round_even(sqrt(avg(e * e)) * 10000, 0) / 10000 AS RMSE,
-       round_even(100 * avg(CASE WHEN abs(a) + abs(f) <> 0 THEN 2 * abs(e) / (abs(a) + abs(f)) END) * 100, 0) / 100 AS SMAPE,
-       round_even(sum(CASE WHEN f < a THEN 2 ELSE 1 END * abs(e)) / sum(CASE WHEN f < a THEN 2 ELSE 1 END) * 10000, 0) / 10000 AS WMAE
+       round_even(round(avg(abs(e)) * 10000, 6), 0) / 10000 AS MAE,
+       round_even(round(avg(e) * 10000, 6), 0) / 10000 AS Bias,
+       round_even(round(sqrt(avg(e * e)) * 10000, 6), 0) / 10000 AS RMSE,
+       round_even(round(100 * avg(CASE WHEN abs(a) + abs(f) <> 0 THEN 2 * abs(e) / (abs(a) + abs(f)) END) * 100, 6), 0) / 100 AS SMAPE,
+       round_even(round(sum(CASE WHEN f < a THEN 2 ELSE 1 END * abs(e)) / sum(CASE WHEN f < a THEN 2 ELSE 1 END) * 10000, 6), 0) / 10000 AS WMAE
 FROM p
 """
 
@@ -117,7 +117,7 @@ _PAIRS = """
 def _breakdown_sql(rounded: bool = True) -> str:
     def r(expr: str, digits: int = 4) -> str:
         scale = 10**digits
-        return f"round_even({expr} * {scale}, 0) / {scale}" if rounded else expr
+        return f"round_even(round({expr} * {scale}, 6), 0) / {scale}" if rounded else expr
 
     return f"""
 WITH p AS ({_PAIRS}),
@@ -149,10 +149,10 @@ p AS (
 ),
 b(band, lo, hi) AS (VALUES ('1-7', 1, 7), ('8-14', 8, 14), ('15-28', 15, 28), ('29-56', 29, 56), ('57-9999', 57, 9999), ('all', 1, 9999))
 SELECT band, count(e) AS N,
-       round_even(avg(abs(e)) * 10000, 0) / 10000 AS MAE,
-       round_even(avg(e) * 10000, 0) / 10000 AS Bias,
-       round_even(sqrt(avg(e * e)) * 10000, 0) / 10000 AS RMSE,
-       round_even(sum(CASE WHEN f < a THEN 2 ELSE 1 END * abs(e)) / sum(CASE WHEN f < a THEN 2 ELSE 1 END) * 10000, 0) / 10000 AS WMAE
+       round_even(round(avg(abs(e)) * 10000, 6), 0) / 10000 AS MAE,
+       round_even(round(avg(e) * 10000, 6), 0) / 10000 AS Bias,
+       round_even(round(sqrt(avg(e * e)) * 10000, 6), 0) / 10000 AS RMSE,
+       round_even(round(sum(CASE WHEN f < a THEN 2 ELSE 1 END * abs(e)) / sum(CASE WHEN f < a THEN 2 ELSE 1 END) * 10000, 6), 0) / 10000 AS WMAE
 FROM p JOIN b ON p.h BETWEEN b.lo AND b.hi
 GROUP BY band HAVING count(e) >= 5
 """
@@ -280,8 +280,8 @@ QUALITY_FLAG_SQL = f"""
 WITH v AS ({SERIES_VERDICTS_SQL}),
 p AS ({_PAIRS}),
 b AS (
-  SELECT round_even(avg(e) FILTER (WHERE starts_with(series_id, 'TOTAL')) * 10000, 0) / 10000 AS tb,
-         round_even(avg(e) * 10000, 0) / 10000 AS ab
+  SELECT round_even(round(avg(e) FILTER (WHERE starts_with(series_id, 'TOTAL')) * 10000, 6), 0) / 10000 AS tb,
+         round_even(round(avg(e) * 10000, 6), 0) / 10000 AS ab
   FROM p
 )
 SELECT CASE WHEN count(*) FILTER (WHERE starts_with(series_id, 'TOTAL') AND starts_with(verdict, 'REVISE')) > 0 THEN 'RED'
@@ -303,10 +303,10 @@ p AS (
 ),
 b(band, lo, hi) AS (VALUES ('1-7', 1, 7), ('8-14', 8, 14), ('15-28', 15, 28), ('29-56', 29, 56), ('57-9999', 57, 9999), ('all', 1, 9999))
 SELECT model_version, band, count(e) AS N,
-       round_even(avg(abs(e)) * 10000, 0) / 10000 AS MAE,
-       round_even(avg(e) * 10000, 0) / 10000 AS Bias,
-       round_even(sqrt(avg(e * e)) * 10000, 0) / 10000 AS RMSE,
-       round_even(sum(CASE WHEN f < a THEN 2 ELSE 1 END * abs(e)) / sum(CASE WHEN f < a THEN 2 ELSE 1 END) * 10000, 0) / 10000 AS WMAE
+       round_even(round(avg(abs(e)) * 10000, 6), 0) / 10000 AS MAE,
+       round_even(round(avg(e) * 10000, 6), 0) / 10000 AS Bias,
+       round_even(round(sqrt(avg(e * e)) * 10000, 6), 0) / 10000 AS RMSE,
+       round_even(round(sum(CASE WHEN f < a THEN 2 ELSE 1 END * abs(e)) / sum(CASE WHEN f < a THEN 2 ELSE 1 END) * 10000, 6), 0) / 10000 AS WMAE
 FROM p JOIN b ON p.h BETWEEN b.lo AND b.hi
 GROUP BY model_version, band HAVING count(e) >= 5
 """

@@ -194,9 +194,12 @@ def first_run_seed(spark: SparkSession, data_dir: str, store: TableStore | None
     return nine
 
 
-def audit_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule violation counts of the published table (the run that writes enforces them)."""
-    return audit.audit_output(inputs.published_nine(spark, data_dir))
+def audit_output(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """Rule violation counts of the published table; with ``fail`` the job fails once if any rule is violated."""
+    result = audit.audit_output(inputs.published_nine(spark, data_dir))
+    if fail:
+        audit.enforce_audit(result)
+    return result
 
 
 def audit_vintage_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,13 +253,13 @@ FROM m
 
 FINALIZE_OUTPUT_SQL = """
 SELECT ds, series_id AS ID,
-       round_even(actual * 10000, 0) / 10000 AS Actual,
-       round_even(forecast_vintage * 10000, 0) / 10000 AS Forecast_Vintage,
-       round_even(forecast * 10000, 0) / 10000 AS Forecast,
-       round_even(forecast_lower * 10000, 0) / 10000 AS Forecast_Lower,
-       round_even(forecast_upper * 10000, 0) / 10000 AS Forecast_Upper,
-       round_even(forecast_vintage_lower * 10000, 0) / 10000 AS Forecast_Vintage_Lower,
-       round_even(forecast_vintage_upper * 10000, 0) / 10000 AS Forecast_Vintage_Upper
+       round_even(round(actual * 10000, 6), 0) / 10000 AS Actual,
+       round_even(round(forecast_vintage * 10000, 6), 0) / 10000 AS Forecast_Vintage,
+       round_even(round(forecast * 10000, 6), 0) / 10000 AS Forecast,
+       round_even(round(forecast_lower * 10000, 6), 0) / 10000 AS Forecast_Lower,
+       round_even(round(forecast_upper * 10000, 6), 0) / 10000 AS Forecast_Upper,
+       round_even(round(forecast_vintage_lower * 10000, 6), 0) / 10000 AS Forecast_Vintage_Lower,
+       round_even(round(forecast_vintage_upper * 10000, 6), 0) / 10000 AS Forecast_Vintage_Upper
 FROM published_forecast
 WHERE NOT (actual IS NULL AND forecast_vintage IS NULL AND forecast IS NULL AND forecast_lower IS NULL
            AND forecast_upper IS NULL AND forecast_vintage_lower IS NULL AND forecast_vintage_upper IS NULL)

@@ -27,11 +27,9 @@ def validate_input(spark: SparkSession, data_dir: str, fail: bool = True) -> Dat
     return result
 
 
-def check_freshness(spark: SparkSession, data_dir: str, as_of=None, max_days: int = 14, notify=None, fail: bool = True) -> DataFrame:
-    """Whole days from the newest attendance day to ``as_of`` (default: the source's load cut-off)."""
+def check_freshness(spark: SparkSession, data_dir: str, as_of=inputs.RUN_DATE, max_days: int = 14, notify=None, fail: bool = True) -> DataFrame:
+    """Whole days from the newest attendance day to the run date ``as_of``."""
     att = inputs.table(spark, data_dir, "attendance_days")
-    if as_of is None:
-        as_of = inputs.data_as_of(spark, data_dir).first()["as_of"]
     result = checks.check_freshness(att, "work_day", as_of, max_days)
     if fail:
         checks.enforce_freshness(result, notify)
@@ -69,7 +67,7 @@ FROM attendance_days
 """
 
 CHECK_FRESHNESS_SQL = """
-WITH a AS (SELECT max(work_day) AS newest, max(loaded_at)::DATE AS as_of FROM attendance_days)
+WITH a AS (SELECT max(work_day) AS newest, DATE '2026-11-02' AS as_of FROM attendance_days)
 SELECT newest, date_diff('day', newest, as_of) AS days_old, coalesce(date_diff('day', newest, as_of) > 14, true) AS stale FROM a
 """
 

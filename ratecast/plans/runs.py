@@ -54,10 +54,7 @@ def _check_hours(spark: SparkSession, hours: DataFrame) -> None:
 
 
 def _freshness(df: DataFrame, date_col: str, as_of, max_days: int = 14, notify=None) -> dict:
-    """Freshness against ``as_of``; without one, the run date is the day after the newest record."""
-    if as_of is None:
-        newest = df.agg(F.max(date_col)).first()[0]
-        as_of = newest + timedelta(days=1) if newest else date.today()
+    """Freshness against the run date ``as_of``, which never comes from the data it checks."""
     return checks.enforce_freshness(checks.check_freshness(df, date_col, as_of, max_days), notify)
 
 
@@ -67,6 +64,15 @@ def _forecast_frame(pred: DataFrame) -> DataFrame:
     return publish.enforce_bounds(out, *FORECAST_COLS)
 
 
+def _previous(spark: SparkSession, data_dir: str, store: TableStore, name: str) -> DataFrame:
+    """The table this run published last time; on a first run ``published_forecast``, its totals named as here."""
+    first = inputs.published(spark, data_dir)
+    own, existed = store.read_or_empty(name, publish.published_layout(first).schema)
+    if existed:
+        return publish.stored_layout(own)
+    return first.withColumn("series_id", F.regexp_replace("series_id", r"^(TOTAL [^-]+)-.*$", "$1"))
+
+
 def _vintage_frame(stored_vintage: DataFrame) -> DataFrame:
     return stored_vintage.select(
         F.col("series_id").alias("ID"),
@@ -121,7 +127,7 @@ def _hours_run(spark: SparkSession, data_dir: str, kind: str, store: TableStore
     train = panel.densify(rate.filter(F.col("ds") <= F.lit(max_date)))
     _, pred = model.forecast(train, spec, ev, max_date)
     fc = cut_lineage(publish.mask_bounds(panel.mask_non_working(_forecast_frame(pred), FORECAST_COLS, hol), *FORECAST_COLS))
-    prev = inputs.published(spark, data_dir)
+    prev = _previous(spark, data_dir, store, f"published_{kind}_hours")
     vin, report = vintage.vintage_by_cutoff(prev, max_date)
     r = report.first()
     log.info("vintage cut-off %s, %s newly frozen", r["last_vintage_date"], r["frozen"])
@@ -129,12 +135,12 @@ def _hours_run(spark: SparkSession, data_dir: str, kind: str, store: TableStore
     return _publish(spark, store, f"published_{kind}_hours", table, weekends_closed=True, snapshot=(kind == "shift"), max_date=max_date)
 
 
-def shift_hours_forecast_run(spark: SparkSession, data_dir: str, store: TableStore | None = None, as_of=None, notify=None) -> DataFrame:
+def shift_hours_forecast_run(spark: SparkSession, data_dir: str, store: TableStore | None = None, as_of=inputs.RUN_DATE, notify=None) -> DataFrame:
     """Cost-centre and shift hours to a 28-day forecast with 90% bounds, published with frozen vintages."""
     return _hours_run(spark, data_dir, "shift", store, as_of, notify)
 
 
-def area_hours_forecast_run(spark: SparkSession, data_dir: str, store: TableStore | None = None, as_of=None, notify=None) -> DataFrame:
+def area_hours_forecast_run(spark: SparkSession, data_dir: str, store: TableStore | None = None, as_of=inputs.RUN_DATE, notify=None) -> DataFrame:
     """Org-unit hours to a 28-day robust forecast with 90% bounds, published with frozen vintages."""
     return _hours_run(spark, data_dir, "unit", store, as_of, notify)
 
@@ -142,7 +148,7 @@ def area_hours_forecast_run(spark: SparkSession, data_dir: str, store: TableStor
 # ----------------------------------------------------------------------------- headcount run
 
 
-def headcount_forecast_run(spark: SparkSession, data_dir: str, store: TableStore | None = None, as_of=None, notify=None) -> DataFrame:
+def headcount_forecast_run(spark: SparkSession, data_dir: str, store: TableStore | None = None, as_of=inputs.RUN_DATE, notify=None) -> DataFrame:
     """Two schedule groups, weighted totals, a model per group, verdicts, forecast log and run history."""
     t0 = time.time()
     store = store or TableStore(spark)
@@ -166,7 +172,7 @@ def headcount_forecast_run(spark: SparkSession, data_dir: str, store: TableStore
     fc = publish.mask_implausible(_forecast_frame(pred), "Forecast", 0.65)
     fc = panel.mask_off_schedule(fc, ["Forecast"], sched)
     fc = cut_lineage(publish.mask_bounds(fc, *FORECAST_COLS))
-    prev = inputs.published(spark, data_dir)
+    prev = _previous(spark, data_dir, store, "published_headcount")
     vin, _ = vintage.vintage_by_cutoff(prev, max_date)
     actual = masked.filter(F.col("ds") <= F.lit(max_date)).select("ID", "ds", F.col("y").alias("Actual"))
     table = cut_lineage(publish.assemble_output(actual, fc.filter(F.col("ds") > F.lit(max_date)), _vintage_frame(vin)))
@@ -213,7 +219,7 @@ def _ledgers(spark, data_dir, store, stored, origin, max_date, excluded, evald,
 # ----------------------------------------------------------------------------- workbook run
 
 
-def workbook_forecast_run(spark: SparkSession, data_dir: str, store: TableStore | None = None, as_of=None, notify=None) -> DataFrame:
+def workbook_forecast_run(spark: SparkSession, data_dir: str, store: TableStore | None = None, as_of=inputs.RUN_DATE, notify=None) -> DataFrame:
     """Monthly workbooks to a 365-day forecast per department plus a pooled total, rolling 4-week vintage."""
     store = store or TableStore(spark)
     facts = inputs.workbook_facts(spark, data_dir)
@@ -239,7 +245,7 @@ def workbook_forecast_run(spark: SparkSession, data_dir: str, store: TableStore
 # ----------------------------------------------------------------------------- employee run
 
 
-def employee_forecast_run(spark: SparkSession, data_dir: str, store: TableStore | None = None, as_of=None, notify=None) -> DataFrame:
+def employee_forecast_run(spark: SparkSession, data_dir: str, store: TableStore | None = None, as_of=inputs.RUN_DATE, notify=None) -> DataFrame:
     """Employee-days to shift rates, 30-day forecast, vintage frozen on actuals, mean total, ledgers."""
     t0 = time.time()
     store = store or TableStore(spark)
@@ -249,14 +255,12 @@ def employee_forecast_run(spark: SparkSession, data_dir: str, store: TableStore
     shift_rates = cut_lineage(rates.rate_from_employees(valid))
     if shift_rates.limit(1).count() == 0:
         raise checks.CheckFailed("no attendance row survived cleaning")
-    if as_of is None:
-        as_of = inputs.data_as_of(spark, data_dir).first()["as_of"]
     _freshness(shift_rates, "ds", as_of, notify=notify)
     max_date = _last_observed(shift_rates)
     dense = panel.densify(shift_rates.select("ID", "ds", "y"))
     _, pred = model.forecast(dense, PRESETS["employee"], inputs.events(spark, data_dir), max_date)
     fc = cut_lineage(_forecast_frame(pred))
-    prev = inputs.published(spark, data_dir)
+    prev = _previous(spark, data_dir, store, "published_employee")
     vin = vintage.vintage_on_actual(prev, shift_rates)
     actual = shift_rates.select("ID", "ds", F.col("y").alias("Actual"))
     leaves = publish.assemble_output(actual, fc, _vintage_frame(vin))

@@ -68,12 +68,13 @@ class RateUpserter:
         cleaned = clean_rows(batch)
         target = f"{self.rows_path}/batch_id={batch_id}"
         cleaned.write.mode("overwrite").partitionBy("work_month").parquet(target)
-        written = spark.read.parquet(target)
-        # At most one key per shift and day of the months the batch touched.
-        keys = small(written.select("shift", "work_day").distinct())
+        # A batch without a working row leaves no file to take the schema from.
+        written = spark.read.schema(cleaned.schema).parquet(target)
         months = [r["work_month"] for r in written.select("work_month").distinct().collect()]
         if not months:
             return
+        # At most one key per shift and day of the months the batch touched.
+        keys = small(written.select("shift", "work_day").distinct())
         all_rows = spark.read.parquet(self.rows_path).filter(F.col("work_month").isin(months))
         touched = all_rows.join(keys, ["shift", "work_day"], "left_semi")
         fresh = rates_for(touched)
