@@ -117,6 +117,9 @@ def test_sine_series_bounds_are_ordered_with_and_without_lags(spark):
 def test_pooled_fit_equals_one_joint_solve(spark):
     events_days = {START + dt.timedelta(days=d) for d in range(30, 400, 50)}
     rows = planted(n_days=400, n_series=2, seed=5, event_days=events_days)
+    # Series of unequal length: the shared weight carries the penalties of both, whichever comes first.
+    short = max(r[0] for r in rows)
+    rows = [r for r in rows if r[0] != short or r[1] < START + dt.timedelta(days=250)]
     df = spark.createDataFrame(rows, "ID string, ds date, y double").withColumn("group", F.lit("G"))
     ev = spark.createDataFrame([("e", d, None) for d in sorted(events_days)], "event string, ds date, region string")
     spec = ModelSpec(yearly_order=2, weekly_order=2, n_changepoints=2, use_events=True, horizon=5)
@@ -145,7 +148,7 @@ def test_pooled_fit_equals_one_joint_solve(spark):
         pen_rows.append((model.RIDGE_SCALE * pen * scale + model.MIN_RIDGE) * n)
     Z = np.vstack(blocks)
     y = np.concatenate(ys)
-    lam = np.concatenate([pr[:n_loc] for pr in pen_rows] + [np.array([pen_rows[0][-1]])])
+    lam = np.concatenate([pr[:n_loc] for pr in pen_rows] + [np.array([sum(pr[-1] for pr in pen_rows)])])
     beta = np.linalg.solve(Z.T @ Z + np.diag(lam), Z.T @ y)
     for k, ident in enumerate(ids):
         want = np.concatenate([beta[k * n_loc : (k + 1) * n_loc], beta[-1:]])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,9 +20,8 @@ def test_clip_keeps_null_and_rounding_is_half_even(spark):
     out = df.select(clip("x").alias("c"), round_even("x", 4).alias("r")).collect()
     assert [r["c"] for r in out] == [None, 0.0, 1.0, 0.123456, 0.00005, 0.00015, 0.00025, 0.12345]
     assert out[3]["r"] == 0.1235
-    # Same rule as numpy: scale, round half to even, scale back.
-    for v, r in zip(values[3:], out[3:]):
-        assert r["r"] == float(np.round(v, 4))
+    # Halves are judged on the decimal number, not on the double beside it.
+    assert [r["r"] for r in out[4:]] == [0.0, 0.0002, 0.0002, 0.1234]
 
 
 def test_iso_week_text_and_dates(spark):
