@@ -157,7 +157,8 @@ def _verified(pairs: DataFrame, contents: DataFrame, size: int, percent: int) ->
     shares = close.groupBy(F.col("a").alias("hub")).agg(F.ceil(F.count("*") / HUB_ROWS).alias("shares"))
     dealt = kept(close.join(shares, F.col("a") == F.col("hub")).select("a", "b", F.pmod(F.xxhash64("b"), "shares").alias("share")))
     texts = contents.select("member", "text")
-    members = dealt.join(texts, F.col("b") == F.col("member")).select("a", "share", "b", "text")
+    # Kept, so that executors never hold both this shuffle of the texts and the next.
+    members = kept(dealt.join(texts, F.col("b") == F.col("member")).select("a", "share", "b", "text"))
     hubs = dealt.select("a", "share").distinct().join(texts, F.col("a") == F.col("member")).select("a", "share", F.lit(None).cast("long").alias("b"), "text")
     rows = members.union(hubs).repartition("a", "share").sortWithinPartitions("a", "share", F.asc_nulls_first("b"))
     return kept(rows.mapInArrow(_linked(size, percent), "a long, b long"))
