@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.session import small
 
 # Rule kinds of a holiday table:
 #   fixed:   month, day
@@ -200,7 +199,7 @@ def event_flags(panel: DataFrame, events: DataFrame, max_events: int = 10_000) -
     if not names:
         return panel.select("ID", "ds").withColumn("event", F.lit(None).cast("string")).withColumn("flag", F.lit(0)).limit(0)
     ex = panel.select("ID", "ds", F.explode(F.array(*[F.lit(n) for n in names])).alias("event"))
-    hits = small(cal.withColumn("_hit", F.lit(1)))
+    hits = cal.withColumn("_hit", F.lit(1))
     out = ex.join(hits, ["event", "ds"], "left")
     return out.select("ID", "ds", "event", F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("flag"))
 

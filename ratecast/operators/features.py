@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.operators.calendars import active_events, event_windows
-from ratecast.session import small
 
 YEAR_DAYS = 365.25
 WEEK_DAYS = 7.0
@@ -173,7 +172,7 @@ def regressor_calendar(events: DataFrame | None, lower: int, upper: int) -> tupl
     names = sorted(r["event"] for r in windows.select("event").distinct().collect())
     if len(names) > 2000:
         raise ValueError("too many event regressors")
-    return small(active_events(windows)), names
+    return active_events(windows), names
 
 
 def with_features(
@@ -198,7 +197,8 @@ def with_features(
     tp = sc.get("trend_penalty", spec.trend_penalty)
     sp = sc.get("season_penalty", spec.season_penalty)
     ep = sc.get("event_penalty", spec.event_penalty)
-    out = rows.join(scaling, list(key))
+    # A series without observations has no scaling; its rows stay, with NULL features.
+    out = rows.join(scaling, list(key), "left")
     if active is not None and names:
         out = out.join(active, "ds", "left")
         act = F.col("events")

@@ -22,7 +22,7 @@ No group of series is ever materialised in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -36,8 +36,9 @@ from ratecast.session import attach, by_group, cut_lineage
 RIDGE_SCALE = 0.1
 MIN_RIDGE = 1e-8
 MAX_IRLS = 30
-# Fewer observations than this (or than parameters) give a level-only model.
-MIN_OBS = 30
+# Everything but the level is pulled to 0 with the weight of so many days, so
+# that short series shrink towards their level by degrees.
+PRIOR_DAYS = 10
 
 MODEL_SCHEMA = (
     "coef array<double>, coef_lo array<double>, coef_hi array<double>, q_lo array<double>, q_hi array<double>, "
@@ -154,36 +155,22 @@ def fit_series(pdf: pd.DataFrame, spec: ModelSpec, origin_day: int | None) -> di
     X_all = np.stack(pdf["features"].to_numpy())
     pen = np.asarray(pdf["_pen"].iloc[0], dtype=float)
     X, y = X_all[obs], y_all[obs]
-    if obs.sum() < max(MIN_OBS, X.shape[1] + 1):
-        # Too short for the full design: a level-only model (the median), so
-        # every series still gets a forecast and an interval.
-        beta = np.zeros(X.shape[1])
-        beta[0] = float(np.median(y))
-        iters, status = 0, "level_only"
-        spec = _without_lags(spec)
-    else:
-        beta, iters = robust_fit(X, y, pen, spec.loss)
-        status = "ok"
+    pen = pen + PRIOR_DAYS / (RIDGE_SCALE * len(y)) * (np.arange(len(pen)) > 0)
+    beta, iters = robust_fit(X, y, pen, spec.loss)
     resid_all = y_all - X_all @ beta
     r = resid_all[obs]
-    out = {"coef": beta.tolist(), "n_obs": int(obs.sum()), "loss": loss_value(r, spec.loss), "iterations": int(iters), "status": status}
-    if status == "level_only" and spec.interval == "pinball":
-        out["coef_lo"], out["coef_hi"] = beta.tolist(), beta.tolist()
-        qlo, qhi = _quantiles(r, spec.levels)
-        out["coef_lo"][0] += qlo
-        out["coef_hi"][0] += qhi
-        out["q_lo"], out["q_hi"] = [qlo] * H, [qhi] * H
-        return out
+    out = {"coef": beta.tolist(), "n_obs": int(obs.sum()), "loss": loss_value(r, spec.loss), "iterations": int(iters), "status": "ok"}
     if spec.interval == "pinball":
-        # The bounds share the point's trend: pinball fits of the residuals on
-        # level, seasonality and events only, so they cannot drift apart from
-        # the point when the trend is extended past the data.
-        keep = _offset_columns(X.shape[1], spec.n_changepoints)
-        lo, _ = robust_fit(X[:, keep], r, pen[keep], "squared", tau=spec.levels[0])
-        hi, _ = robust_fit(X[:, keep], r, pen[keep], "squared", tau=spec.levels[1])
-        coef_lo, coef_hi = beta.copy(), beta.copy()
-        coef_lo[keep] += lo
-        coef_hi[keep] += hi
+        coef_lo, coef_hi = _pinball_bounds(X, y, pen, beta, spec)
+        # Widened by what the same fit without the latest days misses on those days.
+        held = min(3 * H, len(y) // 5)
+        if held:
+            Xe, ye = X[:-held], y[:-held]
+            lo, hi = _pinball_bounds(Xe, ye, pen, robust_fit(Xe, ye, pen, spec.loss)[0], spec)
+            outside = np.maximum(X[-held:] @ lo - y[-held:], y[-held:] - X[-held:] @ hi)
+            wider = max(float(np.quantile(outside, spec.levels[1] - spec.levels[0])), 0.0)
+            coef_lo[0] -= wider
+            coef_hi[0] += wider
         out["coef_lo"], out["coef_hi"] = coef_lo.tolist(), coef_hi.tolist()
     if spec.n_lags > 0:
         days = (pd.to_datetime(pdf["ds"]).to_numpy().astype("datetime64[D]").astype(np.int64))
@@ -211,6 +198,20 @@ def fit_series(pdf: pd.DataFrame, spec: ModelSpec, origin_day: int | None) -> di
     return out
 
 
+def _pinball_bounds(X: np.ndarray, y: np.ndarray, pen: np.ndarray, beta: np.ndarray, spec: ModelSpec) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients of both bounds: pinball fits of the point's residuals on level, seasonality and events.
+
+    The bounds share the point's trend, so they cannot drift apart when the trend is extended past the data.
+    """
+    keep = _offset_columns(X.shape[1], spec.n_changepoints)
+    bounds = []
+    for tau in spec.levels:
+        coef = beta.copy()
+        coef[keep] += robust_fit(X[:, keep], y - X @ beta, pen[keep], "squared", tau=tau)[0]
+        bounds.append(coef)
+    return bounds[0], bounds[1]
+
+
 def _offset_columns(n_features: int, n_changepoints: int) -> np.ndarray:
     """Design positions a bound may move: all but the slope and the changepoint hinges."""
     keep = np.ones(n_features, dtype=bool)
@@ -218,12 +219,6 @@ def _offset_columns(n_features: int, n_changepoints: int) -> np.ndarray:
     return keep
 
 
-def _without_lags(spec: ModelSpec) -> ModelSpec:
-    from dataclasses import replace
-
-    return replace(spec, n_lags=0)
-
-
 def _empty_model_row() -> dict:
     return {k: None for k in ("coef", "coef_lo", "coef_hi", "q_lo", "q_hi", "ar", "last_resid", "n_obs", "loss", "iterations", "status")}
 
@@ -232,7 +227,8 @@ def _kernel(spec: ModelSpec, key: list[str], origin_day: int | None):
     def run(k, pdf):
         row = _empty_model_row()
         try:
-            row.update(fit_series(pdf, spec, origin_day))
+            own = replace(spec, n_lags=int(pdf["_lags"].iloc[0])) if "_lags" in pdf else spec
+            row.update(fit_series(pdf, own, origin_day))
         except Exception as exc:
             row["status"] = f"failed: {type(exc).__name__}: {exc}"[:500]
         for name, v in zip(key, k):
@@ -276,19 +272,23 @@ def fit(
 
     ``origin`` (a date) is where autoregressive lags are read; by default the
     last training day of each series.  Missing targets carry no loss.
+    ``spec_cols`` names columns of ``train`` that override spec values per key;
+    with ``n_lags`` among them, the spec's own value must be above 0.
     """
     key = list(key)
     spec = spec.capped()
     active, names = regressor_calendar(events if spec.use_events else None, spec.event_lower, spec.event_upper)
     scaling = series_scaling(train, key)
-    rows = with_features(train, scaling, spec, active, names, _spec_columns(spec_cols), key)
+    # Series are brought together before their features exist: only keys, days, values and trial settings are shuffled.
+    rows = with_features(by_group(train, *key), scaling, spec, active, names, _spec_columns(spec_cols), key)
     if mask_col:
         rows = rows.withColumn("features", _masked("features", mask_col))
     origin_day = None
     if origin is not None:
         origin_day = int(np.datetime64(str(origin), "D").astype(np.int64))
     schema = _key_schema(train, key) + ", " + MODEL_SCHEMA
-    coefs = by_group(rows.select(*key, "ds", "y", "features", "_pen"), *key).groupBy(*key).applyInPandas(_kernel(spec, key, origin_day), schema)
+    lags = [F.col(spec_cols["n_lags"]).alias("_lags")] if "n_lags" in (spec_cols or {}) else []
+    coefs = rows.select(*key, "ds", "y", "features", "_pen", *lags).groupBy(*key).applyInPandas(_kernel(spec, key, origin_day), schema)
     # The coefficient table is small and read by prediction and summaries:
     # checkpoint it so the per-series solves run once and later plans start
     # from the stored table instead of repeating the fitting lineage.
@@ -376,8 +376,6 @@ def fit_quantiles(
     per series), so the interval follows trend, season and events instead
     of being a constant band around the point.
     """
-    from dataclasses import replace
-
     return forecast(train, replace(spec, interval="pinball", levels=tuple(levels)), events, origin, key)
 
 
@@ -461,7 +459,7 @@ def fit_pooled(train: DataFrame, spec: ModelSpec, events: DataFrame | None, grou
         return fit(train.drop(group_col), spec, events, ["ID"], origin)
     key = ["ID"]
     scaling = series_scaling(train, key)
-    rows = with_features(train.select("ID", group_col, "ds", "y"), scaling, spec, active, names, None, key)
+    rows = with_features(by_group(train.select("ID", group_col, "ds", "y"), "ID"), scaling, spec, active, names, None, key)
     n_ev = len(names)
     # shared positions: events, plus seasonality if requested
     base = F.transform("features", lambda x: F.lit(0.0))
@@ -470,7 +468,7 @@ def fit_pooled(train: DataFrame, spec: ModelSpec, events: DataFrame | None, grou
     shared = ev_mask if not spec.shared_seasonality else F.zip_with(ev_mask, F.col("_season"), lambda a, b: F.greatest(a, b))
     rows = rows.withColumn("_shared", shared if n_ev or spec.shared_seasonality else base)
     pieces_schema = "ID string, S array<double>, r array<double>, shared_pen array<double>, solve_ls array<double>, solve_l array<double>, n_obs int"
-    pieces = by_group(rows.select("ID", "ds", "y", "features", "_pen", "_shared"), "ID").groupBy("ID").applyInPandas(_schur_kernel(key), pieces_schema)
+    pieces = rows.select("ID", "ds", "y", "features", "_pen", "_shared").groupBy("ID").applyInPandas(_schur_kernel(key), pieces_schema)
     groups = train.select("ID", group_col).distinct()
     pieces = cut_lineage(pieces.join(groups, "ID"))
     S = _sum_arrays(pieces, group_col, "S")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions import christmas_eve, is_weekend, series_group, weekday
-from ratecast.session import attach, small
+from ratecast.session import attach
 
 
 def series_window() -> Window:
@@ -91,7 +91,7 @@ def mask_non_working(
         cond = cond | christmas_eve("ds")
     out = df
     if holidays is not None:
-        out = out.join(small(holidays.select("ds").distinct().withColumn("_hol", F.lit(True))), "ds", "left")
+        out = out.join(holidays.select("ds").distinct().withColumn("_hol", F.lit(True)), "ds", "left")
         cond = cond | F.coalesce(F.col("_hol"), F.lit(False))
     out = out.withColumn("_masked", cond)
     for c in cols:
@@ -104,7 +104,7 @@ def mask_non_working(
 def with_schedule(df: DataFrame, schedules: DataFrame) -> DataFrame:
     """Attach ``work_days`` of each series' group (NULL when unknown)."""
     sched = schedules.select(F.col("group_prefix").alias("_group"), "work_days")
-    return df.withColumn("_group", series_group("ID")).join(small(sched), "_group", "left").drop("_group")
+    return df.withColumn("_group", series_group("ID")).join(sched, "_group", "left").drop("_group")
 
 
 def on_schedule(ds="ds") -> F.Column:

@@ -11,6 +11,7 @@ trial never sees data after its own cut-off.
 from __future__ import annotations
 
 import itertools
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,23 +94,25 @@ def score(pred: DataFrame, by: list[str], clip_forecast: bool = True) -> DataFra
 
 # The search grid: 4 x 3 x 3 x 3 x 3 = 324 configurations.
 SEARCH_GRID = {
-    "n_changepoints": [3, 5, 10, 15],
+    "n_lags": [7, 12, 16, 21],
+    "n_changepoints": [0, 5, 10],
     "trend_penalty": [0.1, 0.5, 1.0],
     "season_penalty": [0.1, 1.0, 10.0],
-    "yearly_order": [4, 8, 12],
-    "weekly_order": [1, 2, 3],
+    "yearly_order": [6, 15, 25],
 }
+SHORT_NAMES = {"n_lags": "lags", "n_changepoints": "changepoints", "trend_penalty": "trend", "season_penalty": "season", "yearly_order": "yearly"}
+CONFIG_SCHEMA = "config_id string, n_lags int, n_changepoints int, trend_penalty double, season_penalty double, yearly_order int"
 
 
 def config_grid(spark, grid: dict = SEARCH_GRID) -> DataFrame:
     """Every combination of the grid, with a readable ``config_id``."""
-    names = list(grid)
-    rows = []
-    for combo in itertools.product(*[grid[n] for n in names]):
-        cid = "_".join(f"{n[:2]}{v}" for n, v in zip(names, combo))
-        rows.append((cid, *combo))
-    schema = "config_id string, n_changepoints int, trend_penalty double, season_penalty double, yearly_order int, weekly_order int"
-    return spark.createDataFrame([(r[0], int(r[1]), float(r[2]), float(r[3]), int(r[4]), int(r[5])) for r in rows], schema)
+    combos = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
+    return spark.createDataFrame([(config_id(c), *c.values()) for c in combos], CONFIG_SCHEMA)
+
+
+def config_id(config: dict) -> str:
+    """A readable name, such as ``lags7_changepoints5_trend0.5_season1.0_yearly6``."""
+    return "_".join(f"{SHORT_NAMES[k]}{v}" for k, v in config.items())
 
 
 def sample_configs(grid: DataFrame, n: int = 30, seed: int = 42, incumbents: DataFrame | None = None) -> DataFrame:
@@ -122,7 +125,7 @@ def sample_configs(grid: DataFrame, n: int = 30, seed: int = 42, incumbents: Dat
     return picked
 
 
-SPEC_COLUMNS = {k: k for k in ("n_changepoints", "trend_penalty", "season_penalty", "yearly_order", "weekly_order")}
+SPEC_COLUMNS = {k: k for k in SEARCH_GRID}
 
 
 def search_configs(
@@ -149,6 +152,8 @@ def search_configs(
     )
     eligible = counts.filter((F.col("train_rows") >= min_train) & (F.col("holdout_rows") >= min_holdout)).select("ID")
     rows = fan_out(obs.join(eligible, "ID", "left_semi"), configs)
+    # Lags reach as far as the holdout does; each configuration has its own number of them.
+    spec = replace(spec, n_lags=max(spec.n_lags, 1), horizon=holdout)
     _, pred = fit_and_predict(rows, spec, events, ["config_id"], spec_cols=SPEC_COLUMNS)
     scores = score(pred, ["ID", "config_id"])
     grid_ids = fan_out(counts.select("ID"), configs.select("config_id", "incumbent"))

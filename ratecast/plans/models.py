@@ -17,7 +17,7 @@ from ratecast.operators import model, panel, publish
 from ratecast.operators.features import ModelSpec
 from ratecast.operators.panel import series_window
 from ratecast.plans import inputs
-from ratecast.session import cut_lineage, small
+from ratecast.session import cut_lineage
 
 # Site presets: trend, seasonality, events, loss, lags and horizon of each weekly run.
 PRESETS = {
@@ -133,7 +133,7 @@ def baseline_flat(spark: SparkSession, data_dir: str, rate: float = 0.05, horizo
     last = rates_.agg(F.max("ds")).first()[0]
     fut = model.future_frame(rates_.select("ID").distinct(), last, horizon)
     hol = inputs.holidays(spark, data_dir).withColumn("_hol", F.lit(True))
-    j = fut.join(small(hol), "ds", "left")
+    j = fut.join(hol, "ds", "left")
     off = is_weekend("ds") | christmas_eve("ds") | F.coalesce(F.col("_hol"), F.lit(False))
     return j.select("ID", "ds", F.when(~off, F.lit(float(rate))).alias("forecast"))
 

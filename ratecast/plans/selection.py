@@ -14,12 +14,12 @@ from ratecast.operators.features import MAX_WEEKLY_ORDER, ModelSpec, regressor_c
 from ratecast.plans import inputs
 from ratecast.plans.models import PRESETS, headcount_panel
 
-SEARCH_SPEC = replace(PRESETS["headcount_a"], n_lags=0, loss="squared", name="search")
-CV_SPEC = replace(PRESETS["shift_hours"], loss="squared", name="cv")
+SEARCH_SPEC = replace(PRESETS["headcount_a"], loss="squared", name="search")
+CV_SPEC = replace(PRESETS["shift_hours"], loss="squared", n_lags=7, horizon=30, name="cv")
 BACKTEST_SPEC = replace(PRESETS["area_hours"], name="backtest")
 ABLATION_SPEC = replace(PRESETS["employee"], n_lags=0, loss="squared", event_lower=-2, event_upper=2, name="ablation")
 # The configuration of the current production model, always scored beside the sample.
-INCUMBENT = {"n_changepoints": 10, "trend_penalty": 0.5, "season_penalty": 1.0, "yearly_order": 12, "weekly_order": 3}
+INCUMBENT = {"n_lags": 21, "n_changepoints": 10, "trend_penalty": 0.5, "season_penalty": 1.0, "yearly_order": 25}
 
 
 def _hours_obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +37,7 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _configs(spark: SparkSession, n: int = 30, seed: int = 42) -> DataFrame:
     grid = selection.config_grid(spark)
-    cid = "_".join(f"{k[:2]}{v}" for k, v in INCUMBENT.items())
-    inc = spark.createDataFrame(
-        [(cid, INCUMBENT["n_changepoints"], float(INCUMBENT["trend_penalty"]), float(INCUMBENT["season_penalty"]), INCUMBENT["yearly_order"], INCUMBENT["weekly_order"])],
-        grid.schema,
-    )
+    inc = spark.createDataFrame([(selection.config_id(INCUMBENT), *INCUMBENT.values())], grid.schema)
     return selection.sample_configs(grid, n, seed, inc)
 
 
@@ -54,8 +50,7 @@ def search_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_configs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top configurations per series, the winner and its gain on the incumbent."""
     scores = search_configs(spark, data_dir)
-    default = "_".join(f"{key[:2]}{v}" for key, v in INCUMBENT.items())
-    return selection.best_configs(scores, k, default)
+    return selection.best_configs(scores, k, selection.config_id(INCUMBENT))
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:

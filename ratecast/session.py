@@ -1,4 +1,4 @@
-"""Session helpers: where jobs write, where lineage is cut, small-side joins.
+"""Session helpers: where jobs write, where lineage is cut, how series are spread.
 
 Jobs never pick a machine-local folder on a cluster.  Output goes under the
 folder named by ``spark.ratecast.outputDir`` or, when that is unset, under
@@ -9,7 +9,6 @@ own (this is what tests and single-machine runs use).
 
 from __future__ import annotations
 
-import logging
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -17,8 +16,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger("ratecast")
-
 OUTPUT_DIR_KEY = "spark.ratecast.outputDir"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -78,20 +75,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking its row count.
-
-    Dimension tables (calendars, schedules, code maps, configurations) are
-    small by nature, but they are user data, so their size is verified
-    before the hint.  Beyond the limit the planner chooses the join.
-    """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    log.warning("side of %d rows is above the broadcast limit %d; leaving the join to the planner", n, max_rows)
-    return df
-
-
 def one_row(df: DataFrame) -> DataFrame:
     """Broadcast a global aggregate (exactly one row by construction)."""
     return F.broadcast(df)

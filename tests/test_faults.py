@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecast.functions.exprs import round_even
-from ratecast.operators import diagnostics, selection
+from ratecast.operators import diagnostics, model, selection
 from ratecast.operators.checks import CheckFailed
+from ratecast.operators.features import ModelSpec
 from ratecast.plans import models, quality, runs
 from ratecast.sources.tables import TableStore
 
@@ -65,3 +66,59 @@ def test_a_run_freezes_what_it_published_before(spark, data_root, tmp_path):
     frozen = second.where(F.col("Forecast_Vintage").isNotNull())
     assert expected.count() > 0
     assert expected.join(frozen, ["ID", "ds"], "left_anti").isEmpty()
+
+
+def _series(name, days, value):
+    start = date(2025, 1, 6)
+    return [(name, start + timedelta(days=i), value(i)) for i in range(days)]
+
+
+def test_short_series_are_fitted_and_unfitted_ones_stay(spark):
+    monday = lambda i: 0.16 if i % 7 == 0 else 0.06
+    rows = spark.createDataFrame(_series("short", 20, monday) + _series("long", 400, monday) + _series("empty", 20, lambda i: None), "ID string, ds date, y double")
+    origin = date(2026, 2, 9)
+    fitted, got = model.forecast(rows, ModelSpec(horizon=14), None, origin)
+    points = got.withColumn("monday", F.weekday("ds") == 0).groupBy("ID").pivot("monday", [True, False]).agg(F.avg("point")).collect()
+    points = {r["ID"]: (r["true"], r["false"]) for r in points}
+    assert points["empty"] == (None, None)
+    assert got.where("ID = 'empty'").count() == 14
+    # The short series has the weekly shape too, only weaker.
+    assert 0.01 < points["short"][0] - points["short"][1] < points["long"][0] - points["long"][1] < 0.11
+    assert {r["ID"]: r["status"] for r in model.fit_summary(fitted).collect()} == {"short": "ok", "long": "ok", "empty": "no_observations"}
+
+
+def test_features_are_built_after_the_shuffle(spark):
+    rows = spark.createDataFrame(_series("a", 60, lambda i: 0.1 + i % 5 / 100), "ID string, ds date, y double").coalesce(1)
+    plans = []
+    original = model.cut_lineage
+    try:
+        model.cut_lineage = lambda df: plans.append(df) or original(df)
+        model.fit(rows, ModelSpec(), None)
+    finally:
+        model.cut_lineage = original
+    plan = plans[0]._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("RepartitionByExpression") :]
+    assert "features" in plan and "features" not in below
+
+
+def test_a_fold_with_lags_equals_a_plain_forecast(spark):
+    wave = lambda i: 0.1 + 0.04 * ((i // 9) % 2) + i % 7 / 500
+    obs = spark.createDataFrame(_series("a", 300, wave), "ID string, ds date, y double")
+    spec = ModelSpec(yearly_order=2, n_changepoints=2, n_lags=7, horizon=30)
+    folds = selection.cv_folds(obs, n=1)
+    got = selection.cross_validate(obs, folds, spec, None).first()
+    fold = folds.first()
+    _, expected = model.forecast(obs.where(F.col("ds") <= F.lit(fold["train_end"])), spec, None, fold["train_end"])
+    errors = [abs(min(max(r["point"], 0), 1) - r["y"]) for r in expected.join(obs, ["ID", "ds"]).collect()]
+    assert got["N"] == len(errors) == 30
+    assert got["MAE"] == pytest.approx(sum(errors) / 30, abs=1e-9)
+
+
+def test_search_scores_each_number_of_lags(spark):
+    wave = lambda i: 0.1 + 0.04 * ((i // 9) % 2) + i % 7 / 500
+    obs = spark.createDataFrame(_series("a", 300, wave), "ID string, ds date, y double")
+    settings = {"n_changepoints": 2, "trend_penalty": 0.5, "season_penalty": 1.0, "yearly_order": 2}
+    configs = [{"n_lags": n} | settings for n in (0, 7, 21)]
+    table = spark.createDataFrame([(selection.config_id(c), *c.values(), False) for c in configs], selection.CONFIG_SCHEMA + ", incumbent boolean")
+    got = {r["config_id"]: r["MAE"] for r in selection.search_configs(obs, table, ModelSpec(), None).collect()}
+    assert len(got) == 3 and len(set(got.values())) == 3 and None not in got.values()
