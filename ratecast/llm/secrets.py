@@ -27,8 +27,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "format")
 # Strings with a letter and a digit that no pattern names.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
-# A text that matches none of these has neither a secret nor a candidate.
-ANY = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{24}|[A-Za-z+/_=-]*[0-9][A-Za-z0-9+/_=-]{15}|[A-Za-z0-9+/_=-]{15}[0-9]|[A-Za-z0-9+/_=-]{8}[0-9][A-Za-z0-9+/_=-]{7}"
+# A text that matches none of these has neither a secret nor a candidate: around some digit of
+# a candidate lie 16 of its characters, and the digit may have any place among them.
+ANY = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{24}|" + "|".join(f"[A-Za-z0-9+/_=-]{{{k}}}[0-9][A-Za-z0-9+/_=-]{{{15 - k}}}" for k in range(16))
 
 
 def base_spans(text: str) -> list[tuple[int, str, int, str]]:

@@ -192,6 +192,18 @@ def test_secrets_by_pattern_and_by_format(spark):
     assert clean[0] == "é [SECRET] and" and bare not in clean[100] and clean[101] == "token: abc" and clean[102] is None
 
 
+def test_secrets_with_one_digit_at_any_place(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(10)
+    letters = lambda n: "".join(rng.choice("ghijkmnpqrGHJKLMNPQR") for _ in range(n))
+    codes = [letters(k) + "4" + letters(n - k - 1) for n in (16, 17, 22) for k in range(n)]
+    docs = spark.createDataFrame([(i, f"see {c} here") for i, c in enumerate(codes)], "doc_id long, text string")
+    formats = [secrets.FormatAutomaton(codes)]
+    got = {r["row"]["doc_id"]: [tuple(s) for s in r["spans"]] for r in secrets.find_secrets(docs, formats).collect()}
+    assert got == {i: [(4, "format", 4 + len(c))] for i, c in enumerate(codes)}
+    assert {r["text"] for r in secrets.redact(docs, formats).collect()} == {"see [SECRET] here"}
+
+
 def test_leaks_word_for_word_and_reworded(spark):
     rng = random.Random(9)
     items = [(i, prose(rng, 40)) for i in range(12)]
