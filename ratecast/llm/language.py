@@ -83,10 +83,14 @@ def _document_counts(texts: DataFrame) -> np.ndarray:
 
 
 def _sample(texts: DataFrame, per_language: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """About ``per_language`` texts of each language as buckets and relative frequencies, chosen by a hash of ``key``."""
-    sizes = texts.groupBy("lang").count()
+    """About ``per_language`` texts of each language as buckets and relative frequencies, chosen by a hash of ``key`` and text.
+
+    Rows with the same key and text count as one, so that copies without a key can't flood the sample.
+    """
+    drawn = F.xxhash64("key", "text")
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct(drawn).alias("count"))
     share = F.lit(float(per_language)) / F.col("count")
-    chosen = texts.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share * (1 << 30))
+    chosen = texts.join(F.broadcast(sizes), "lang").where(F.pmod(drawn, F.lit(1 << 30)) < share * (1 << 30)).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

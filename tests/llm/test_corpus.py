@@ -177,6 +177,13 @@ def test_language_of_held_out_texts(spark):
     assert all(r["lang"] == r["lang_pred"] and 0 <= r["score"] <= 1 for r in got) and len(got) == 42
 
 
+def test_language_sample_is_bounded_without_keys(spark):
+    rng = random.Random(11)
+    rows = [(None, prose(rng, 5), "xx") for _ in range(3000)] + [(None, "one text", "yy")] * 2000 + [(5, prose(rng, 5), "zz") for _ in range(3000)]
+    sample = Counter(r[0] for r in language._sample(spark.createDataFrame(rows, "key long, text string, lang string"), 300))
+    assert 200 < sample["xx"] < 400 and sample["yy"] == 1 and 200 < sample["zz"] < 400
+
+
 def test_secrets_by_pattern_and_by_format(spark):
     # All credentials here are made up for the test.
     rng = random.Random(8)
