@@ -211,6 +211,15 @@ def test_secrets_with_one_digit_at_any_place(spark):
     assert {r["text"] for r in secrets.redact(docs, formats).collect()} == {"see [SECRET] here"}
 
 
+def test_passages_with_the_same_first_word_are_sampled_one_by_one():
+    rng = np.random.default_rng(12)
+    hashes = rng.integers(0, 2**64, 24 * 5000, np.uint64)
+    hashes[::12] = 7
+    bounds = np.arange(0, len(hashes) + 1, 24)
+    for share in (0.0, 0.1, 1.0):
+        assert abs(len(leaks.sampled_passages(hashes, bounds, share)) - 10_000 * share) <= 200
+
+
 def test_leaks_word_for_word_and_reworded(spark):
     rng = random.Random(9)
     items = [(i, prose(rng, 40)) for i in range(12)]
