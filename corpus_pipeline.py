@@ -30,21 +30,21 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest id (five-word shingles, 80 percent).
 
-    Rows that are equal in every column become one.  Rows without an id stay, since
-    no other row can name them; so do all texts of an id that its group keeps.
+    One without an id only stays where its whole group has none.  Texts without a
+    word are in no group: of those, only rows that are equal in every column become one.
     """
-    copies = near_copies.near_copies(docs)
-    kept_id = F.max(F.col("component_id") == F.col("doc_id"))
-    by_id = kept(copies.where("doc_id is not null").groupBy("doc_id").agg(kept_id.alias("stays"), F.count("*").alias("times")))
-    gone = by_id.where(~F.col("stays")).select("doc_id")
-    again = by_id.where(F.col("stays") & (F.col("times") > 1)).select("doc_id")
+    copies = near_copies.near_copies(docs, mark_first=True)
+    by_row = kept(copies.groupBy("row_hash").agg(F.max("is_first").alias("is_first"), F.count("*").alias("times")))
+    gone = by_row.where(~F.col("is_first")).select("row_hash")
+    again = by_row.where(F.coalesce("is_first", F.lit(True)) & (F.col("times") > 1)).select("row_hash", F.col("is_first").isNull().alias("wordless"))
     # One long column: 2 million rows take some 30 MB. Above that Spark shuffles instead.
-    small = lambda ids: F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-    rest = docs.join(small(gone), "doc_id", "left_anti")
+    small = lambda rows: F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    rest = docs.select(near_copies.row_hash().alias("row_hash"), F.struct(*docs.columns).alias("doc")).join(small(gone), "row_hash", "left_anti")
     if not again.isEmpty():
         again = small(again)
-        rest = rest.join(again, "doc_id", "left_anti").union(rest.join(again, "doc_id", "left_semi").distinct())
-    return rest.select(docs.columns)
+        equal = rest.join(again, "row_hash").groupBy("row_hash", F.when(F.col("wordless"), F.col("doc")).alias("each")).agg(F.min("doc").alias("doc"))
+        rest = rest.join(again, "row_hash", "left_anti").union(equal.select("row_hash", "doc"))
+    return rest.select("doc.*")
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.components import components
@@ -194,7 +194,12 @@ def _across(percent: int):
     return run
 
 
-def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def row_hash(id_column: str = "doc_id", text_column: str = "text") -> Column:
+    """A hash of a row's id and text, by which rows without an id can be told apart too."""
+    return F.xxhash64(F.col(id_column).cast("long"), F.xxhash64(text_column))
+
+
+def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", mark_first: bool = False) -> DataFrame:
     """Components of texts whose shingle sets have a Jaccard similarity of ``percent`` hundredths or more.
 
     Words are lower-cased (A-Z only).  Returns one row per input row: the id
@@ -202,11 +207,17 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: st
     to.  A text with fewer than ``size`` words is one shingle; a null or blank text
     is empty, is linked with nothing and has its own id as component.  Rows with a
     null id take part, but give no component its name.
+
+    With ``mark_first`` there are two more columns: ``row_hash`` as in ``row_hash()``,
+    and ``is_first``, which is true for one id and text of each component: that with
+    the smallest id, null last, and then the smallest hash of the text.  It is null for an empty text.
     """
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "sig")
+    lead = ["lead"] if mark_first else []
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("sig"), F.col(text_column).alias("text"))
     table = kept(source.mapInArrow(_sets(size, percent), "id long, sig long, n long, node long, keys array<long>"))
     # Equal sets are one node from here on, however many texts have them.
-    nodes = kept(table.where("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.min(F.struct("id", "sig")).alias("one")))
+    nodes = kept(table.where("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.min(F.struct("id", "sig")).alias("one"), *[F.min(order).alias(c) for c in lead]))
     parts = table.select(F.explode("keys").alias("key"), "node").repartition("key").sortWithinPartitions("key", "node")
     shared = kept(parts.mapInArrow(_shared, "key long, node long"))
     rank = shared.groupBy("node").agg(F.count("*").alias("parts"))
@@ -237,9 +248,10 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: st
     pairs = placed.mapInArrow(_across(percent), "a long, b long").distinct()
     labels = components(links.union(_verified(pairs, contents, size, percent)))
 
-    named = nodes.select("node", "least").join(labels.withColumnRenamed("node", "labelled"), F.col("node") == F.col("labelled"), "left")
-    named = named.select("node", "least", F.coalesce("component", "node").alias("component"))
-    names = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    classes = kept(named.join(names, "component").select(F.col("node").alias("of"), "component_id"))
-    result = table.select("id", "n", "node").join(classes, F.col("node") == F.col("of"), "left")
-    return result.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    named = nodes.select("node", "least", *lead).join(labels.withColumnRenamed("node", "labelled"), F.col("node") == F.col("labelled"), "left")
+    named = named.select("node", "least", *lead, F.coalesce("component", "node").alias("component"))
+    names = named.groupBy("component").agg(F.min("least").alias("component_id"), *[F.min(c).alias("first") for c in lead])
+    classes = kept(named.join(names, "component").select(F.col("node").alias("of"), "component_id", *["first" for _ in lead]))
+    result = table.select("id", "n", "node", *["sig" for _ in lead]).join(classes, F.col("node") == F.col("of"), "left")
+    marks = [F.xxhash64("id", "sig").alias("row_hash"), (order == F.col("first")).alias("is_first")] if mark_first else []
+    return result.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), *marks)

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ratecast.llm import bpe, id_files, language, leaks, near_copies, pieces, repeats, secrets, top_k, warc
 from ratecast.llm.tokens import read_tokenizer
 
@@ -167,6 +168,18 @@ def test_near_copies_match_all_pairs(spark, docs, texts):
     assert sorted(map(tuple, near_copies.near_copies(frame).collect())) == want
 
 
+def test_one_document_of_each_group_stays(spark):
+    rng = random.Random(13)
+    a, b, c, d = (prose(rng, 100) for _ in range(4))
+    rows = [(None, a, "x"), (None, a, "y"), (None, a + " more", "x"), (None, b, "x"), (4, b, "x"), (3, b + " more", "x"), (3, b, "x")]
+    rows += [(3, c, "x"), (3, c, "x"), (3, c, "w"), (9, d, "x"), (None, None, "x"), (None, "", "x"), (5, " ", "x"), (5, " ", "x"), (5, " ", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = [tuple(r) for r in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    groups = Counter(next((k for k, t in enumerate((a, b, c, d)) if (r[1] or "").startswith(t)), None) for r in got)
+    assert groups == {0: 1, 1: 1, 2: 1, 3: 1, None: 4} and len(set(got)) == len(got)
+    assert (3, c, "w") in got and {r[0] for r in got if (r[1] or "").startswith(b)} == {3} and {r[0] for r in got if (r[1] or "").startswith(a)} == {None}
+
+
 def test_language_of_held_out_texts(spark):
     rng, parts = random.Random(7), {"xx": ["ka", "to", "mi", "ra"], "yy": ["sch", "ung", "ver", "ei"]}
     make = lambda lang: " ".join("".join(rng.choice(parts[lang]) for _ in range(3)) for _ in range(30))
