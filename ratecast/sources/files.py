@@ -83,7 +83,7 @@ def scan_jdbc(
     return reader.load()
 
 
-def _workbook_parser(columns: list[str], max_header_row: int):
+def _workbook_parser(columns: list[str]):
     """Parse whole .xlsx files into text cells under the wanted column names."""
 
     def parse(batches):
@@ -96,24 +96,25 @@ def _workbook_parser(columns: list[str], max_header_row: int):
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 book = openpyxl.load_workbook(io.BytesIO(content), read_only=True, data_only=True)
-                rows = list(book.worksheets[0].iter_rows(values_only=True))
-                book.close()
-                # The header is the first row naming every wanted column; title rows above it are skipped.
-                header_at, names = None, []
-                for i, row in enumerate(rows[:max_header_row]):
-                    names = ["" if v is None else str(v).strip() for v in row]
-                    if all(c in names for c in columns):
-                        header_at = i
-                        break
-                if header_at is None:
-                    raise ValueError(f"{path}: no header row with columns {columns} in the first {max_header_row} rows")
-                pos = [names.index(c) for c in columns]
-                for n, row in enumerate(rows[header_at + 1 :], start=1):
-                    cells = [row[j] if j < len(row) else None for j in pos]
-                    if all(v is None for v in cells):
+                n, found = 0, False
+                for sheet in book.worksheets:
+                    rows = sheet.iter_rows(values_only=True)
+                    # The header is the first row naming every wanted column; title rows above it and sheets without one are skipped.
+                    headers = (["" if v is None else str(v).strip() for v in row] for row in rows)
+                    names = next((names for names in headers if all(c in names for c in columns)), None)
+                    if names is None:
                         continue
-                    text = [None if v is None else (v.isoformat() if hasattr(v, "isoformat") else str(v)) for v in cells]
-                    out.append((path.rsplit("/", 1)[-1], n, *text))
+                    found = True
+                    pos = [names.index(c) for c in columns]
+                    for n, row in enumerate(rows, start=n + 1):
+                        cells = [row[j] if j < len(row) else None for j in pos]
+                        if all(v is None for v in cells):
+                            continue
+                        text = [None if v is None else (v.isoformat() if hasattr(v, "isoformat") else str(v)) for v in cells]
+                        out.append((path.rsplit("/", 1)[-1], n, *text))
+                book.close()
+                if not found:
+                    raise ValueError(f"{path}: no sheet has a header row with columns {columns}")
             yield pd.DataFrame(out, columns=["file_name", "row_no", *[f"c{i}" for i in range(len(columns))]])
 
     return parse
@@ -124,15 +125,15 @@ def scan_workbooks(
     glob: str,
     schema: str,
     drop_cols: tuple[str, ...] = (),
-    max_header_row: int = 10,
 ) -> DataFrame:
     """Many .xlsx workbooks into one table with ``file_name`` and ``row_no``.
 
     ``schema`` is a DDL list of the wanted columns by their header names
     (``"Department string, Day date, Hours double"``).  Each file is read
     whole (the ``binaryFile`` source) and parsed on an executor, so files
-    are spread over the cluster; the header is found per file, which
-    handles title rows above it.  Cells arrive as text and are cast by
+    are spread over the cluster; the header is found per sheet, which
+    handles title rows above it.  Every sheet with the header is read, and
+    ``row_no`` goes on counting from one sheet to the next.  Cells arrive as text and are cast by
     Spark (``try_cast``), so a bad cell becomes NULL instead of failing the
     file.  Columns named in ``drop_cols`` are left out.  Needs ``openpyxl``
     on the executors.
@@ -144,7 +145,7 @@ def scan_workbooks(
     names = [n for n, _ in fields]
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(glob).select("path", "content")
     text_schema = "file_name string, row_no bigint, " + ", ".join(f"c{i} string" for i in range(len(names)))
-    cells = files.mapInPandas(_workbook_parser(names, max_header_row), text_schema)
+    cells = files.mapInPandas(_workbook_parser(names), text_schema)
     return cells.select(
         "file_name",
         "row_no",

@@ -267,6 +267,29 @@ def test_audit_counts_every_rule(spark):
     assert got == {"column_list": 0, "current_order": 1, "vintage_order": 0, "current_range": 1, "orphan_bound": 1, "weekend_forecast": 1}
 
 
+def test_workbook_parser_reads_every_sheet_with_the_header(monkeypatch):
+    import sys
+    from types import SimpleNamespace
+
+    import pandas as pd
+
+    from ratecast.sources.files import _workbook_parser
+
+    # A made-up workbook in place of a parsed file: notes first, then two data sheets, one with 13 title rows.
+    sheets = [
+        [("Notes",), ("none",)],
+        [*[("title",)] * 13, ("Department", "Day"), ("Press", "2024-01-02"), (None, None), ("Total", None)],
+        [("Day", "Department"), ("2024-01-03", "Paint")],
+    ]
+    book = SimpleNamespace(worksheets=[SimpleNamespace(iter_rows=lambda values_only, rows=rows: iter(rows)) for rows in sheets], close=lambda: None)
+    monkeypatch.setitem(sys.modules, "openpyxl", SimpleNamespace(load_workbook=lambda *_, **__: book))
+    files = pd.DataFrame({"path": ["x/a.xlsx"], "content": [b""]})
+    (got,) = _workbook_parser(["Department", "Day"])([files])
+    assert [tuple(r) for r in got.itertuples(index=False)] == [("a.xlsx", 1, "Press", "2024-01-02"), ("a.xlsx", 3, "Total", None), ("a.xlsx", 4, "Paint", "2024-01-03")]
+    with pytest.raises(ValueError, match="no sheet"):
+        list(_workbook_parser(["Department", "Hours"])([files]))
+
+
 def test_scan_workbooks_finds_the_header_below_title_rows(spark, tmp_path):
     openpyxl = pytest.importorskip("openpyxl")
     from ratecast.sources.files import scan_workbooks
