@@ -58,3 +58,8 @@ def kept_matches(large: DataFrame, found: DataFrame, keys: dict[str, str], then:
     on = [F.col(a) == F.col(b) if b == first else F.col(a).eqNullSafe(F.col(b)) for a, b in keys.items()]
     with settings(spark, limits):
         return kept(then(large.join(found.where(F.col(first) > F.lit(-(1 << 63))), on).drop(*keys.values())))
+
+
+def small(stored: DataFrame, most: int = 20_000) -> DataFrame:
+    """A stored table for a join: broadcast if it has at most ``most`` rows, else as it is."""
+    return F.broadcast(stored) if stored.limit(most + 1).count() <= most else stored

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm import bpe, id_files, language, leaks, near_copies, pieces, repeats, secrets, top_k, warc
+from ratecast.llm import bpe, id_files, language, leaks, lines, near_copies, pieces, repeats, secrets, top_k, warc
 from ratecast.llm.tokens import read_tokenizer
 from ratecast.session import new_version, output_root
 
@@ -81,6 +81,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, data_dir, "documents"), window=35)
 
 
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once lines that stand in three documents or more are kept in the last one only."""
+    docs = _table(spark, data_dir, "documents")
+    return lines.without_lines(docs, lines.dropped_lines(docs))
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles overlap by 85 percent or more, directly or through others."""
     return near_copies.near_copies(_table(spark, data_dir, "documents"), size=4, percent=85)
