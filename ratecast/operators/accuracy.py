@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions import is_weekend, iso_year_week, round_even
+from ratecast.operators.panel import mask_non_working
 from ratecast.session import attach
 
 
@@ -275,29 +276,27 @@ def compare_to_baseline(df: DataFrame, base_rate: float = 0.05) -> DataFrame:
     )
 
 
-def compare_bias(df: DataFrame, baseline: str, band: float = 0.005, similar: float = 0.002) -> DataFrame:
-    """Model and baseline bias per series and overall; sides at +-band, 'similar' below ``similar``.
+def compare_bias(df: DataFrame, holidays: DataFrame, days: int = 28, similar: float = 0.002) -> DataFrame:
+    """Bias of the frozen vintages and of repeating last year, over the last ``days`` days, per series and overall.
 
-    ``less_biased`` is judged by absolute bias; the signed difference is returned too.
+    Last year is the same weekday 52 weeks earlier, and nothing on weekends, ``holidays`` and
+    24 December.  Each bias has its own rows, since one may be missing where the other
+    isn't.  ``less_biased`` names the one nearer to 0, or ``similar``.
     """
-    p = pairs(df).filter(F.col(baseline).isNotNull()).withColumn("_be", F.col(baseline) - F.col("_a"))
-    agg = p.rollup("series_id").agg(F.avg("_e").alias("model_bias"), F.avg("_be").alias("base_bias"), F.count("_e").alias("n"))
-    diff = F.col("model_bias") - F.col("base_bias")
-    less = (
-        F.when(F.abs(F.abs(F.col("model_bias")) - F.abs(F.col("base_bias"))) < similar, "similar")
-        .when(F.abs(F.col("model_bias")) < F.abs(F.col("base_bias")), "model")
-        .otherwise("baseline")
+    rows = df.select("series_id", "ds", F.when(F.col("actual") != 1, F.col("actual")).alias("actual"), "forecast_vintage")
+    before = rows.select("series_id", F.date_add("ds", 364).alias("ds"), F.col("actual").alias("last_year"))
+    recent = attach(rows, rows.agg(F.max(F.when(F.col("actual").isNotNull(), F.col("ds"))).alias("_end")))
+    recent = recent.filter((F.col("ds") > F.date_sub("_end", days)) & (F.col("ds") <= F.col("_end"))).join(before, ["series_id", "ds"], "left")
+    errors = mask_non_working(recent, ["last_year"], holidays).select(
+        "series_id", (F.col("forecast_vintage") - F.col("actual")).alias("model"), (F.col("last_year") - F.col("actual")).alias("base")
     )
-    return agg.select(
-        "series_id",
-        "n",
-        "model_bias",
-        "base_bias",
-        _side(F.col("model_bias"), band).alias("model_side"),
-        _side(F.col("base_bias"), band).alias("base_side"),
-        diff.alias("bias_difference"),
-        less.alias("less_biased"),
+    both = errors.rollup("series_id").agg(
+        F.count("model").alias("n_model"), F.count("base").alias("n_base"), round_even(F.avg("model")).alias("model_bias"), round_even(F.avg("base")).alias("base_bias")
     )
+    both = both.withColumn("bias_diff", round_even(F.col("model_bias") - F.col("base_bias")))
+    model, base = F.abs("model_bias"), F.abs("base_bias")
+    nearer = F.when((F.abs("bias_diff") < similar) | (model == base), "similar").when(model < base, "model").when(base < model, "last_year")
+    return both.withColumn("less_biased", nearer)
 
 
 def weekly_scorecard(df: DataFrame, base_rate: float = 0.05) -> DataFrame:

@@ -9,56 +9,49 @@ arithmetic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Rule kinds of a holiday table:
-#   fixed:   month, day
-#   nth:     month, weekday (Monday = 0), n (1..5, or -1 for the last)
-#   easter:  offset in days from Western Easter Sunday
-HOLIDAY_RULE_SCHEMA = "country string, event string, kind string, month int, day int, weekday int, n int, offset int, first_year int, last_year int"
-
-# National public holidays used by the site presets, stated as rules.
-# US federal holidays (observed-day shifts are applied by ``country_holidays``).
-US_RULES = [
-    ("US", "New Year's Day", "fixed", 1, 1, None, None, None, None, None),
-    ("US", "Martin Luther King Jr. Day", "nth", 1, None, 0, 3, None, 1986, None),
-    ("US", "Washington's Birthday", "nth", 2, None, 0, 3, None, None, None),
-    ("US", "Memorial Day", "nth", 5, None, 0, -1, None, None, None),
-    ("US", "Juneteenth National Independence Day", "fixed", 6, 19, None, None, None, 2021, None),
-    ("US", "Independence Day", "fixed", 7, 4, None, None, None, None, None),
-    ("US", "Labor Day", "nth", 9, None, 0, 1, None, None, None),
-    ("US", "Columbus Day", "nth", 10, None, 0, 2, None, None, None),
-    ("US", "Veterans Day", "fixed", 11, 11, None, None, None, None, None),
-    ("US", "Thanksgiving", "nth", 11, None, 3, 4, None, None, None),
-    ("US", "Christmas Day", "fixed", 12, 25, None, None, None, None, None),
-]
-# Italian national holidays.
-IT_RULES = [
-    ("IT", "Capodanno", "fixed", 1, 1, None, None, None, None, None),
-    ("IT", "Epifania del Signore", "fixed", 1, 6, None, None, None, None, None),
-    ("IT", "Pasqua di Resurrezione", "easter", None, None, None, None, 0, None, None),
-    ("IT", "Lunedì dell'Angelo", "easter", None, None, None, None, 1, None, None),
-    ("IT", "Festa della Liberazione", "fixed", 4, 25, None, None, None, None, None),
-    ("IT", "Festa dei Lavoratori", "fixed", 5, 1, None, None, None, None, None),
-    ("IT", "Festa della Repubblica", "fixed", 6, 2, None, None, None, None, None),
-    ("IT", "Assunzione della Vergine", "fixed", 8, 15, None, None, None, None, None),
-    ("IT", "Tutti i Santi", "fixed", 11, 1, None, None, None, None, None),
-    ("IT", "Immacolata Concezione", "fixed", 12, 8, None, None, None, None, None),
-    ("IT", "Natale", "fixed", 12, 25, None, None, None, None, None),
-    ("IT", "Santo Stefano", "fixed", 12, 26, None, None, None, None, None),
-]
-# Mexican statutory rest days.
-MX_RULES = [
-    ("MX", "Año Nuevo", "fixed", 1, 1, None, None, None, None, None),
-    ("MX", "Día de la Constitución", "nth", 2, None, 0, 1, None, None, None),
-    ("MX", "Natalicio de Benito Juárez", "nth", 3, None, 0, 3, None, None, None),
-    ("MX", "Día del Trabajo", "fixed", 5, 1, None, None, None, None, None),
-    ("MX", "Día de la Independencia", "fixed", 9, 16, None, None, None, None, None),
-    ("MX", "Día de la Revolución", "nth", 11, None, 0, 3, None, None, None),
-    ("MX", "Navidad", "fixed", 12, 25, None, None, None, None, None),
-]
+# A rule gives an event one date a year: a fixed day, the n-th (or last, n = -1) weekday
+# of a month, or an offset in days from Western Easter Sunday.
+RULE_SCHEMA = "event string, month int, day int, weekday int, n int, offset int, since int, every int"
+MONDAY, THURSDAY = 0, 3
+
+
+def fixed(event: str, month: int, day: int, since: int | None = None, every: int = 1) -> tuple:
+    return event, month, day, None, None, None, since, every
+
+
+def nth(event: str, month: int, weekday: int, n: int) -> tuple:
+    return event, month, None, weekday, n, None, None, 1
+
+
+def easter(event: str, offset: int) -> tuple:
+    return event, None, None, None, None, offset, None, 1
+
+
+# National public holidays by country.  In the US a fixed holiday on a weekend is also kept on the nearest weekday.
+NATIONAL_HOLIDAYS = {
+    "US": [
+        fixed("New Year's Day", 1, 1), nth("Martin Luther King Jr. Day", 1, MONDAY, 3), nth("Washington's Birthday", 2, MONDAY, 3),
+        nth("Memorial Day", 5, MONDAY, -1), fixed("Juneteenth", 6, 19, since=2021), fixed("Independence Day", 7, 4),
+        nth("Labor Day", 9, MONDAY, 1), nth("Columbus Day", 10, MONDAY, 2), fixed("Veterans Day", 11, 11),
+        nth("Thanksgiving", 11, THURSDAY, 4), fixed("Christmas Day", 12, 25),
+    ],
+    "IT": [
+        fixed("Capodanno", 1, 1), fixed("Epifania", 1, 6), easter("Pasqua", 0), easter("Lunedì dell'Angelo", 1),
+        fixed("Festa della Liberazione", 4, 25), fixed("Festa del Lavoro", 5, 1), fixed("Festa della Repubblica", 6, 2),
+        fixed("Assunzione", 8, 15), fixed("San Francesco d'Assisi", 10, 4, since=2026), fixed("Ognissanti", 11, 1),
+        fixed("Immacolata Concezione", 12, 8), fixed("Natale", 12, 25), fixed("Santo Stefano", 12, 26),
+    ],
+    "MX": [
+        fixed("Año Nuevo", 1, 1), nth("Día de la Constitución", 2, MONDAY, 1), nth("Natalicio de Benito Juárez", 3, MONDAY, 3),
+        fixed("Día del Trabajo", 5, 1), fixed("Día de la Independencia", 9, 16), fixed("Transmisión del Poder Ejecutivo", 10, 1, since=2024, every=6),
+        nth("Día de la Revolución", 11, MONDAY, 3), fixed("Navidad", 12, 25),
+    ],
+}
+OBSERVED_ON_WEEKDAYS = ("US",)
 
 
 def easter_sunday(year) -> F.Column:
@@ -93,63 +86,46 @@ def nth_weekday(year, month, weekday, n) -> F.Column:
     return F.when(n == -1, lastw).otherwise(F.when(F.month(nth) == month, nth))
 
 
-def years_table(spark: SparkSession, first: int, last: int) -> DataFrame:
-    return spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
+def rule_date(year: Column) -> Column:
+    """The date that the rule in a row (see ``RULE_SCHEMA``) gives its event in ``year``; NULL if it has none."""
+    day = F.date_add(F.make_date(year, F.col("month"), F.lit(1)), F.col("day") - 1)
+    ds = (
+        F.when(F.col("offset").isNotNull(), F.date_add(easter_sunday(year), F.col("offset")))
+        .when(F.col("n").isNotNull(), nth_weekday(year, F.col("month"), F.col("weekday"), F.col("n")))
+        .when(F.month(day) == F.col("month"), day)  # 29 February only in leap years
+    )
+    return F.when(F.col("since").isNull() | ((year >= F.col("since")) & ((year - F.col("since")) % F.col("every") == 0)), ds)
 
 
-def expand_rules(rules: DataFrame, first_year: int, last_year: int, observed: bool = False) -> DataFrame:
-    """Holiday rule table x years -> (country, event, ds).
+def national_holidays(spark: SparkSession, first_year: int, last_year: int, countries: tuple[str, ...] = ("US", "IT", "MX")) -> DataFrame:
+    """One row per country and public holiday: ``country``, ``ds``, ``holiday``, ``observed``.
 
-    With ``observed`` a fixed holiday on Saturday is also observed on the
-    Friday before and one on Sunday on the Monday after (US federal rule).
+    ``observed`` marks the weekday on which a holiday at a weekend is kept as well; that
+    day can lie in another year.  Holidays on one date share a row.
     """
-    r = rules.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
-    valid = (F.col("first_year").isNull() | (F.col("year") >= F.col("first_year"))) & (
-        F.col("last_year").isNull() | (F.col("year") <= F.col("last_year"))
-    )
-    ds = (
-        F.when(F.col("kind") == "fixed", F.make_date("year", "month", "day"))
-        .when(F.col("kind") == "nth", nth_weekday(F.col("year"), F.col("month"), F.col("weekday"), F.col("n")))
-        .when(F.col("kind") == "easter", F.date_add(easter_sunday(F.col("year")), F.col("offset")))
-    )
-    out = r.filter(valid).select("country", "event", "kind", ds.alias("ds")).filter(F.col("ds").isNotNull())
-    if observed:
-        wd = F.weekday("ds")
-        obs = (
-            F.when((F.col("kind") == "fixed") & (wd == 5), F.date_sub("ds", 1))
-            .when((F.col("kind") == "fixed") & (wd == 6), F.date_add("ds", 1))
-        )
-        shifted = out.filter(obs.isNotNull()).select(
-            "country", F.concat(F.col("event"), F.lit(" (observed)")).alias("event"), "kind", obs.alias("ds")
-        )
-        out = out.unionByName(shifted)
-    return out.drop("kind")
-
-
-def country_holidays(spark: SparkSession, country: str, first_year: int, last_year: int) -> DataFrame:
-    """Named national holidays (US, IT or MX) as a calendar ``(event, ds)``."""
-    rules = {"US": US_RULES, "IT": IT_RULES, "MX": MX_RULES}[country]
-    df = spark.createDataFrame(rules, HOLIDAY_RULE_SCHEMA)
-    out = expand_rules(df, first_year, last_year, observed=(country == "US"))
-    return out.select("event", "ds")
-
-
-def easter_events(spark: SparkSession, first_year: int, last_year: int, offsets: dict[str, int] | None = None) -> DataFrame:
-    """Easter-relative events (default Easter Sunday and Good Friday at -2 days)."""
-    offsets = offsets or {"easter": 0, "good_friday": -2}
-    years = years_table(spark, first_year, last_year)
-    rows = [F.struct(F.lit(name).alias("event"), F.lit(off).alias("off")) for name, off in offsets.items()]
-    ex = years.select("year", F.explode(F.array(*rows)).alias("r"))
-    return ex.select(F.col("r.event").alias("event"), F.date_add(easter_sunday(F.col("year")), F.col("r.off")).alias("ds"))
-
-
-def weekday_rule_events(spark: SparkSession, rules: list[tuple[str, int, int, int]], first_year: int, last_year: int) -> DataFrame:
-    """(event, month, weekday Monday = 0, n or -1 for last) rules -> calendar."""
-    df = spark.createDataFrame(rules, "event string, month int, weekday int, n int")
-    ex = df.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
-    return ex.select("event", nth_weekday(F.col("year"), F.col("month"), F.col("weekday"), F.col("n")).alias("ds")).filter(
-        F.col("ds").isNotNull()
-    )
+    rules = [(country, country in OBSERVED_ON_WEEKDAYS, *rule) for country in countries for rule in NATIONAL_HOLIDAYS[country]]
+    # One year more at both ends, for days that are kept across New Year.
+    years = F.explode(F.sequence(F.lit(first_year - 1), F.lit(last_year + 1)))
+    dates = spark.createDataFrame(rules, f"country string, moves boolean, {RULE_SCHEMA}").withColumn("year", years).withColumn("ds", rule_date(F.col("year")))
+    step = F.when(F.weekday("ds") == 5, -1).when(F.weekday("ds") == 6, 1)
+    kept_on = F.when(F.col("moves") & F.col("day").isNotNull(), F.date_add("ds", step))
+    both = F.explode(F.array(F.struct("ds", F.lit(False).alias("observed")), F.struct(kept_on.alias("ds"), F.lit(True).alias("observed"))))
+    each = dates.select("country", F.col("event").alias("holiday"), both.alias("on")).select("country", "holiday", "on.*").filter(F.year("ds").between(first_year, last_year))
+    return each.groupBy("country", "ds").agg(F.array_join(F.array_sort(F.collect_set("holiday")), " / ").alias("holiday"), F.min("observed").alias("observed"))
+
+
+def extend_calendar(events: DataFrame, rules: DataFrame, last_year: int) -> DataFrame:
+    """Give events with a rule a date in every year that lacks one, up to ``last_year``.
+
+    ``events`` is (event, ds, region).  An event counts per region, from its first listed
+    year on; listed dates stay as they are.  Returns the distinct rows with
+    ``added``.  Extending the result again adds nothing.
+    """
+    listed = events.select("event", F.col("ds").cast("date").alias("ds"), "region").distinct()
+    years = listed.groupBy("event", "region").agg(F.min(F.year("ds")).alias("first"), F.collect_set(F.year("ds")).alias("years")).filter(F.col("first") <= last_year)
+    missing = F.explode(F.array_except(F.sequence("first", F.lit(last_year)), "years"))
+    new = years.join(rules, "event").withColumn("year", missing).select("event", rule_date(F.col("year")).alias("ds"), "region").filter(F.col("ds").isNotNull())
+    return listed.withColumn("added", F.lit(False)).union(new.withColumn("added", F.lit(True)))
 
 
 def calendar(events: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ which Spark aggregates partially before the shuffle (no sort of whole keys).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions import cap, nan_to_null, squash, strip, valid_iso_date
@@ -46,18 +48,25 @@ def recode(df: DataFrame, column: str, mapping: DataFrame, out: str, keep_unmapp
 def filter_scope(
     df: DataFrame,
     include: dict[str, list] | None = None,
-    exclude_pairs: DataFrame | None = None,
+    exclude: DataFrame | None = None,
     start: str | None = None,
     date_col: str = "ds",
 ) -> DataFrame:
-    """Allow-lists per column, excluded key pairs (anti join) and an inclusive start date."""
+    """Rows inside a configured scope.
+
+    ``include`` lists the allowed values of a column (no list: all), ``exclude`` holds
+    combinations of values to leave out, where a NULL matches a NULL, and ``start`` is
+    the first day.  Apply it after deduplication: a key counts where its kept row says.
+    """
     out = df
     for c, values in (include or {}).items():
-        out = out.filter(F.col(c).isin(list(values)))
-    if exclude_pairs is not None:
-        out = out.join(exclude_pairs, on=exclude_pairs.columns, how="left_anti")
+        if values is not None:
+            out = out.filter(F.col(c).isin(list(values)))
+    if exclude is not None:
+        gone = exclude.toDF(*[f"_no_{c}" for c in exclude.columns])
+        out = out.join(gone, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_no_{c}")) for c in exclude.columns]), "left_anti")
     if start is not None:
-        out = out.filter(F.col(date_col) >= F.lit(start).cast("date"))
+        out = out.filter(F.col(date_col) >= F.lit(str(start)).cast("date"))
     return out
 
 
@@ -95,7 +104,7 @@ def dedupe_latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return df.groupBy(*keys).agg(F.max_by(packed, ordering).alias("_row")).select(*keys, *[F.col(f"_row.{c}") for c in rest])
 
 
-def fill_down(df: DataFrame, column: str, partition: str, order: str, date_col: str) -> DataFrame:
+def fill_down(df: DataFrame, column: str, partition: str | list[str], order: str, date_col: str) -> DataFrame:
     """Drop rows without a date, then carry the last label down within each file."""
     w = Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     kept = df.filter(F.col(date_col).isNotNull())
@@ -228,3 +237,18 @@ def workbook_ingest(rows: DataFrame) -> DataFrame:
         F.sum(nan_to_null("absence_hours")).alias("absence_hours"),
         F.sum(nan_to_null("theoretical_hours")).alias("theoretical_hours"),
     )
+
+
+def scanned_workbook_facts(scanned: DataFrame) -> DataFrame:
+    """Department-day sums from scanned workbook files (``sources.workbooks.scan_workbooks``).
+
+    Per sheet in row order: rows without a day go first, then a department holds until
+    the next one; rows before any are dropped.  A file is ignored if ``<its name>_v2``
+    exists and could be read.  Missing hours are left out of the sums.
+    """
+    reissue = r"_v2(\.xlsx)$"
+    replaced = scanned.filter(F.col("row_no").isNull() & F.col("error").isNull() & F.col("file_name").rlike(reissue))
+    replaced = replaced.select(F.regexp_replace("file_name", reissue, "$1").alias("file_name")).distinct()
+    rows = scanned.filter(F.col("row_no").isNotNull()).join(replaced, "file_name", "left_anti")
+    filled = fill_down(rows, "department", ["file_name", "sheet"], "row_no", "day").filter(F.col("department").isNotNull())
+    return filled.groupBy("department", "day").agg(*[F.sum(nan_to_null(c)).alias(c) for c in ("absence_hours", "theoretical_hours")])

@@ -58,8 +58,15 @@ def forecast_log_update(
     return log_append(log_backfill(base, actuals), forecast, run_id, run_date, model_version, origin)
 
 
+def forecasts_in_force(log: DataFrame) -> DataFrame:
+    """Per series and day the forecast of the newest run that logged one, with the actual: what planners last saw."""
+    logged = log.filter(F.col("forecast_value").isNotNull())
+    newest = F.max_by("forecast_value", F.struct("run_date", "run_id"))
+    return logged.groupBy("series_id", "ds").agg(newest.alias("forecast_value"), F.max("actual_value").alias("actual_value"))
+
+
 HISTORY_SCHEMA = ddl_schema(
-    "run_id string, run_date date, model_version string, data_start date, data_end date, train_end date, "
+    "job string, run_id string, run_date date, model_version string, data_start date, data_end date, train_end date, "
     "horizon_start date, horizon_end date, series int, excluded array<string>, "
     "n_current bigint, mae_current double, bias_current double, wmae_current double, "
     "n_frozen bigint, mae_frozen double, bias_frozen double, wmae_frozen double, "
@@ -83,8 +90,8 @@ def run_history(
     ready, monitor, revise; ``model_loss``: loss.
     """
     ident = spark.createDataFrame(
-        [(run["run_id"], str(run["run_date"]), run.get("model_version", ""), list(run.get("excluded", [])), float(run.get("seconds", 0.0)))],
-        "run_id string, run_date string, model_version string, excluded array<string>, seconds double",
+        [(run["job"], run["run_id"], str(run["run_date"]), run.get("model_version", ""), list(run.get("excluded", [])), float(run.get("seconds", 0.0)))],
+        "job string, run_id string, run_date string, model_version string, excluded array<string>, seconds double",
     ).withColumn("run_date", F.col("run_date").cast("date"))
     cur = current.select(
         F.col("N").alias("n_current"), F.col("MAE").alias("mae_current"), F.col("Bias").alias("bias_current"), F.col("WMAE").alias("wmae_current")

@@ -7,10 +7,12 @@ lower-case layout with ``series_id`` used by stored tables.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.functions import MEASURES, PUBLISHED_COLUMNS, STORED_COLUMNS, STORED_MEASURES, clip, norm_key, round_even
+from ratecast.functions import MEASURES, PUBLISHED_COLUMNS, STORED_COLUMNS, STORED_MEASURES, clip, nan_to_null, norm_key, round_even
 from ratecast.session import attach
 
 
@@ -45,44 +47,51 @@ def enforce_bounds(df: DataFrame, point: str, lower: str, upper: str) -> DataFra
     )
 
 
-def quantile_columns(columns: list[str], step: str = "yhat1") -> list[tuple[float, str]]:
-    """(level, column) of columns named '<step> N%' (N may carry decimals), by level."""
-    import re
-
-    pat = re.compile(rf"^{re.escape(step)}\s+(\d+(?:\.\d+)?)%$")
-    out = []
-    for c in columns:
-        m = pat.match(c)
-        if m:
-            out.append((float(m.group(1)), c))
-    return sorted(out)
-
-
-def extract_direct(raw: DataFrame, name: str = "Forecast", with_bounds: bool = True, step: str = "yhat1") -> DataFrame:
-    """Point from ``yhat1`` and bounds from its lowest and highest quantile columns."""
-    if step not in raw.columns:
-        raise ValueError(f"no {step} column in the raw prediction")
-    keys = [c for c in ("ID", "ds") if c in raw.columns]
-    cols = [*keys, F.col(step).alias(name)]
-    lower, upper = f"{name}_Lower", f"{name}_Upper"
-    if with_bounds:
-        qs = quantile_columns(raw.columns, step)
-        if len(qs) < 2:
-            raise ValueError("bounds were asked for but fewer than two quantile columns exist")
-        cols += [F.col(f"`{qs[0][1]}`").alias(lower), F.col(f"`{qs[-1][1]}`").alias(upper)]
-    else:
-        cols += [F.lit(None).cast("double").alias(lower), F.lit(None).cast("double").alias(upper)]
-    return enforce_bounds(raw.select(*cols), name, lower, upper)
-
+def forecast_columns(columns: list[str], step: str = r"yhat\d+") -> dict[str, tuple[str, str]]:
+    """Point columns of raw model output, each with its lowest and highest quantile column.
 
-def extract_latest(raw_long: DataFrame, name: str = "Forecast") -> DataFrame:
-    """Per series, the path predicted from its newest origin (long input: ID, origin, ds, point, lower, upper)."""
-    newest = raw_long.groupBy("ID").agg(F.max("origin").alias("_o"))
-    kept = raw_long.join(newest, "ID").filter(F.col("origin") == F.col("_o")).drop("_o")
-    out = kept.select(
-        "ID", "ds", F.col("point").alias(name), F.col("lower").alias(f"{name}_Lower"), F.col("upper").alias(f"{name}_Upper")
-    )
-    return enforce_bounds(out, name, f"{name}_Lower", f"{name}_Upper")
+    A quantile column is named after its point and a percentage, however written
+    (``yhat1 5%``, ``yhat1 5.0 %``).  Output without a point column, or with fewer than two
+    quantiles for one, is an error.
+    """
+    points = [c for c in columns if re.fullmatch(step, c)]
+    if not points:
+        raise ValueError("no point column in the raw forecast")
+    found = {}
+    for point in points:
+        levels = sorted((float(m[1].replace(",", ".")), c) for c in columns if (m := re.fullmatch(rf"{point}[ _]*(\d+(?:[.,]\d+)?) *%", c)))
+        if len(levels) < 2:
+            raise ValueError(f"{point} has fewer than two quantile columns")
+        found[point] = levels[0][1], levels[-1][1]
+    return found
+
+
+def extract_direct(raw: DataFrame, name: str = "Forecast", step: str = "yhat1") -> DataFrame:
+    """Point and bounds of one step ahead, as ``name``, ``<name>_Lower`` and ``<name>_Upper`` beside the other columns."""
+    steps = forecast_columns(raw.columns, step)
+    return _from_steps(raw, steps, name)
+
+
+def extract_latest(raw: DataFrame, order: list[str], key: str = "series_id", name: str = "forecast") -> DataFrame:
+    """The forecast in force for each series, from raw output of many runs.
+
+    Raw output has a row per run, series and day, and a column per step ahead
+    (``yhat1``, ``yhat2``, ...); a run fills that of the step at which it reached the day.
+    So a run's forecasts lie on a diagonal.  Only the newest run of a series counts, by
+    ``order``; later runs may have left the series out.
+    """
+    newest = raw.groupBy(key).agg(F.max(F.struct(*order)).alias("_newest"))
+    rows = raw.join(newest, key).filter(F.struct(*order) == F.col("_newest")).select(*[F.col(f"`{c}`") for c in raw.columns])
+    return _from_steps(rows, forecast_columns(raw.columns), name)
+
+
+def _from_steps(raw: DataFrame, steps: dict[str, tuple[str, str]], name: str) -> DataFrame:
+    value = lambda columns: F.coalesce(*[nan_to_null(F.col(f"`{c}`").cast("double")) for c in columns])
+    suffix = ("_Lower", "_Upper") if name[0].isupper() else ("_lower", "_upper")
+    lower, upper = name + suffix[0], name + suffix[1]
+    others = [c for c in raw.columns if not re.match(r"yhat\d", c)]
+    trio = raw.select(*others, value(steps).alias(name), value(x for x, _ in steps.values()).alias(lower), value(x for _, x in steps.values()).alias(upper))
+    return mask_bounds(enforce_bounds(trio, name, lower, upper), name, lower, upper)
 
 
 def mask_implausible(df: DataFrame, point: str, cutoff: float) -> DataFrame:

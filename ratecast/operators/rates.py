@@ -125,3 +125,9 @@ def total_mean(df: DataFrame, cols: list[str], key: str = "series_id", total_id:
     leaves = df.filter(~F.col(key).startswith("TOTAL"))
     totals = leaves.groupBy("ds").agg(*[F.avg(c).alias(c) for c in cols]).withColumn(key, F.lit(total_id))
     return leaves.select("ds", key, *cols).unionByName(totals.select("ds", key, *cols))
+
+
+def rate_from_scoped_hours(hours: DataFrame) -> DataFrame:
+    """Daily rate per location, department and shift from hours of their units; groups without a usable rate keep their row."""
+    sums = hours.groupBy("location", "department", "shift", "ds").agg(F.sum("abs_hours").alias("abs_hours"), F.sum("total_hours").alias("total_hours"))
+    return sums.withColumn("y", clip(safe_ratio("abs_hours", "total_hours")))

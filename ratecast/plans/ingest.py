@@ -7,9 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.functions import valid_iso_date
 from ratecast.operators import checks, clean
 from ratecast.plans import inputs
+from ratecast.session import cut_lineage
+from ratecast.sources.files import scan_csv
 from ratecast.sources.tables import TableStore
+from ratecast.sources.workbooks import scan_workbooks
 
 log = logging.getLogger("ratecast")
 
@@ -58,6 +62,38 @@ def workbook_ingest(spark: SparkSession, data_dir: str, store: TableStore | None
     return spark.read.parquet(path)
 
 
+def workbook_files_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Department-day hours from raw .xlsx files, written as a table.
+
+    Files that can't be read don't stop the job: they are listed with a reason in
+    the table ``unreadable_workbooks``.
+    """
+    store = store or TableStore(spark)
+    columns = {"Department": "department", "Day": "day", "Absence hours": "absence_hours", "Theoretical hours": "theoretical_hours"}
+    files = inputs.table(spark, data_dir, "workbook_files")
+    scanned = scan_workbooks(files, "Department string, Day date, `Absence hours` double, `Theoretical hours` double")
+    scanned = cut_lineage(scanned.withColumnsRenamed(columns))
+    unreadable = spark.read.parquet(store.replace("unreadable_workbooks", scanned.filter(F.col("error").isNotNull()).select("file_name", "error")))
+    for r in unreadable.limit(20).collect():
+        log.warning("workbook %s could not be read: %s", r["file_name"], r["error"])
+    return spark.read.parquet(store.replace("workbook_file_facts", clean.scanned_workbook_facts(scanned)))
+
+
+def load_hours_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """CSV extracts of hours, in whatever layout each file has, as one typed table.
+
+    One row per row of the files.  An unusable date is NULL, as are hours that are no
+    finite number; other text stays as it is.
+    """
+    numbers = ["abs_hours", "prod_hours", "total_hours"]
+    rows = scan_csv(spark, paths, ["row_no", "extract_name", "work_location", "unit_code", "shift", "work_date", *numbers], {"home_unit": "unit_code"})
+    finite = lambda c: F.when(F.abs(c) < float("inf"), c)
+    return rows.select(
+        F.col("row_no").cast("long").alias("row_no"), "extract_name", *[F.nullif(c, F.lit("")).alias(c) for c in ("work_location", "unit_code", "shift")],
+        valid_iso_date("work_date").alias("ds"), *[finite(F.col(c).try_cast("double")).alias(c) for c in numbers],
+    )
+
+
 def recode_units(spark: SparkSession, data_dir: str, keep_unmapped: bool = False) -> DataFrame:
     """Hours rows with the configured department of their unit code."""
     cm = inputs.table(spark, data_dir, "code_map").filter(F.col("code_kind") == "unit")

@@ -37,6 +37,11 @@ def interval_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.interval_calibration(inputs.published(spark, data_dir))
 
 
+def compare_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model was less biased than repeating last year, over the last 28 days, per series and overall."""
+    return accuracy.compare_bias(inputs.published(spark, data_dir), inputs.holidays(spark, data_dir))
+
+
 def monthly_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean error, mean actual and mean vintage per month."""
     return accuracy.monthly_bias(inputs.published(spark, data_dir))
@@ -237,6 +242,27 @@ SELECT s.*, count(*) FILTER (WHERE winner = 'model') OVER (PARTITION BY series_i
 FROM s
 """
 
+# Bias of the vintages and of last year's actuals over the last 28 days.
+COMPARE_BIAS_SQL = """
+WITH p AS (SELECT series_id, ds, CASE WHEN actual <> 1 THEN actual END AS a, forecast_vintage AS v FROM published_forecast),
+r AS (
+  SELECT p.series_id, p.v - p.a AS m,
+         CASE WHEN isodow(p.ds) <= 5 AND strftime(p.ds, '%m-%d') <> '12-24'
+                   AND p.ds NOT IN (SELECT ds FROM event_dates WHERE region = 'R1') THEN y.a END - p.a AS b
+  FROM p LEFT JOIN p AS y ON y.series_id = p.series_id AND y.ds = p.ds - 364
+  WHERE p.ds > (SELECT max(ds) FROM p WHERE a IS NOT NULL) - 28 AND p.ds <= (SELECT max(ds) FROM p WHERE a IS NOT NULL)
+),
+g AS (
+  SELECT series_id, count(m) AS n_model, count(b) AS n_base,
+         round_even(round(avg(m) * 10000, 6), 0) / 10000 AS model_bias, round_even(round(avg(b) * 10000, 6), 0) / 10000 AS base_bias
+  FROM r GROUP BY ROLLUP (series_id)
+),
+d AS (SELECT *, round_even(round((model_bias - base_bias) * 10000, 6), 0) / 10000 AS bias_diff FROM g)
+SELECT *, CASE WHEN abs(bias_diff) < 0.002 OR abs(model_bias) = abs(base_bias) THEN 'similar'
+               WHEN abs(model_bias) < abs(base_bias) THEN 'model' WHEN abs(base_bias) < abs(model_bias) THEN 'last_year' END AS less_biased
+FROM d
+"""
+
 WEEKLY_OUTLOOK_SQL = """
 WITH m AS (SELECT max(ds) FILTER (WHERE actual IS NOT NULL) AS mx FROM published_forecast),
 s AS (SELECT mx + (7 - (isodow(mx) - 1)) * INTERVAL 1 DAY AS start FROM m)

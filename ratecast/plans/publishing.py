@@ -141,7 +141,10 @@ def forecast_log_update(spark: SparkSession, data_dir: str, store: TableStore |
 
 
 def run_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Append one audit row for the run that produced the published table; returns the history."""
+    """One audit row for the run that produced the published table; returns the history of all runs.
+
+    Recording a run again replaces its row.
+    """
     t0 = time.time()
     store = store or TableStore(spark)
     pub = inputs.published(spark, data_dir).cache()
@@ -155,16 +158,16 @@ def run_history(spark: SparkSession, data_dir: str, store: TableStore | None = N
         F.max(F.when(F.col("forecast").isNotNull(), F.col("ds"))).alias("horizon_end"),
         F.count_distinct("series_id").cast("int").alias("series"),
     )
-    current = accuracy.accuracy(logged, "actual_value", "forecast_value")
+    current = accuracy.accuracy(ledger.forecasts_in_force(logged), "actual_value", "forecast_value")
     frozen = accuracy.accuracy(pub)
     verdicts = accuracy.series_verdicts(pub)
     flag = accuracy.quality_flag(verdicts, pub)
-    run = {**run, "excluded": [], "seconds": 0.0}
+    run = {**run, "job": "published_forecast", "excluded": [], "seconds": 0.0}
     row = ledger.run_history(spark, run, windows, current, frozen, flag).cache()
     row.count()
     row = row.withColumn("seconds", F.lit(float(time.time() - t0)))
-    store.append("run_history", row)
-    return store.read_appended("run_history", ledger.HISTORY_SCHEMA)
+    store.replace_part("run_history", f"{run['job']}-{run['run_id']}", row)
+    return store.read_parts("run_history", ledger.HISTORY_SCHEMA)
 
 
 def export_snapshot(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

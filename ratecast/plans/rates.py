@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.operators import rates
+from ratecast.functions import norm_key
+from ratecast.operators import clean, rates
 from ratecast.plans import inputs
 
 
@@ -24,6 +25,27 @@ def hours_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.hours_rates(spark, data_dir)
 
 
+def site_department_rates(
+    spark: SparkSession,
+    data_dir: str,
+    locations: list[str] | None = None,
+    shifts: tuple[str, ...] = ("1", "2", "3", "W"),
+    excluded: tuple[tuple[str, str], ...] = (("DEPT-00000", "3"),),
+    start: str = "2023-05-01",
+) -> DataFrame:
+    """Daily rate per site, department and shift inside a configured scope.
+
+    ``locations`` (default: all) are compared without regard to case and surrounding
+    white space; ``excluded`` are (department, shift) pairs that a site leaves out.
+    """
+    code_map = inputs.table(spark, data_dir, "code_map").filter(F.col("code_kind") == "unit")
+    rows = clean.recode(inputs.hours_clean(spark, data_dir), "unit_code", code_map, "department", keep_unmapped=False)
+    rows = rows.withColumn("location", norm_key("work_location"))
+    wanted = None if locations is None else [x.strip().upper() for x in locations]
+    pairs = spark.createDataFrame(list(excluded), "department string, shift string")
+    return rates.rate_from_scoped_hours(clean.filter_scope(rows, {"location": wanted, "shift": shifts}, pairs, start))
+
+
 def weighted_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount rates plus one roster-weighted total series per schedule group."""
     return rates.total_weighted(inputs.headcount_rates(spark, data_dir))
@@ -65,6 +87,19 @@ SELECT unit_code, shift, ds, work_location, abs_hours, prod_hours, total_hours,
 ) WHERE rn = 1
 """
 
+# Rates of all sites with the default scope.
+SITE_DEPARTMENT_RATES_SQL = f"""
+WITH c AS ({HOURS_CLEAN_SQL}),
+m AS (SELECT DISTINCT ON (raw_code) raw_code, mapped_code FROM code_map WHERE code_kind = 'unit'),
+g AS (
+  SELECT c.work_location AS location, m.mapped_code AS department, c.shift, c.ds, sum(c.abs_hours) AS abs_hours, sum(c.total_hours) AS total_hours
+  FROM c JOIN m ON c.unit_code = m.raw_code
+  WHERE c.shift IN ('1', '2', '3', 'W') AND c.ds >= DATE '2023-05-01' AND NOT (m.mapped_code = 'DEPT-00000' AND c.shift = '3')
+  GROUP BY ALL
+)
+SELECT *, CASE WHEN total_hours <> 0 AND abs_hours IS NOT NULL THEN greatest(0, least(1, abs_hours / total_hours)) END AS y FROM g
+"""
+
 HOURS_DAILY_RATE_SQL = f"""
 WITH c AS ({HOURS_CLEAN_SQL}),
 g AS (

@@ -12,17 +12,19 @@ from __future__ import annotations
 import logging
 import time
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast import __version__
-from ratecast.functions import MEASURES, series_group
+from ratecast.functions import MEASURES, PUBLISHED_COLUMNS, series_group
 from ratecast.operators import accuracy, audit, checks, clean, ledger, model, panel, publish, rates, vintage
 from ratecast.plans import inputs
 from ratecast.plans.models import PRESETS
+from ratecast.sources import models
 from ratecast.sources.tables import TableStore, export_csv, write_forecast_table
-from ratecast.session import cut_lineage, new_version
+from ratecast.session import cut_lineage, new_version, output_root
 
 log = logging.getLogger("ratecast")
 
@@ -64,12 +66,14 @@ def _forecast_frame(pred: DataFrame) -> DataFrame:
     return publish.enforce_bounds(out, *FORECAST_COLS)
 
 
-def _previous(spark: SparkSession, data_dir: str, store: TableStore, name: str) -> DataFrame:
-    """The table this run published last time; on a first run ``published_forecast``, its totals named as here."""
+def _previous(spark: SparkSession, data_dir: str, store: TableStore, name: str, seeded: bool = True) -> DataFrame:
+    """The table this run published last time; on a first run ``published_forecast``, its totals named as here, or nothing unless ``seeded``."""
     first = inputs.published(spark, data_dir)
     own, existed = store.read_or_empty(name, publish.published_layout(first).schema)
     if existed:
         return publish.stored_layout(own)
+    if not seeded:
+        return first.limit(0)
     return first.withColumn("series_id", F.regexp_replace("series_id", r"^(TOTAL [^-]+)-.*$", "$1"))
 
 
@@ -107,10 +111,13 @@ def _publish(
 # ----------------------------------------------------------------------------- hours runs
 
 
-def _hours_run(spark: SparkSession, data_dir: str, kind: str, store: TableStore | None, as_of, notify) -> DataFrame:
+def _hours_run(spark: SparkSession, data_dir: str, kind: str, store: TableStore | None, as_of, notify, replay: bool = False) -> DataFrame:
+    """One hours run.  A ``replay`` of an earlier day sees only hours before it, and starts without an earlier table."""
     store = store or TableStore(spark)
     spec = PRESETS["shift_hours" if kind == "shift" else "area_hours"]
     cleaned, _ = clean.hours_extract_ingest(inputs.table(spark, data_dir, "hours_extracts"))
+    if replay:
+        cleaned = cleaned.filter(F.col("ds") < F.lit(str(as_of)).cast("date"))
     cleaned = cleaned.filter(F.col("shift").isNotNull() if kind == "shift" else F.col("shift").isNull())
     cleaned = cleaned.cache()
     _check_hours(spark, cleaned)
@@ -127,7 +134,7 @@ def _hours_run(spark: SparkSession, data_dir: str, kind: str, store: TableStore
     train = panel.densify(rate.filter(F.col("ds") <= F.lit(max_date)))
     _, pred = model.forecast(train, spec, ev, max_date)
     fc = cut_lineage(publish.mask_bounds(panel.mask_non_working(_forecast_frame(pred), FORECAST_COLS, hol), *FORECAST_COLS))
-    prev = _previous(spark, data_dir, store, f"published_{kind}_hours")
+    prev = _previous(spark, data_dir, store, f"published_{kind}_hours", seeded=not replay)
     vin, report = vintage.vintage_by_cutoff(prev, max_date)
     r = report.first()
     log.info("vintage cut-off %s, %s newly frozen", r["last_vintage_date"], r["frozen"])
@@ -145,6 +152,48 @@ def area_hours_forecast_run(spark: SparkSession, data_dir: str, store: TableStor
     return _hours_run(spark, data_dir, "unit", store, as_of, notify)
 
 
+def consecutive_weekly_runs(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: tuple[str, ...] = ("2026-10-12", "2026-10-19", "2026-10-26"),
+    store: TableStore | None = None,
+    notify=None,
+) -> DataFrame:
+    """Replay the weekly shift-hours run on several days in a row: all rows that each published, with ``run_date``.
+
+    Each run reads the table that the one before it published, so that its forecasts
+    become frozen vintages.  Shows what planners would have seen, week by week.
+    """
+    store = store or TableStore(spark, f"{output_root(spark)}/weekly_replay/{new_version()}")
+    published = []
+    for day in run_dates:
+        table = _hours_run(spark, data_dir, "shift", store, date.fromisoformat(str(day)), notify, replay=True)
+        published.append(table.select(F.lit(str(day)).cast("date").alias("run_date"), *PUBLISHED_COLUMNS))
+    return reduce(DataFrame.union, published)
+
+
+def save_models(
+    spark: SparkSession,
+    data_dir: str,
+    runs: tuple[tuple[str, str, bool], ...] = (("20261026_060000", "2026-10-26", True), ("20261102_060000", "2026-11-02", False)),
+    store: TableStore | None = None,
+) -> DataFrame:
+    """Fit and store a model per series for every weekly run, and list the stored models.
+
+    A run is (run id, day, whether org units are fitted too); it sees the days before its
+    own.  ``sources.models.forecast_from_stored`` forecasts each series from its latest.
+    """
+    store = store or TableStore(spark)
+    events = inputs.events(spark, data_dir)
+    for run_id, day, with_units in runs:
+        hours = inputs.hours_rates(spark, data_dir) if with_units else inputs.shift_hours_rates(spark, data_dir)
+        train = cut_lineage(hours.filter(F.col("ds") < F.lit(day).cast("date")))
+        origin = date.fromisoformat(day) - timedelta(days=1)
+        models.save_models(store, "series_models", run_id, model.fit(train, PRESETS["shift_hours"], events, origin=origin), train, origin)
+    own = models.stored_models(store, "series_models").filter(F.col("run_id").isin([r[0] for r in runs]))
+    return own.select("run_id", "ID", "train_end", F.col("n_days").alias("n_obs"), "is_latest")
+
+
 # ----------------------------------------------------------------------------- headcount run
 
 
@@ -168,7 +217,7 @@ def headcount_forecast_run(spark: SparkSession, data_dir: str, store: TableStore
     ev = inputs.events(spark, data_dir)
     train = masked.filter(F.col("ds") <= F.lit(split))
     specs = {"A": PRESETS["headcount_a"], "B": PRESETS["headcount_b"]}
-    models, pred = model.fit_by_group(train, specs, PRESETS["headcount_a"], ev, split)
+    fitted, pred = model.fit_by_group(train, specs, PRESETS["headcount_a"], ev, split)
     fc = publish.mask_implausible(_forecast_frame(pred), "Forecast", 0.65)
     fc = panel.mask_off_schedule(fc, ["Forecast"], sched)
     fc = cut_lineage(publish.mask_bounds(fc, *FORECAST_COLS))
@@ -185,14 +234,15 @@ def headcount_forecast_run(spark: SparkSession, data_dir: str, store: TableStore
     log.info("quality flag %s (ready %s, monitor %s, revise %s)", f["flag"], f["ready"], f["monitor"], f["revise"])
     shown = publish.fill_closed_days(table)
     written = _publish(spark, store, "published_headcount", shown, weekends_closed=False, snapshot=True, max_date=max_date)
-    _ledgers(spark, data_dir, store, stored, split, max_date, excluded_ids, evald, flag, t0, leaf)
+    _ledgers(spark, data_dir, store, stored, split, max_date, excluded_ids, evald, flag, t0, leaf, "headcount", [m for _, m in fitted])
     return written
 
 
-def _ledgers(spark, data_dir, store, stored, origin, max_date, excluded, evald, flag, t0, actuals):
-    """Forecast log (backfill, then append this run) and one run-history row."""
+def _ledgers(spark, data_dir, store, stored, origin, max_date, excluded, evald, flag, t0, actuals, job, fitted):
+    """Forecast log (backfill, then append this run) and the run's row in the history, which replaces one of the same job and day."""
     run_date = max_date + timedelta(days=2)
     run = {
+        "job": job,
         "run_id": run_date.strftime("%Y%m%d") + "_000000",
         "run_date": run_date,
         "model_version": f"ratecast-{__version__}",
@@ -201,7 +251,7 @@ def _ledgers(spark, data_dir, store, stored, origin, max_date, excluded, evald,
     prev_log, existed = store.read_or_empty("forecast_log", ledger.LOG_SCHEMA)
     base_log = prev_log if existed else inputs.forecast_log(spark, data_dir)
     updated = ledger.forecast_log_update(base_log.select(*ledger.LOG_COLUMNS), actuals, stored, run["run_id"], run_date, run["model_version"], origin)
-    store.replace("forecast_log", updated, partition_by=["run_date"])
+    logged = spark.read.parquet(store.replace("forecast_log", updated, partition_by=["run_date"]))
     windows = stored.agg(
         F.min("ds").alias("data_start"),
         F.lit(max_date).alias("data_end"),
@@ -210,10 +260,13 @@ def _ledgers(spark, data_dir, store, stored, origin, max_date, excluded, evald,
         F.max(F.when(F.col("forecast").isNotNull(), F.col("ds"))).alias("horizon_end"),
         F.count_distinct("series_id").cast("int").alias("series"),
     )
-    current = accuracy.accuracy(evald, "actual", "forecast")
+    # This run's forecasts have no actuals yet: score those that were in force on the days just observed.
+    scored = logged.join(stored.select("series_id").distinct(), "series_id", "left_semi").filter(F.col("ds").between(max_date - timedelta(days=30), max_date))
+    current = accuracy.accuracy(ledger.forecasts_in_force(scored), "actual_value", "forecast_value")
+    loss = reduce(DataFrame.union, [m.coefs.select("loss") for m in fitted]).agg(F.avg("loss").alias("loss"))
     frozen = accuracy.accuracy(evald)
     run["seconds"] = time.time() - t0
-    store.append("run_history", ledger.run_history(spark, run, windows, current, frozen, flag))
+    store.replace_part("run_history", f"{job}-{run['run_id']}", ledger.run_history(spark, run, windows, current, frozen, flag, loss))
 
 
 # ----------------------------------------------------------------------------- workbook run
@@ -258,7 +311,7 @@ def employee_forecast_run(spark: SparkSession, data_dir: str, store: TableStore
     _freshness(shift_rates, "ds", as_of, notify=notify)
     max_date = _last_observed(shift_rates)
     dense = panel.densify(shift_rates.select("ID", "ds", "y"))
-    _, pred = model.forecast(dense, PRESETS["employee"], inputs.events(spark, data_dir), max_date)
+    fitted, pred = model.forecast(dense, PRESETS["employee"], inputs.events(spark, data_dir), max_date)
     fc = cut_lineage(_forecast_frame(pred))
     prev = _previous(spark, data_dir, store, "published_employee")
     vin = vintage.vintage_on_actual(prev, shift_rates)
@@ -274,7 +327,7 @@ def employee_forecast_run(spark: SparkSession, data_dir: str, store: TableStore
     log.info("employee run accuracy: N=%s MAE=%s Bias=%s", acc["N"], acc["MAE"], acc["Bias"])
     written = _publish(spark, store, "published_employee", table, weekends_closed=False, snapshot=False, max_date=max_date)
     flag = accuracy.quality_flag(accuracy.series_verdicts(evald), evald)
-    _ledgers(spark, data_dir, store, stored_l, max_date, max_date, [], evald, flag, t0, shift_rates)
+    _ledgers(spark, data_dir, store, stored_l, max_date, max_date, [], evald, flag, t0, shift_rates, "employee", [fitted])
     return written
 
 

@@ -1,52 +1,48 @@
-"""CSV, JDBC and workbook sources.
+"""CSV and JDBC sources.
 
-CSV headers are trimmed and aliased; every row carries its file and its
-position in the file so that "the later row wins" rules stay deterministic
-after a shuffle.  JDBC reads run the query at the source and split it over
-executors when a numeric partition column is given.  Workbooks are read
-as whole files and parsed on the executors, one file per task.
+CSV files may differ in layout: each file's own header says where its columns
+are.  JDBC reads run the query at the source and split it over executors when a
+numeric partition column is given.
 """
 
 from __future__ import annotations
 
-import importlib.util
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
-def scan_csv(
-    spark: SparkSession,
-    paths: str | list[str],
-    schema: StructType | None = None,
-    aliases: dict[str, str] | None = None,
-) -> DataFrame:
-    """Headered CSV with trimmed column names, aliases and row positions.
+def scan_csv(spark: SparkSession, paths: str | list[str], columns: list[str], aliases: dict[str, str] | None = None, **options: str) -> DataFrame:
+    """Headered CSV files of any layout as one table of text columns and ``file``.
 
-    Without a schema every column is read as text, to be coerced by
-    ``clean.coerce_types``.  ``file`` and ``row_order`` give each row's
-    origin; ``row_order`` sorts rows of one file in file order and is taken
-    at the scan, before anything is shuffled.
+    ``columns`` are the wanted ones; white space around header names doesn't matter,
+    and ``aliases`` maps other names that files use to the wanted ones.  Columns in a
+    file that nobody asked for are ignored.  A file without a wanted column fails the
+    read, and the error names it.  Fields may hold line breaks, commas and doubled
+    quotes; their text comes back unchanged, an empty field as NULL.
+
+    Headers are read first, one small job per file; files of one layout are then
+    read together.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.csv(paths)
-    renamed = [c.strip() for c in df.columns]
-    df = df.toDF(*renamed)
-    if aliases:
-        df = df.withColumnsRenamed({k: v for k, v in aliases.items() if k in df.columns})
-    # Position inside the file without a per-file shuffle: the split's byte
-    # offset, then the increasing id inside the split (read order).
-    return df.select(
-        "*",
-        F.col("_metadata.file_path").alias("file"),
-        F.struct(
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-        ).alias("row_order"),
-    )
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **options)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv*").load(paths).select("path")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for (path,) in files.collect():
+        layouts.setdefault(tuple(reader.csv(path).columns), []).append(path)
+    tables = []
+    for header, same in layouts.items():
+        names = [(aliases or {}).get(h.strip(), h.strip()) for h in header]
+        missing = [c for c in columns if c not in names]
+        if missing:
+            raise ValueError(f"{same[0]}: no column {', '.join(missing)}")
+        text = reader.schema(StructType([StructField(h, StringType()) for h in header])).csv(same)
+        quoted = ["`" + h.replace("`", "``") + "`" for h in header]
+        tables.append(text.select(*[F.col(quoted[names.index(c)]).alias(c) for c in columns], F.col("_metadata.file_path").alias("file")))
+    if not tables:
+        raise ValueError(f"no CSV file under {paths}")
+    return reduce(DataFrame.union, tables)
 
 
 def scan_jdbc(
@@ -81,73 +77,3 @@ def scan_jdbc(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
-
-
-def _workbook_parser(columns: list[str]):
-    """Parse whole .xlsx files into text cells under the wanted column names."""
-
-    def parse(batches):
-        import io
-
-        import openpyxl
-        import pandas as pd
-
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                book = openpyxl.load_workbook(io.BytesIO(content), read_only=True, data_only=True)
-                n, found = 0, False
-                for sheet in book.worksheets:
-                    rows = sheet.iter_rows(values_only=True)
-                    # The header is the first row naming every wanted column; title rows above it and sheets without one are skipped.
-                    headers = (["" if v is None else str(v).strip() for v in row] for row in rows)
-                    names = next((names for names in headers if all(c in names for c in columns)), None)
-                    if names is None:
-                        continue
-                    found = True
-                    pos = [names.index(c) for c in columns]
-                    for n, row in enumerate(rows, start=n + 1):
-                        cells = [row[j] if j < len(row) else None for j in pos]
-                        if all(v is None for v in cells):
-                            continue
-                        text = [None if v is None else (v.isoformat() if hasattr(v, "isoformat") else str(v)) for v in cells]
-                        out.append((path.rsplit("/", 1)[-1], n, *text))
-                book.close()
-                if not found:
-                    raise ValueError(f"{path}: no sheet has a header row with columns {columns}")
-            yield pd.DataFrame(out, columns=["file_name", "row_no", *[f"c{i}" for i in range(len(columns))]])
-
-    return parse
-
-
-def scan_workbooks(
-    spark: SparkSession,
-    glob: str,
-    schema: str,
-    drop_cols: tuple[str, ...] = (),
-) -> DataFrame:
-    """Many .xlsx workbooks into one table with ``file_name`` and ``row_no``.
-
-    ``schema`` is a DDL list of the wanted columns by their header names
-    (``"Department string, Day date, Hours double"``).  Each file is read
-    whole (the ``binaryFile`` source) and parsed on an executor, so files
-    are spread over the cluster; the header is found per sheet, which
-    handles title rows above it.  Every sheet with the header is read, and
-    ``row_no`` goes on counting from one sheet to the next.  Cells arrive as text and are cast by
-    Spark (``try_cast``), so a bad cell becomes NULL instead of failing the
-    file.  Columns named in ``drop_cols`` are left out.  Needs ``openpyxl``
-    on the executors.
-    """
-    if importlib.util.find_spec("openpyxl") is None:
-        raise ImportError("scan_workbooks needs the openpyxl package on the driver and the executors")
-    drop = set(drop_cols)
-    fields = [(f.name, f.dataType) for f in StructType.fromDDL(schema).fields if f.name not in drop]
-    names = [n for n, _ in fields]
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(glob).select("path", "content")
-    text_schema = "file_name string, row_no bigint, " + ", ".join(f"c{i} string" for i in range(len(names)))
-    cells = files.mapInPandas(_workbook_parser(names), text_schema)
-    return cells.select(
-        "file_name",
-        "row_no",
-        *[F.expr(f"try_cast(c{i} AS {t.simpleString()})").alias(n) for i, (n, t) in enumerate(fields)],
-    )

@@ -130,16 +130,21 @@ class TableStore:
         writer.save(target)
         return target
 
-    def append(self, name: str, df: DataFrame) -> str:
-        """Append-only tables: every version folder is one appended batch."""
-        return self.replace(name, df)
+    def replace_part(self, name: str, part: str, df: DataFrame) -> str:
+        """Write one part of a table that many runs share; a part of that name is replaced, the others stay."""
+        return self.replace(f"{name}/{part}", df)
 
-    def read_appended(self, name: str, schema: StructType) -> DataFrame:
-        versions = self.versions(name)
-        if not versions:
+    def read_parts(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The current version of every part of a table."""
+        fs, jpath = self._fs(self.path(name))
+        found = [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+        paths = [p for p in (self.current_path(f"{name}/{part}") for part in sorted(found)) if p]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"table {name} has no committed part under {self.root}")
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path(name)}/v={v}" for v in versions]
-        return self.spark.read.format(self.fmt).schema(schema).load(paths)
+        reader = self.spark.read.format(self.fmt)
+        return (reader.schema(schema) if schema else reader).load(paths)
 
 
 def write_forecast_table(store: TableStore, name: str, df: DataFrame, measures: list[str]) -> tuple[str, int]:
@@ -164,29 +169,11 @@ def seed_table(store: TableStore, source: DataFrame | None, name: str, measure:
     Returns the total row count and the count of non-NULL ``measure`` of
     the resulting table; an existing table is left untouched.
     """
-    if not store.exists(name) and source is not None:
+    created = not store.exists(name) and source is not None
+    if created:
         store.replace(name, source)
     if not store.exists(name):
         return {"created": False, "rows": 0, "vintages": 0}
     current = store.read(name)
     counts = current.agg(F.count(F.lit(1)).alias("rows"), F.count(measure).alias("vintages")).first()
-    return {"created": True, "rows": int(counts["rows"]), "vintages": int(counts["vintages"])}
-
-
-def save_models(store: TableStore, name: str, models: DataFrame, run_id: str) -> str:
-    """Model coefficient rows for one run, partitioned by ``run_id``.
-
-    The latest model per series is ``max_by(coef, run_id)`` over the table.
-    """
-    return store.replace(name, models.withColumn("run_id", F.lit(run_id)), partition_by=["run_id"])
-
-
-def latest_models(models: DataFrame, key: list[str]) -> DataFrame:
-    """Newest model row per key of a table written by ``save_models``."""
-    cols = [c for c in models.columns if c not in key and c != "run_id"]
-    packed = F.struct(*[F.col(c) for c in cols])
-    return (
-        models.groupBy(*key)
-        .agg(F.max_by(packed, F.col("run_id")).alias("_m"), F.max("run_id").alias("run_id"))
-        .select(*key, "run_id", "_m.*")
-    )
+    return {"created": created, "rows": int(counts["rows"]), "vintages": int(counts["vintages"])}

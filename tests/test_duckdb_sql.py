@@ -13,6 +13,7 @@ from ratecast.plans import diagnostics, ingest, inputs, models, monitoring, publ
 CASES = [
     (monitoring.accuracy_overall, monitoring.ACCURACY_OVERALL_SQL),
     (monitoring.accuracy_by_horizon, monitoring.ACCURACY_BY_HORIZON_SQL),
+    (monitoring.compare_bias, monitoring.COMPARE_BIAS_SQL),
     (monitoring.monthly_bias, monitoring.MONTHLY_BIAS_SQL),
     (monitoring.weekly_errors, monitoring.WEEKLY_ERRORS_SQL),
     (monitoring.under_streak, monitoring.UNDER_STREAK_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (rates.hours_daily_rate, rates.HOURS_DAILY_RATE_SQL),
     (rates.headcount_daily_rate, rates.HEADCOUNT_DAILY_RATE_SQL),
     (rates.employee_shift_rates, rates.EMPLOYEE_SHIFT_RATES_SQL),
+    (rates.site_department_rates, rates.SITE_DEPARTMENT_RATES_SQL),
     (rates.weighted_group_totals, rates.WEIGHTED_GROUP_TOTALS_SQL),
     (rates.pooled_workbook_total, rates.POOLED_WORKBOOK_TOTAL_SQL),
     (rates.mean_total_series, rates.MEAN_TOTAL_SERIES_SQL),

@@ -86,14 +86,35 @@ def test_event_flags_and_future_events(spark):
     assert ("launch_minus_1", D(2026, 2, 7)) in win and ("launch_plus_1", D(2026, 2, 9)) in win
 
 
-def test_easter_and_nth_weekday(spark):
-    out = calendars.easter_events(spark, 2024, 2027).collect()
-    easter = sorted(r["ds"] for r in out if r["event"] == "easter")
-    assert easter == [D(2024, 3, 31), D(2025, 4, 20), D(2026, 4, 5), D(2027, 3, 28)]
-    us = calendars.country_holidays(spark, "US", 2026, 2026).collect()
-    names = {r["event"]: r["ds"] for r in us}
-    assert names["Thanksgiving"] == D(2026, 11, 26) and names["Memorial Day"] == D(2026, 5, 25)
-    assert names["Independence Day (observed)"] == D(2026, 7, 3)
+def test_national_holidays_of_known_years(spark):
+    found = {(r["country"], r["ds"]): (r["holiday"], r["observed"]) for r in calendars.national_holidays(spark, 2021, 2026).collect()}
+    # Federal holidays of 2021 and 2022; the New Year's Day of 2022 is a Saturday, so it is kept on the last day of 2021.
+    us = sorted(ds for c, ds in found if c == "US" and ds.year in (2021, 2022))
+    assert us == [
+        D(2021, 1, 1), D(2021, 1, 18), D(2021, 2, 15), D(2021, 5, 31), D(2021, 6, 18), D(2021, 6, 19), D(2021, 7, 4), D(2021, 7, 5), D(2021, 9, 6),
+        D(2021, 10, 11), D(2021, 11, 11), D(2021, 11, 25), D(2021, 12, 24), D(2021, 12, 25), D(2021, 12, 31),
+        D(2022, 1, 1), D(2022, 1, 17), D(2022, 2, 21), D(2022, 5, 30), D(2022, 6, 19), D(2022, 6, 20), D(2022, 7, 4), D(2022, 9, 5),
+        D(2022, 10, 10), D(2022, 11, 11), D(2022, 11, 24), D(2022, 12, 25), D(2022, 12, 26),
+    ]
+    assert found["US", D(2021, 12, 31)] == ("New Year's Day", True) and found["US", D(2022, 1, 1)] == ("New Year's Day", False)
+    assert sum(c == "IT" and ds.year == 2025 for c, ds in found) == 12 and sum(c == "IT" and ds.year == 2026 for c, ds in found) == 13
+    assert ("MX", D(2024, 10, 1)) in found and ("MX", D(2025, 10, 1)) not in found
+    easter = sorted(ds for (c, ds), (name, _) in found.items() if name == "Pasqua")
+    assert easter == [D(2021, 4, 4), D(2022, 4, 17), D(2023, 4, 9), D(2024, 3, 31), D(2025, 4, 20), D(2026, 4, 5)]
+
+
+def test_the_event_calendar_is_extended_once(spark):
+    rules = spark.createDataFrame([calendars.easter("good_friday", -2), calendars.nth("last_monday", 5, calendars.MONDAY, -1), calendars.fixed("leap", 2, 29)], calendars.RULE_SCHEMA)
+    listed = [
+        ("good_friday", D(2025, 4, 18), None), ("good_friday", D(2027, 3, 1), None), ("good_friday", D(2027, 3, 26), "R1"),
+        ("last_monday", D(2030, 5, 27), None), ("Good_Friday", D(2025, 4, 18), None), ("leap", D(2024, 2, 29), "R1"), ("leap", D(2024, 2, 29), "R1"),
+    ]
+    first = calendars.extend_calendar(spark.createDataFrame(listed, "event string, ds date, region string"), rules, 2028)
+    new = {tuple(r)[:3] for r in first.filter("added").collect()}
+    # A wrong listed date stays; each region goes on from its own first year; no 29 February, no date.
+    assert new == {("good_friday", D(2026, 4, 3), None), ("good_friday", D(2028, 4, 14), None), ("good_friday", D(2028, 4, 14), "R1"), ("leap", D(2028, 2, 29), "R1")}
+    assert first.filter("NOT added").count() == 6
+    assert calendars.extend_calendar(first, rules, 2028).filter("added").count() == 0
 
 
 def test_freshness_boundary(spark):
@@ -267,53 +288,39 @@ def test_audit_counts_every_rule(spark):
     assert got == {"column_list": 0, "current_order": 1, "vintage_order": 0, "current_range": 1, "orphan_bound": 1, "weekend_forecast": 1}
 
 
-def test_workbook_parser_reads_every_sheet_with_the_header(monkeypatch):
-    import sys
-    from types import SimpleNamespace
-
-    import pandas as pd
-
-    from ratecast.sources.files import _workbook_parser
-
-    # A made-up workbook in place of a parsed file: notes first, then two data sheets, one with 13 title rows.
-    sheets = [
-        [("Notes",), ("none",)],
-        [*[("title",)] * 13, ("Department", "Day"), ("Press", "2024-01-02"), (None, None), ("Total", None)],
-        [("Day", "Department"), ("2024-01-03", "Paint")],
-    ]
-    book = SimpleNamespace(worksheets=[SimpleNamespace(iter_rows=lambda values_only, rows=rows: iter(rows)) for rows in sheets], close=lambda: None)
-    monkeypatch.setitem(sys.modules, "openpyxl", SimpleNamespace(load_workbook=lambda *_, **__: book))
-    files = pd.DataFrame({"path": ["x/a.xlsx"], "content": [b""]})
-    (got,) = _workbook_parser(["Department", "Day"])([files])
-    assert [tuple(r) for r in got.itertuples(index=False)] == [("a.xlsx", 1, "Press", "2024-01-02"), ("a.xlsx", 3, "Total", None), ("a.xlsx", 4, "Paint", "2024-01-03")]
-    with pytest.raises(ValueError, match="no sheet"):
-        list(_workbook_parser(["Department", "Hours"])([files]))
-
-
-def test_scan_workbooks_finds_the_header_below_title_rows(spark, tmp_path):
-    openpyxl = pytest.importorskip("openpyxl")
-    from ratecast.sources.files import scan_workbooks
-
-    # Two made-up monthly workbooks: one with two title rows above the header.
-    for name, title_rows in (("plant_a_2024_01.xlsx", 2), ("plant_b_2024_01.xlsx", 0)):
-        book = openpyxl.Workbook()
-        sheet = book.active
-        for i in range(title_rows):
-            sheet.append([f"title {i}"])
-        sheet.append(["Department", "Day", "Absent", "Notes"])
-        sheet.append(["Press", dt.date(2024, 1, 2), 3.5, "x"])
-        sheet.append([None, dt.date(2024, 1, 3), "n/a", None])
-        sheet.append([None, None, None, None])
-        sheet.append(["Total", None, 3.5, None])
-        book.save(tmp_path / name)
-    df = scan_workbooks(spark, str(tmp_path), "Department string, Day date, Absent double, Notes string", drop_cols=("Notes",))
-    assert df.columns == ["file_name", "row_no", "Department", "Day", "Absent"]
-    got = sorted(df.collect(), key=lambda r: (r["file_name"], r["row_no"]))
-    assert [(r["file_name"], r["row_no"], r["Department"], r["Day"], r["Absent"]) for r in got] == [
-        ("plant_a_2024_01.xlsx", 1, "Press", dt.date(2024, 1, 2), 3.5),
-        ("plant_a_2024_01.xlsx", 2, None, dt.date(2024, 1, 3), None),
-        ("plant_a_2024_01.xlsx", 4, "Total", None, 3.5),
-        ("plant_b_2024_01.xlsx", 1, "Press", dt.date(2024, 1, 2), 3.5),
-        ("plant_b_2024_01.xlsx", 2, None, dt.date(2024, 1, 3), None),
-        ("plant_b_2024_01.xlsx", 4, "Total", None, 3.5),
-    ]
+def test_a_scope_excludes_pairs_with_missing_values(spark):
+    rows = spark.createDataFrame([("a", "1", D(2026, 1, 1)), ("a", None, D(2026, 1, 1)), ("b", None, D(2026, 1, 2)), ("c", "1", D(2025, 1, 1))], "unit string, shift string, ds date")
+    gone = spark.createDataFrame([("a", None)], "unit string, shift string")
+    assert sorted(r["unit"] for r in clean.filter_scope(rows, exclude=gone).collect()) == ["a", "b", "c"]
+    assert [r["unit"] for r in clean.filter_scope(rows, {"unit": ["a", "c"], "shift": None}, gone, "2026-01-01").collect()] == ["a"]
+
+
+def test_forecasts_in_force_come_from_each_series_newest_run(spark):
+    schema = "run string, series_id string, ds date, yhat1 double, `yhat1 5%` double, `yhat1 50.0%` double, `yhat1 95,0 %` double, yhat2 double, `yhat2 5%` double, `yhat2 95%` double"
+    none = (None, None, None, None)
+    raw = spark.createDataFrame([
+        ("r1", "a", D(2026, 1, 1), 0.9, 0.8, 0.9, 1.0, *none[:3]),
+        ("r2", "a", D(2026, 1, 2), 0.3, 0.4, 0.3, 7.0, *none[:3]),
+        ("r2", "a", D(2026, 1, 3), *none, 0.2, 0.1, float("nan")),
+        ("r1", "b", D(2026, 1, 2), *none, None, 0.1, 0.2),
+    ], schema)
+    got = sorted(map(tuple, publish.extract_latest(raw, ["run"]).collect()), key=str)
+    assert got == [("r1", "b", D(2026, 1, 2), None, None, None), ("r2", "a", D(2026, 1, 2), 0.3, 0.3, 1.0), ("r2", "a", D(2026, 1, 3), 0.2, 0.1, None)]
+    one = publish.extract_direct(raw.filter("run = 'r1' AND series_id = 'a'"), "Forecast").first()
+    assert (one["Forecast"], one["Forecast_Lower"], one["Forecast_Upper"]) == (0.9, 0.8, 1.0)
+    with pytest.raises(ValueError, match="yhat1 has fewer than two"):
+        publish.extract_direct(raw.drop("yhat1 5%", "yhat1 50.0%"))
+    with pytest.raises(ValueError, match="no point column"):
+        publish.extract_latest(raw.drop("yhat1", "yhat2"), ["run"])
+
+
+def test_bias_counts_model_and_last_year_apart(spark):
+    day = dt.timedelta(days=1)
+    end = D(2026, 10, 30)  # a Friday
+    rows = [("a", end - k * day, 0.1, 0.1 + 0.01 * (k < 5)) for k in range(28)] + [("a", end - (364 + k) * day, 0.2, None) for k in range(3)]
+    rows += [("b", end, 1.0, 0.5), ("b", end - 30 * day, 0.1, 0.5)]
+    df = spark.createDataFrame(rows, "series_id string, ds date, actual double, forecast_vintage double")
+    holidays = spark.createDataFrame([(end - day,)], "ds date")
+    got = {r["series_id"]: tuple(r)[1:] for r in accuracy.compare_bias(df, holidays).collect()}
+    assert got["a"] == (28, 2, 0.0018, 0.1, -0.0982, "model") == got[None]
+    assert got["b"] == (0, 0, None, None, None, None)
