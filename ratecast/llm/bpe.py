@@ -30,7 +30,7 @@ from ratecast.llm.tokens import ChunkCoder, PreSplitter
 from ratecast.llm.words import coded_words, slices
 
 NEVER = 1 << 60
-CACHED_ARCS = 300_000
+CACHED_ARCS = 100_000
 
 
 class MergeAutomaton:
@@ -38,22 +38,29 @@ class MergeAutomaton:
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], end: str = "") -> None:
         self.vocabulary, self.end = vocabulary, end
-        self.longest = max(map(len, vocabulary), default=1)
         self.closed: dict[tuple[str, str], int] = {}
         self.gadgets: dict[str, tuple[int, str, str]] = {}
         for step, (left, right) in enumerate(merges):
             self.closed.setdefault((left, right), step)
             self.gadgets.setdefault(left + right, (step, left, right))
-        self.arcs: dict[tuple[str, str], bool] = {}
+        self.labels = {i: label for label, i in vocabulary.items()}
+        self.size = max(vocabulary.values(), default=0) + 1
+        self.arcs: dict[int, bool] = {}
+        # Endings of all labels, with the token where one is a whole label: going back from a symbol while
+        # the text is an ending finds every arc that can spell it.
         self.built: dict[str, bool] = {}
+        labels = [x for x in vocabulary if self._is_built(x)]
+        self.endings = dict.fromkeys((x[k:] for x in labels for k in range(1, len(x))), -1) | {x: vocabulary[x] for x in labels}
+        self.built = {}
 
-    def follows(self, left: str, right: str) -> bool:
+    def follows(self, left: int, right: int) -> bool:
         """Whether the arc ``right`` leaves the state of ``left`` once all merges are in."""
-        known = self.arcs.get((left, right))
+        cell = left * self.size + right
+        known = self.arcs.get(cell)
         if known is None:
             if len(self.arcs) >= CACHED_ARCS:
                 self.arcs.clear()
-            known = self.arcs[left, right] = self._open(left, right, NEVER)
+            known = self.arcs[cell] = self._open(self.labels[left], self.labels[right], NEVER)
         return known
 
     def _open(self, left: str, right: str, until: int) -> bool:
@@ -79,33 +86,52 @@ class MergeAutomaton:
 
     def path(self, word: str) -> list[str]:
         """The labels of the arcs that spell ``word``, the end mark in the last one."""
-        last: list[str] = [""] * (len(word) + 1)
-        for stop in range(1, len(word) + 1):
-            for start in range(max(0, stop - self.longest), stop):
-                label = word[start:stop] + (self.end if stop == len(word) else "")
-                if label in self.vocabulary and (not start or last[start] and self.follows(last[start], label)) and self._is_built(label):
-                    last[stop] = label
-                    break
+        return [self.labels[i] for i in self.tokens(word)]
+
+    def tokens(self, word: str) -> list[int]:
+        """The same path as token ids."""
+        endings, arcs, size, n = self.endings.get, self.arcs.get, self.size, len(word)
+        came: list[int] = [-1] * (n + 1)  # the arc that ends after each symbol, and where it starts
+        begin = [0] * (n + 1)
+        for stop in range(1, n + 1):
+            end = self.end if stop == n else ""
+            start, fitting = stop - 1, []
+            while start >= 0 and (token := endings(word[start:stop] + end)) is not None:
+                if token >= 0 and (not start or came[start] >= 0):
+                    fitting.append((start, token))
+                start -= 1
+            for start, token in reversed(fitting):
+                if start:
+                    known = arcs(came[start] * size + token)
+                    if not (self.follows(came[start], token) if known is None else known):
+                        continue
+                came[stop], begin[stop] = token, start
+                break
             else:
-                if stop == len(word) or word[stop - 1] not in self.vocabulary:
+                if stop == n or word[stop - 1] not in self.vocabulary:
                     raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
-        labels, stop = [], len(word)
+        found, stop = [], n
         while stop:
-            labels.append(last[stop])
-            stop -= len(last[stop]) - (len(self.end) if len(labels) == 1 else 0)
-        return labels[::-1]
+            found.append(came[stop])
+            stop = begin[stop]
+        return found[::-1]
 
 
 @lru_cache(maxsize=2)
-def automaton_coder(tokenizer_json: str) -> tuple[ChunkCoder, dict[int, str]]:
-    """Chunks coded by the automaton of a tokenizer file, and the label of each id; one per worker process."""
+def automaton_coder(tokenizer_json: str) -> ChunkCoder:
+    """Chunks coded by the automaton of a tokenizer file, as ids, decimal ids and labels; one per worker process."""
     model = json.loads(tokenizer_json)["model"]
     vocabulary = model["vocab"]
     merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
     automaton = MergeAutomaton(vocabulary, merges, model["end_of_word_suffix"] or "")
     split = PreSplitter(tokenizer_json)
     labels = {i: label for label, i in (vocabulary | split.special).items()}
-    return ChunkCoder(split, lambda word: [vocabulary[x] for x in automaton.path(word)]), labels
+
+    def finish(ids: Iterator[int]) -> tuple[tuple[int, ...], str, str]:
+        ids = tuple(ids)
+        return ids, " ".join(map(str, ids)), " ".join([labels[i] for i in ids])
+
+    return ChunkCoder(split, lambda words: list(map(automaton.tokens, words)), finish=finish)
 
 
 def encode_decode(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -131,26 +157,27 @@ def _coded(docs: DataFrame, tokenizer_json: str, id_column: str, text_column: st
     sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, labels = automaton_coder(shared.value)
+        coder = automaton_coder(shared.value)
         for batch in batches:
             for part in slices(batch, text_column, 2_000_000):
                 codes, words, bounds = coded_words(part.column(text_column))
-                each = [coder(w) for w in words.to_pylist()] or [()]
+                each, decimal, spelt = zip(*coder(words.to_pylist())) if len(words) else ([()], [""], [""])
                 sizes = np.fromiter(map(len, each), np.int64, len(each))
                 # A chunk of nothing but Unicode white space has no tokens and must not leave a space behind.
                 full = sizes[codes] > 0
                 codes, bounds = codes[full], np.r_[0, np.cumsum(full)][bounds]
                 ends = np.r_[0, np.cumsum(sizes[codes])][bounds]
                 spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
-                spelt = np.array([" ".join([labels[i] for i in x]) for x in each], object)
+                spelt = np.array(spelt, object)
                 decoded = [" ".join(spelt[codes[a:b]]) for a, b in spans]
                 if digests:
-                    decimal = np.array([" ".join(map(str, x)) for x in each], object)
+                    decimal = np.array(decimal, object)
                     ids, decoded = pa.array([sha(" ".join(decimal[codes[a:b]])) for a, b in spans], pa.string()), list(map(sha, decoded))
                 else:
                     flat = np.fromiter(chain.from_iterable(each[c] for c in codes.tolist()), np.int32, int(ends[-1]))
                     ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
                 yield pa.RecordBatch.from_arrays([part.column(id_column), pa.array(np.diff(ends)), ids, pa.array(decoded, pa.string())], names=names)
+        coder.forget()
 
     kind = source.schema[id_column].dataType.simpleString()
     return source.mapInArrow(run, f"`{id_column}` {kind}, n_tokens long, {names[2]} {'string' if digests else 'array<int>'}, {names[3]} string")

@@ -92,6 +92,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id_c
                 block = {"part": part, "ids_before": before, "n_ids": len(ids), "doc_ids": rows.column("id"), "ends": ends, "words": words.tobytes(), "escapes": escapes.tobytes()}
                 yield pa.RecordBatch.from_pylist([block | {"doc_ids": block["doc_ids"].to_pylist(), "ends": ends.tolist()}], schema=layout)
                 before += len(ids)
+        coder.forget()
 
     layout = pa.schema([("part", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("words", pa.binary()), ("escapes", pa.binary())])
     ordered = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).repartitionByRange("id").sortWithinPartitions("id", "text")

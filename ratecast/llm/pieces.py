@@ -77,19 +77,20 @@ class PieceCounter:
 
 @lru_cache(maxsize=2)
 def _coder(tokenizer_json: str) -> ChunkCoder:
-    """Codes each pre-split word as one number: its count of pieces."""
+    """Codes each pre-split word as one number: its count of pieces; a special token is one."""
     model = json.loads(tokenizer_json)["model"]
     end = model["end_of_word_suffix"] or ""
     bare = {x.removesuffix(end) if end else x for x in model["vocab"]}
     count = PieceCounter([*bare, *("##" + x for x in bare)])
-    return ChunkCoder(PreSplitter(tokenizer_json), lambda word: [count(word)])
+    return ChunkCoder(PreSplitter(tokenizer_json), lambda words: [(count(w),) for w in words], special=lambda _: 1)
 
 
 def piece_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Words and greedy word pieces of every whole text, over the vocabulary of a tokenizer file.
 
     Returns one row per input row: the id column, ``n_words`` and ``n_pieces``.
-    Words are what the file's own pre-tokenizer makes.  A null or blank text has
+    Words are what the file's own pre-tokenizer makes;
+    a special token is one word and one piece.  A null or blank text has
     none of either.  Repeated rows give repeated results; other columns are
     ignored.
     """
@@ -103,6 +104,7 @@ def piece_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
                 counts, bounds = encode_texts(part.column(text_column), coder)
                 total = np.r_[0, np.cumsum(counts, dtype=np.int64)][bounds]
                 yield pa.RecordBatch.from_arrays([part.column(id_column), pa.array(np.diff(bounds)), pa.array(np.diff(total))], names=[id_column, "n_words", "n_pieces"])
+        coder.forget()
 
     kind = source.schema[id_column].dataType.simpleString()
     return source.mapInArrow(run, f"`{id_column}` {kind}, n_words long, n_pieces long")

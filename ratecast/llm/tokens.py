@@ -1,8 +1,8 @@
 """Whole texts to token ids, one distinct chunk at a time.
 
 Texts are cut at ASCII white space, where no token of the supported files can
-cross, and each distinct chunk of a slice is coded once.  Codes of common
-chunks stay in a bounded cache for the life of the worker process.
+cross, and each distinct chunk of a slice is coded once.  Codes stay in bounded
+caches.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -21,6 +21,9 @@ from tokenizers import Tokenizer
 from ratecast.llm.words import coded_words
 
 CACHED_CHUNKS = 200_000
+CACHED_PIECES = 150_000
+# Spark runs a task on every core already.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
 
@@ -62,37 +65,50 @@ class PreSplitter:
 
 
 class ChunkCoder:
-    """Codes chunks by coding their pieces; both are cached up to ``CACHED_CHUNKS`` entries."""
-
-    def __init__(self, split: PreSplitter, code: Callable[[str], Iterable[int]]) -> None:
-        self.split, self.code = split, code
-        self.chunks: dict[str, tuple[int, ...]] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
-
-    def __call__(self, chunk: str) -> tuple[int, ...]:
-        known = self.chunks.get(chunk)
-        if known is None:
-            if len(self.chunks) >= CACHED_CHUNKS:
-                self.chunks.clear()
-            known = self.chunks[chunk] = tuple(chain.from_iterable(map(self._part, self.split(chunk))))
-        return known
-
-    def _part(self, piece: str) -> tuple[int, ...]:
-        known = self.parts.get(piece)
-        if known is None:
-            if len(self.parts) >= CACHED_CHUNKS:
-                self.parts.clear()
-            special = self.split.special.get(piece)
-            known = self.parts[piece] = tuple(self.code(piece)) if special is None else (special,)
-        return known
+    """Codes distinct chunks by coding their distinct pieces, many at a time.
+
+    ``code`` codes a list of pieces, ``special`` the id of a special token, and ``finish`` makes
+    the result for a chunk from the codes of its pieces.  Pieces are few and stay known
+    to the worker process; chunks are many and are forgotten when a task ends.
+    """
+
+    def __init__(self, split: PreSplitter, code: Callable[[list[str]], Iterable[Sequence[int]]], special: Callable[[int], int] = int, finish: Callable = tuple) -> None:
+        self.split, self.code, self.special, self.finish = split, code, special, finish
+        self.chunks: dict[str, tuple] = {}
+        self.pieces: dict[str, Sequence[int]] = {}
+
+    def __call__(self, chunks: list[str]) -> list[tuple]:
+        known = self.chunks
+        pieces = {c: self.split(c) for c in chunks if c not in known}
+        self._learn(set(chain.from_iterable(pieces.values())))
+        new = {c: self.finish(chain.from_iterable(map(self.pieces.__getitem__, own))) for c, own in pieces.items()}
+        coded = [new[c] if c in new else known[c] for c in chunks]
+        if len(known) + len(new) > CACHED_CHUNKS:
+            known.clear()
+        known.update(new)
+        return coded
+
+    def _learn(self, pieces: set[str]) -> None:
+        if len(self.pieces) + len(pieces) > CACHED_PIECES:
+            self.pieces.clear()
+        marks = self.split.special
+        self.pieces.update((p, (self.special(marks[p]),)) for p in pieces if p in marks)
+        new = [p for p in pieces if p not in self.pieces]
+        self.pieces.update(zip(new, self.code(new)))
+
+    def forget(self) -> None:
+        """At the end of a task: worker processes live on, and their memory counts against the next one."""
+        self.chunks = {}
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)
 def library_coder(tokenizer_json: str) -> ChunkCoder:
     """Chunks coded by the tokenizers library; one per worker process and file."""
     split = PreSplitter(tokenizer_json)
-    model = split.tokenizer.model
-    return ChunkCoder(split, lambda piece: [t.id for t in model.tokenize(piece)])
+    # The model alone: the pieces are split already.
+    bare = Tokenizer(split.tokenizer.model)
+    return ChunkCoder(split, lambda pieces: [e.ids for e in bare.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
 def encode_texts(texts: pa.Array, coder: ChunkCoder) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +116,7 @@ def encode_texts(texts: pa.Array, coder: ChunkCoder) -> tuple[np.ndarray, np.nda
     codes, words, bounds = coded_words(texts)
     if not len(codes):
         return np.zeros(0, np.uint32), bounds
-    each = [coder(w) for w in words.to_pylist()]
+    each = coder(words.to_pylist())
     sizes = np.fromiter(map(len, each), np.int64, len(each))
     ids = np.fromiter(chain.from_iterable(each), np.uint32, int(sizes.sum()))
     firsts = np.cumsum(sizes) - sizes

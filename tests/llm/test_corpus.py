@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import random
 import re
 import zlib
@@ -81,6 +82,33 @@ def test_piece_counts_match_greedy_splitting():
         assert count(word) == n
 
 
+def test_piece_counts_of_whole_texts(docs, texts):
+    file = read_tokenizer()
+    library, model = Tokenizer.from_str(file), json.loads(file)["model"]
+    vocabulary = {x.removesuffix(model["end_of_word_suffix"]) for x in model["vocab"]}
+    special = "<|endoftext|>"
+
+    def greedy(word: str) -> int:
+        at = n = 0
+        while at < len(word):
+            end = next((e for e in range(min(len(word), at + 60), at, -1) if word[at:e] in vocabulary), None)
+            if end is None:
+                return 1
+            at, n = end, n + 1
+        return n
+
+    def counted(text: str | None) -> tuple[int, int]:
+        counts = []
+        for k, part in enumerate((text or "").split(special)):
+            counts += [1] * (k > 0)  # a special token is one piece
+            counts += [greedy(w) for w, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(part))] if part else []
+        return len(counts), sum(counts)
+
+    known = {t: counted(t) for _, t in texts}
+    got = sorted(map(tuple, pieces.piece_counts(docs, file).collect()))
+    assert got == sorted((i, *known[t]) for i, t in texts)
+
+
 def test_packed_ids_round_trip():
     rng = np.random.default_rng(4)
     for ids in ([], [0], [2**64 - 1, 1, 2**60, 2**60 - 1], [0] * 500, rng.integers(0, 2 ** rng.integers(1, 60, 5000))):
