@@ -62,10 +62,13 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES
     first = cut_lineage(known.where(F.col("size") >= min_revisit_bytes).groupBy("sha").agg(F.min("id").alias("first")))
     # Only ids and digests meet on the digest, which one payload may share among very many records.
     again = known.join(first, "sha").where(F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first")))
-    again = again.select(F.col("id").alias("of"), F.col("sha").alias("of_sha"), "first").distinct()
+    name = F.concat(F.coalesce(F.col("id").cast("string"), F.lit("-")), F.lit("/"), "sha")
+    again = again.select(name.alias("of"), "first").distinct()
     total = known.agg(F.sum("size")).first()[0] or 0
     files = max(records.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ARCHIVE_BYTES))
-    decided = records.join(again, F.col("id").eqNullSafe(F.col("of")) & (F.col("sha") == F.col("of_sha")), "left")
+    # Both sides are dealt to the files before they meet, so payloads are shuffled once.
+    dealt = records.withColumn("name", name).repartition(files, "name")
+    decided = dealt.join(again.repartition(files, "of").hint("shuffle_hash"), F.col("name") == F.col("of"), "left")
     decided = decided.select("id", "uri", "sha", "size", "first", F.when(F.col("first").isNull(), F.col("payload")).alias("payload"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -103,7 +106,7 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES
                         held, n = [], 0
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], names=["value"])
 
-    rows = decided.repartition(files, "id", "sha").mapInArrow(run, "value binary")
+    rows = decided.mapInArrow(run, "value binary")
     with settings(rows.sparkSession, SHUFFLES_GO):
         rows.select(F.col("value").cast("string")).write.options(lineSep=GAP.decode(), compression="gzip").text(path)
 
