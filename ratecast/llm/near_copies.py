@@ -16,6 +16,7 @@ Every comparison that decides is made on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -32,6 +33,7 @@ BAND = 1.6
 DENSE_BITS = ((1_500, 1 << 10), (6_000, 1 << 12), (1 << 62, 1 << 14))
 GROUP_ROWS = 512
 HUB_ROWS = 256
+PASSES = 4
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -218,8 +220,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: st
     table = kept(source.mapInArrow(_sets(size, percent), "id long, sig long, n long, node long, keys array<long>"))
     # Equal sets are one node from here on, however many texts have them.
     nodes = kept(table.where("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.min(F.struct("id", "sig")).alias("one"), *[F.min(order).alias(c) for c in lead]))
-    parts = table.select(F.explode("keys").alias("key"), "node").repartition("key").sortWithinPartitions("key", "node")
-    shared = kept(parts.mapInArrow(_shared, "key long, node long"))
+    # Sketches have many parts, and equal ones meet in one pass: only a share of them is on disk at a time.
+    passes = []
+    for k in range(PASSES):
+        parts = table.select(F.explode(F.filter("keys", lambda x: F.pmod(x, F.lit(PASSES)) == k)).alias("key"), "node")
+        passes.append(kept(parts.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long")))
+    shared = reduce(DataFrame.union, passes)
     rank = shared.groupBy("node").agg(F.count("*").alias("parts"))
     # Most parts are shared by the same few sets as other parts: one of those is enough.
     members = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"members{seed}") for seed in (0, 1)]

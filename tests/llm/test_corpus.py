@@ -142,6 +142,17 @@ def test_archives_round_trip_in_chunks(spark, tmp_path):
         assert all(len(c["chunk"]) <= 1000 for c in own)
 
 
+def test_archives_of_repeated_and_nameless_rows(spark, tmp_path):
+    rows = [(2, b"same"), (2, b"same"), (5, b"same"), (None, b"same"), (None, b"alone"), (7, None)]
+    table = spark.createDataFrame([(i, "http://example.com", p) for i, p in rows], "id long, uri string, payload binary")
+    warc.write_archives(table, str(tmp_path / "warc"))
+    got = [(r["source_id"], r["record_type"], r["refers_to"], r["bytes_so_far"]) for r in warc.read_archives(spark, str(tmp_path / "warc")).where("is_last").collect()]
+    want = [(2, "response", None, 4)] * 2 + [(5, "revisit", 2, 4), (None, "revisit", 2, 4), (None, "response", None, 5), (7, "response", None, 0)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    warc.write_archives(table.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(5)
     x = rng.integers(-50, 50, (700, 6))
