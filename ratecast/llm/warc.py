@@ -65,7 +65,9 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES
     name = F.concat(F.coalesce(F.col("id").cast("string"), F.lit("-")), F.lit("/"), "sha")
     again = again.select(name.alias("of"), "first").distinct()
     total = known.agg(F.sum("size")).first()[0] or 0
-    files = max(records.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ARCHIVE_BYTES))
+    # With fewer partitions than the session asks for, the join would shuffle once more.
+    spark = records.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / ARCHIVE_BYTES))
     # Both sides are dealt to the files before they meet, so payloads are shuffled once.
     dealt = records.withColumn("name", name).repartition(files, "name")
     decided = dealt.join(again.repartition(files, "of").hint("shuffle_hash"), F.col("name") == F.col("of"), "left")
