@@ -20,14 +20,13 @@ import hashlib
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ratecast.llm.tokens import ChunkCoder, PreSplitter
-from ratecast.llm.words import coded_words, slices
+from ratecast.llm.tokens import PieceCoder, PreSplitter, encode_texts
+from ratecast.llm.words import slices
 
 NEVER = 1 << 60
 CACHED_ARCS = 100_000
@@ -118,20 +117,15 @@ class MergeAutomaton:
 
 
 @lru_cache(maxsize=2)
-def automaton_coder(tokenizer_json: str) -> ChunkCoder:
-    """Chunks coded by the automaton of a tokenizer file, as ids, decimal ids and labels; one per worker process."""
+def automaton_coder(tokenizer_json: str) -> tuple[PieceCoder, np.ndarray, np.ndarray]:
+    """Pieces coded by the automaton of a tokenizer file, with every id in decimals and as label; one per worker process."""
     model = json.loads(tokenizer_json)["model"]
-    vocabulary = model["vocab"]
     merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-    automaton = MergeAutomaton(vocabulary, merges, model["end_of_word_suffix"] or "")
+    automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
     split = PreSplitter(tokenizer_json)
-    labels = {i: label for label, i in (vocabulary | split.special).items()}
-
-    def finish(ids: Iterator[int]) -> tuple[tuple[int, ...], str, str]:
-        ids = tuple(ids)
-        return ids, " ".join(map(str, ids)), " ".join([labels[i] for i in ids])
-
-    return ChunkCoder(split, lambda words: list(map(automaton.tokens, words)), finish=finish)
+    spelt = {i: label for label, i in (model["vocab"] | split.special).items()}
+    every = range(max(spelt, default=-1) + 1)
+    return PieceCoder(split, automaton.tokens), np.array(list(map(str, every)), object), np.array([spelt.get(i, "") for i in every], object)
 
 
 def encode_decode(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -157,27 +151,18 @@ def _coded(docs: DataFrame, tokenizer_json: str, id_column: str, text_column: st
     sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = automaton_coder(shared.value)
+        coder, decimals, labels = automaton_coder(shared.value)
         for batch in batches:
             for part in slices(batch, text_column, 2_000_000):
-                codes, words, bounds = coded_words(part.column(text_column))
-                each, decimal, spelt = zip(*coder(words.to_pylist())) if len(words) else ([()], [""], [""])
-                sizes = np.fromiter(map(len, each), np.int64, len(each))
-                # A chunk of nothing but Unicode white space has no tokens and must not leave a space behind.
-                full = sizes[codes] > 0
-                codes, bounds = codes[full], np.r_[0, np.cumsum(full)][bounds]
-                ends = np.r_[0, np.cumsum(sizes[codes])][bounds]
+                ids, bounds = encode_texts(part.column(text_column), coder)
                 spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
-                spelt = np.array(spelt, object)
-                decoded = [" ".join(spelt[codes[a:b]]) for a, b in spans]
+                decoded = (" ".join(labels[ids[a:b]]) for a, b in spans)
                 if digests:
-                    decimal = np.array(decimal, object)
-                    ids, decoded = pa.array([sha(" ".join(decimal[codes[a:b]])) for a, b in spans], pa.string()), list(map(sha, decoded))
+                    listed, decoded = pa.array([sha(" ".join(decimals[ids[a:b]])) for a, b in spans], pa.string()), map(sha, decoded)
                 else:
-                    flat = np.fromiter(chain.from_iterable(each[c] for c in codes.tolist()), np.int32, int(ends[-1]))
-                    ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
-                yield pa.RecordBatch.from_arrays([part.column(id_column), pa.array(np.diff(ends)), ids, pa.array(decoded, pa.string())], names=names)
-        coder.forget()
+                    listed = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column(id_column), pa.array(np.diff(bounds)), listed, pa.array(list(decoded), pa.string())], names=names)
+        pa.default_memory_pool().release_unused()
 
     kind = source.schema[id_column].dataType.simpleString()
     return source.mapInArrow(run, f"`{id_column}` {kind}, n_tokens long, {names[2]} {'string' if digests else 'array<int>'}, {names[3]} string")

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ratecast.llm.tokens import ChunkCoder, PreSplitter, encode_texts
+from ratecast.llm.tokens import PieceCoder, PreSplitter, encode_texts
 from ratecast.llm.words import slices
 
 
@@ -76,13 +76,13 @@ class PieceCounter:
 
 
 @lru_cache(maxsize=2)
-def _coder(tokenizer_json: str) -> ChunkCoder:
+def _coder(tokenizer_json: str) -> PieceCoder:
     """Codes each pre-split word as one number: its count of pieces; a special token is one."""
     model = json.loads(tokenizer_json)["model"]
     end = model["end_of_word_suffix"] or ""
     bare = {x.removesuffix(end) if end else x for x in model["vocab"]}
     count = PieceCounter([*bare, *("##" + x for x in bare)])
-    return ChunkCoder(PreSplitter(tokenizer_json), lambda words: [(count(w),) for w in words], special=lambda _: 1)
+    return PieceCoder(PreSplitter(tokenizer_json), lambda word: (count(word),), special=lambda _: 1)
 
 
 def piece_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -104,7 +104,7 @@ def piece_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
                 counts, bounds = encode_texts(part.column(text_column), coder)
                 total = np.r_[0, np.cumsum(counts, dtype=np.int64)][bounds]
                 yield pa.RecordBatch.from_arrays([part.column(id_column), pa.array(np.diff(bounds)), pa.array(np.diff(total))], names=[id_column, "n_words", "n_pieces"])
-        coder.forget()
+        pa.default_memory_pool().release_unused()
 
     kind = source.schema[id_column].dataType.simpleString()
     return source.mapInArrow(run, f"`{id_column}` {kind}, n_words long, n_pieces long")

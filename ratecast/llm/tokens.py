@@ -1,8 +1,8 @@
-"""Whole texts to token ids, one distinct chunk at a time.
+"""Whole texts to token ids, one distinct piece at a time.
 
 Texts are cut at ASCII white space, where no token of the supported files can
-cross, and each distinct chunk of a slice is coded once.  Codes stay in bounded
-caches.
+cross.  The distinct chunks of a slice are split into pieces as columns, not
+string by string, and only distinct pieces are coded one by one.
 """
 
 from __future__ import annotations
@@ -10,21 +10,21 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ratecast.llm.words import coded_words
 
-CACHED_CHUNKS = 200_000
 CACHED_PIECES = 150_000
-# Spark runs a task on every core already.
-os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+ASCII_PIECES = r"('s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+)"
+PRINTABLE = "^[!-~]+$"
+WIDE_SPACE = r"[\x{85}\pZ]"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -34,92 +34,99 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class PreSplitter:
-    """The normalizer and pre-tokenizer of a tokenizer file, with a short way for printable ASCII.
+    """The normalizer and pre-tokenizer of a tokenizer file, for many chunks at once.
 
-    The short way holds for files that lower-case and split as ``ASCII_PIECES``
-    does; the constructor compares the two on a sample line and drops the short
-    way if they differ.
+    Printable ASCII takes a short way, which holds for files that lower-case and
+    split as ``ASCII_PIECES`` does; the constructor compares the two on a sample
+    line and drops the short way if they differ.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
         self.special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
-        self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        probe = "It's A-b2c's we'LL ((x)) 1,234.50 <tag/> O'd 'tis _a_"
-        self.short = [p for c in probe.split() for p in ASCII_PIECES.findall(c.lower())] == self._pieces(probe)
+        self.marks = "(" + "|".join(map(re.escape, self.special)) + ")" if self.special else None
+        probe = pa.array("It's A-b2c's we'LL ((x)) 1,234.50 <tag/> O'd 'tis _a_".split())
+        self.short = self._ascii(probe).to_pylist() == [" ".join(self._pieces(c)) + " " for c in probe.to_pylist()]
 
-    def _pieces(self, text: str) -> list[str]:
+    @staticmethod
+    def _ascii(chunks: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.ascii_lower(chunks), ASCII_PIECES, r"\1 ")
+
+    def _offsets(self, text: str) -> list[tuple[str, tuple[int, int]]]:
         t = self.tokenizer
         text = t.normalizer.normalize_str(text) if t.normalizer else text
-        return [p for p, _ in t.pre_tokenizer.pre_tokenize_str(text)] if text else []
+        return t.pre_tokenizer.pre_tokenize_str(text) if text else []
 
-    def __call__(self, chunk: str) -> list[str]:
+    def _pieces(self, chunk: str) -> list[str]:
         """Pieces of one chunk; a special token's string is a piece of its own."""
-        if self.marks and "<" in chunk and self.marks.search(chunk):
-            return [p for part in self.marks.split(chunk) for p in ([part] if part in self.special else self._pieces(part))]
-        if self.short and chunk.isascii() and chunk.isprintable():
-            return ASCII_PIECES.findall(chunk.lower())
-        return self._pieces(chunk)
-
-
-class ChunkCoder:
-    """Codes distinct chunks by coding their distinct pieces, many at a time.
-
-    ``code`` codes a list of pieces, ``special`` the id of a special token, and ``finish`` makes
-    the result for a chunk from the codes of its pieces.  Pieces are few and stay known
-    to the worker process; chunks are many and are forgotten when a task ends.
+        parts = re.split(self.marks, chunk) if self.marks else [chunk]
+        return list(chain.from_iterable([p] if p in self.special else [x for x, _ in self._offsets(p)] for p in parts))
+
+    def _together(self, chunks: list[str]) -> list[str]:
+        """Chunks without white space or special tokens, split in one call: where pieces leave a gap, a new chunk starts."""
+        out, stop = [], 0
+        for piece, (start, end) in self._offsets(" ".join(chunks)):
+            out.append(" " if start == stop else "\n")
+            out.append(piece)
+            stop = end
+        return "".join(out).split("\n") if chunks else []
+
+    def __call__(self, chunks: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """Pieces of all chunks as codes into their distinct pieces, and each chunk's bounds in the codes."""
+        alone = pc.match_substring_regex(chunks, WIDE_SPACE) if self.short else pa.array(np.ones(len(chunks), bool))
+        if self.marks:
+            alone = pc.or_(alone, pc.match_substring_regex(chunks, self.marks))
+        wide = pc.and_not(pc.invert(pc.match_substring_regex(chunks, PRINTABLE)), alone)
+        spaced = self._ascii(chunks)
+        spaced = pc.replace_with_mask(spaced, wide, pa.array(self._together(chunks.filter(wide).to_pylist()), spaced.type))
+        spaced = pc.replace_with_mask(spaced, alone, pa.array([" ".join(self._pieces(c)) for c in chunks.filter(alone).to_pylist()], spaced.type))
+        return coded_words(spaced)
+
+
+class PieceCoder:
+    """Codes distinct pieces with ``code``, and special tokens with ``special`` of their id.
+
+    Codes stay known to the worker process, up to ``CACHED_PIECES`` and those of one slice.
     """
 
-    def __init__(self, split: PreSplitter, code: Callable[[list[str]], Iterable[Sequence[int]]], special: Callable[[int], int] = int, finish: Callable = tuple) -> None:
-        self.split, self.code, self.special, self.finish = split, code, special, finish
-        self.chunks: dict[str, tuple] = {}
-        self.pieces: dict[str, Sequence[int]] = {}
-
-    def __call__(self, chunks: list[str]) -> list[tuple]:
-        known = self.chunks
-        pieces = {c: self.split(c) for c in chunks if c not in known}
-        self._learn(set(chain.from_iterable(pieces.values())))
-        new = {c: self.finish(chain.from_iterable(map(self.pieces.__getitem__, own))) for c, own in pieces.items()}
-        coded = [new[c] if c in new else known[c] for c in chunks]
-        if len(known) + len(new) > CACHED_CHUNKS:
-            known.clear()
-        known.update(new)
-        return coded
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.pieces) + len(pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        marks = self.split.special
-        self.pieces.update((p, (self.special(marks[p]),)) for p in pieces if p in marks)
-        new = [p for p in pieces if p not in self.pieces]
-        self.pieces.update(zip(new, self.code(new)))
-
-    def forget(self) -> None:
-        """At the end of a task: worker processes live on, and their memory counts against the next one."""
-        self.chunks = {}
-        pa.default_memory_pool().release_unused()
+    def __init__(self, split: PreSplitter, code: Callable[[str], Sequence[int]], special: Callable[[int], int] = int) -> None:
+        self.split, self.code = split, code
+        self.special = {mark: (special(i),) for mark, i in split.special.items()}
+        self.known: dict[str, Sequence[int]] = {}
+
+    def __call__(self, pieces: list[str]) -> list[Sequence[int]]:
+        if len(self.known) > CACHED_PIECES:
+            self.known = {}
+        known, special, code = self.known, self.special, self.code
+        for p in pieces:
+            if p not in known:
+                known[p] = special[p] if p in special else code(p)
+        return [known[p] for p in pieces]
 
 
 @lru_cache(maxsize=2)
-def library_coder(tokenizer_json: str) -> ChunkCoder:
-    """Chunks coded by the tokenizers library; one per worker process and file."""
+def library_coder(tokenizer_json: str) -> PieceCoder:
+    """Pieces coded by the tokenizers library; one per worker process and file."""
     split = PreSplitter(tokenizer_json)
-    # The model alone: the pieces are split already.
-    bare = Tokenizer(split.tokenizer.model)
-    return ChunkCoder(split, lambda pieces: [e.ids for e in bare.encode_batch_fast(pieces, add_special_tokens=False)])
+    model = split.tokenizer.model
+    return PieceCoder(split, lambda piece: tuple([t.id for t in model.tokenize(piece)]))
+
+
+def _runs(values: np.ndarray, bounds: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The picked runs of ``values`` end to end, and their new bounds."""
+    sizes = np.diff(bounds)[picks]
+    ends = np.cumsum(sizes)
+    places = np.arange(ends[-1] if len(ends) else 0)
+    return values[places - np.repeat(ends - sizes - bounds[picks], sizes)], np.r_[0, ends]
 
 
-def encode_texts(texts: pa.Array, coder: ChunkCoder) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, coder: PieceCoder) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, and each text's bounds in them."""
-    codes, words, bounds = coded_words(texts)
-    if not len(codes):
-        return np.zeros(0, np.uint32), bounds
-    each = coder(words.to_pylist())
-    sizes = np.fromiter(map(len, each), np.int64, len(each))
-    ids = np.fromiter(chain.from_iterable(each), np.uint32, int(sizes.sum()))
-    firsts = np.cumsum(sizes) - sizes
-    counts = sizes[codes]
-    ends = np.cumsum(counts)
-    return ids[np.arange(ends[-1]) - np.repeat(ends - counts - firsts[codes], counts)], np.r_[0, ends][bounds]
+    chunk_codes, chunks, text_bounds = coded_words(texts)
+    piece_codes, pieces, chunk_bounds = coder.split(chunks)
+    each = coder(pieces.to_pylist())
+    bounds = np.r_[0, np.cumsum(np.fromiter(map(len, each), np.int64, len(each)))]
+    ids = np.fromiter(chain.from_iterable(each), np.uint32, int(bounds[-1]))
+    ids, bounds = _runs(ids, bounds, piece_codes)
+    ids, bounds = _runs(ids, bounds[chunk_bounds], chunk_codes)
+    return ids, bounds[text_bounds]
