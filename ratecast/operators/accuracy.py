@@ -81,21 +81,48 @@ def accuracy_breakdown(df: DataFrame, rounded: bool = True) -> DataFrame:
 HORIZON_BANDS = [("1-7", 1, 7), ("8-14", 8, 14), ("15-28", 15, 28), ("29-56", 29, 56), ("57-9999", 57, 9999), ("all", 1, 9999)]
 
 
+def _in_bands(df: DataFrame, bands) -> DataFrame:
+    """Each row once per band that holds its ``horizon_days``: the literal bands are expanded in place, without a join."""
+    lit_bands = F.array(*[F.struct(F.lit(n).alias("band"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for n, lo, hi in bands])
+    h = F.col("horizon_days")
+    return df.withColumn("_b", F.explode(F.filter(lit_bands, lambda b: (h >= b["lo"]) & (h <= b["hi"])))).withColumn("band", F.col("_b.band"))
+
+
 def accuracy_by_horizon(log: DataFrame, bands=HORIZON_BANDS, min_n: int = 5, by: tuple[str, ...] = ()) -> DataFrame:
     """Metrics of logged forecasts per horizon band, for bands with at least ``min_n`` pairs.
 
-    Each row is expanded by the literal band array filtered to the bands
-    that contain its horizon, so there is no join at all.  ``by`` adds
-    grouping columns of the log (such as ``model_version``).
+    ``by`` adds grouping columns of the log (such as ``model_version``).
     """
-    lit_bands = F.array(*[F.struct(F.lit(n).alias("band"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for n, lo, hi in bands])
-    h = F.col("horizon_days")
     p = pairs(log.distinct(), "actual_value", "forecast_value")
-    ex = p.withColumn("_b", F.explode(F.filter(lit_bands, lambda b: (h >= b["lo"]) & (h <= b["hi"]))))
-    agg = ex.groupBy(*by, F.col("_b.band").alias("band")).agg(*metric_aggs(True, smape=False))
+    agg = _in_bands(p, bands).groupBy(*by, "band").agg(*metric_aggs(True, smape=False))
     return agg.filter(F.col("N") >= min_n)
 
 
+def _misses(actual: Column, lower: Column, upper: Column) -> list[Column]:
+    """Shares of actuals below, inside (ends included) and above their bounds."""
+    return [
+        F.avg((actual < lower).cast("double")).alias("below"),
+        F.avg(((actual >= lower) & (actual <= upper)).cast("double")).alias("inside"),
+        F.avg((actual > upper).cast("double")).alias("above"),
+    ]
+
+
+def interval_calibration_by_horizon(log: DataFrame, bounds: DataFrame, bands=HORIZON_BANDS, min_n: int = 5) -> DataFrame:
+    """Whether logged intervals hold at every distance from the run: shares below, inside and above, and the mean width.
+
+    ``bounds`` has the log's key (run_id, ds, series_id) with both bounds.
+    Rows without an actual below 1 or with crossed bounds don't count, and
+    neither do bands with fewer than ``min_n`` rows.
+    """
+    key = ["run_id", "ds", "series_id"]
+    a, lo, hi = F.col("actual_value"), F.col("forecast_lower"), F.col("forecast_upper")
+    # Repeated rows are dropped on the partitioning that the join needs anyway.
+    scored = log.filter(a < 1).repartition(*key).distinct()
+    usable = bounds.filter(lo <= hi).select(*key, lo, hi).distinct()
+    agg = _in_bands(scored.join(usable, key), bands).groupBy("band").agg(F.count("*").alias("n"), *_misses(a, lo, hi), F.avg(hi - lo).alias("mean_width"))
+    return agg.filter(F.col("n") >= min_n)
+
+
 def interval_calibration(df: DataFrame, lower: str = "forecast_vintage_lower", upper: str = "forecast_vintage_upper") -> DataFrame:
     """Shares of actuals below, inside and above the bounds, per series and overall (series_id NULL).
 
@@ -104,12 +131,7 @@ def interval_calibration(df: DataFrame, lower: str = "forecast_vintage_lower", u
     """
     a, lo, hi = F.col("actual"), F.col(lower), F.col(upper)
     rows = df.filter(a.isNotNull() & (a < 1) & lo.isNotNull() & hi.isNotNull())
-    return rows.rollup("series_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((a < lo).cast("double")).alias("below"),
-        F.avg(((a >= lo) & (a <= hi)).cast("double")).alias("inside"),
-        F.avg((a > hi).cast("double")).alias("above"),
-    )
+    return rows.rollup("series_id").agg(F.count(F.lit(1)).alias("n"), *_misses(a, lo, hi))
 
 
 def monthly_bias(df: DataFrame) -> DataFrame:

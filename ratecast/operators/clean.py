@@ -125,6 +125,7 @@ def normalize_attendance(
     add_lateness: bool = False,
     years: list[str] | None = None,
     dedupe: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Working rows of target shifts with capped absent hours, one per record.
 
@@ -135,6 +136,7 @@ def normalize_attendance(
     dropping repeated ``record_id`` keeps one copy while shuffling less.
     ``dedupe=False`` leaves the copies for a later aggregation that removes
     them inside its own shuffle (see ``rates.rate_from_employees``).
+    ``keep`` names further raw columns to carry along.
     """
     shift = F.upper(squash("shift"))
     absence = nan_to_null("absence_hours")
@@ -150,6 +152,7 @@ def normalize_attendance(
         "work_day",
         cap(absence, cap_hours).alias("absent_hours"),
         F.lit(float(cap_hours)).alias("total_hours"),
+        *keep,
     )
     return out.dropDuplicates(["record_id"]) if dedupe else out
 

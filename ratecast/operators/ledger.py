@@ -8,7 +8,7 @@ nothing, so replaying a run is harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,6 +65,19 @@ def forecasts_in_force(log: DataFrame) -> DataFrame:
     return logged.groupBy("series_id", "ds").agg(newest.alias("forecast_value"), F.max("actual_value").alias("actual_value"))
 
 
+def forecast_changes(log: DataFrame) -> DataFrame:
+    """How far each run moved the forecast that the run before it had logged for the same series and day.
+
+    Runs follow each other by date, then by id.  A masked forecast (NULL) is not
+    skipped: both the run that masked and the one after it have no change.
+    """
+    earlier = Window.partitionBy("series_id", "ds").orderBy("run_date", "run_id")
+    # Repeated rows lie in the partition of their series and day, so one shuffle serves both steps.
+    rows = log.select("series_id", "ds", "run_id", "run_date", "horizon_days", "forecast_value").repartition("series_id", "ds").distinct()
+    rows = rows.withColumn("previous_value", F.lag("forecast_value").over(earlier))
+    return rows.withColumn("change", F.col("forecast_value") - F.col("previous_value"))
+
+
 HISTORY_SCHEMA = ddl_schema(
     "job string, run_id string, run_date date, model_version string, data_start date, data_end date, train_end date, "
     "horizon_start date, horizon_end date, series int, excluded array<string>, "

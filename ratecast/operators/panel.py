@@ -120,6 +120,27 @@ def mask_off_schedule(df: DataFrame, cols: list[str], schedules: DataFrame) -> D
     return out.drop("work_days")
 
 
+def exclusion_report(panel: DataFrame, days: int = 100, threshold: float = 0.65, protected_prefix: str | None = "TOTAL ") -> DataFrame:
+    """Series to leave out of a run, and why: ``ID``, ``rule``, ``recent_mean``, ``last_observed``.
+
+    ``implausible``: the mean of the values below 1 in [max_date - days, max_date]
+    of the whole panel is above ``threshold``.  ``dormant``: nothing was observed
+    in that window.  IDs with the protected prefix always stay.
+    """
+    bounds = panel.agg(F.max("ds").alias("_max"))
+    y, recent = F.col("y"), F.col("ds") >= F.date_sub("_max", days)
+    stats = attach(panel, bounds).groupBy("ID").agg(
+        F.avg(F.when(recent & (y < 1), y)).alias("recent_mean"),
+        F.count(F.when(recent, y)).alias("_n"),
+        F.max(F.when(y.isNotNull(), F.col("ds"))).alias("last_observed"),
+    )
+    rule = F.when(F.col("_n") == 0, F.lit("dormant")).when(F.col("recent_mean") > F.lit(threshold), F.lit("implausible"))
+    report = stats.withColumn("rule", rule).filter(F.col("rule").isNotNull())
+    if protected_prefix:
+        report = report.filter(~F.col("ID").startswith(protected_prefix))
+    return report.select("ID", "rule", "recent_mean", "last_observed")
+
+
 def exclude_series(
     panel: DataFrame,
     days: int = 100,
@@ -127,29 +148,11 @@ def exclude_series(
     protected_prefix: str | None = "TOTAL ",
     drop_dormant: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """Drop series with an implausible recent mean or no recent observation.
-
-    The window is [max_date - days, max_date] of the whole panel; the mean
-    is over values below 1.  Returns (kept rows, excluded IDs).
-    """
-    bounds = panel.agg(F.max("ds").alias("_max"))
-    recent = attach(panel, bounds).filter(F.col("ds") >= F.date_sub("_max", days))
-    stats = recent.groupBy("ID").agg(
-        F.avg(F.when(F.col("y") < 1, F.col("y"))).alias("_m"), F.count("y").alias("_n")
-    )
-    bad = F.coalesce(F.col("_m") > F.lit(threshold), F.lit(False))
-    if drop_dormant:
-        bad = bad | (F.col("_n") == 0)
-    if protected_prefix:
-        bad = bad & ~F.col("ID").startswith(protected_prefix)
-    excluded = stats.filter(bad).select("ID")
-    # Series with no row at all in the window are dormant as well.
-    if drop_dormant:
-        all_ids = panel.select("ID").distinct()
-        absent = all_ids.join(stats.select("ID"), "ID", "left_anti")
-        if protected_prefix:
-            absent = absent.filter(~F.col("ID").startswith(protected_prefix))
-        excluded = excluded.unionByName(absent)
+    """Drop the series that ``exclusion_report`` lists; returns (kept rows, excluded IDs)."""
+    report = exclusion_report(panel, days, threshold, protected_prefix)
+    if not drop_dormant:
+        report = report.filter(F.col("rule") != "dormant")
+    excluded = report.select("ID")
     return panel.join(excluded, "ID", "left_anti"), excluded
 
 

@@ -131,3 +131,27 @@ def rate_from_scoped_hours(hours: DataFrame) -> DataFrame:
     """Daily rate per location, department and shift from hours of their units; groups without a usable rate keep their row."""
     sums = hours.groupBy("location", "department", "shift", "ds").agg(F.sum("abs_hours").alias("abs_hours"), F.sum("total_hours").alias("total_hours"))
     return sums.withColumn("y", clip(safe_ratio("abs_hours", "total_hours")))
+
+
+def late_changes(rows: DataFrame, lag_days: int = 2) -> DataFrame:
+    """How much records that came late changed each shift-day's absence rate.
+
+    ``rows`` are valid attendance rows with ``loaded_at``.  One is on time if it was
+    loaded at most ``lag_days`` after its work day, which is as long as a weekly run
+    waits.  ``rate_first`` is what that run saw, ``rate_now`` the rate over all rows.
+    Copies of a record may still be present; as in ``rate_from_employees``, they go
+    within the one partitioning of the rows.
+    """
+    grain = ["shift", "work_day", "employee_code"]
+    loaded = F.to_date("loaded_at")
+    timed = rows.repartition(*grain).dropDuplicates([*grain, "record_id"]).withColumn("_on_time", F.coalesce(F.datediff(loaded, "work_day") <= lag_days, F.lit(False)))
+    first = lambda c: F.sum(F.when(F.col("_on_time"), F.col(c)))
+    out = timed.groupBy("shift", "work_day").agg(
+        F.count_if("_on_time").alias("rows_on_time"),
+        F.count_if(~F.col("_on_time")).alias("rows_late"),
+        F.try_divide(first("absent_hours"), first("total_hours")).alias("rate_first"),
+        F.try_divide(F.sum("absent_hours"), F.sum("total_hours")).alias("rate_now"),
+        F.max(loaded).alias("last_loaded"),
+    )
+    change = F.when(F.col("rows_late") == 0, F.lit(0.0)).otherwise(F.col("rate_now") - F.col("rate_first"))
+    return out.select("shift", "work_day", "rows_on_time", "rows_late", "rate_first", "rate_now", change.alias("change"), "last_loaded")

@@ -54,6 +54,11 @@ def forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "forecast_log")
 
 
+def forecast_log_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both 90% bounds of the logged forecasts, under the key of the log."""
+    return table(spark, data_dir, "forecast_log_bounds")
+
+
 def hours_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated, typed hours (one row per unit, shift and day)."""
     cleaned, _ = clean.hours_extract_ingest(table(spark, data_dir, "hours_extracts"))

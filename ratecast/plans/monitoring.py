@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecast.operators import accuracy
+from ratecast.operators import accuracy, ledger
 from ratecast.plans import inputs
 
 
@@ -37,6 +37,16 @@ def interval_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.interval_calibration(inputs.published(spark, data_dir))
 
 
+def interval_calibration_by_horizon(spark: SparkSession, data_dir: str, min_n: int = 5) -> DataFrame:
+    """Whether the logged 90% intervals hold at every distance from the run (bands with at least ``min_n`` rows)."""
+    return accuracy.interval_calibration_by_horizon(inputs.forecast_log(spark, data_dir), inputs.forecast_log_bounds(spark, data_dir), min_n=min_n)
+
+
+def series_forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each weekly run moved the forecast for a day that the run before it had logged."""
+    return ledger.forecast_changes(inputs.forecast_log(spark, data_dir))
+
+
 def compare_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model was less biased than repeating last year, over the last 28 days, per series and overall."""
     return accuracy.compare_bias(inputs.published(spark, data_dir), inputs.holidays(spark, data_dir))
@@ -349,3 +359,29 @@ SELECT series_id, count(*) AS n,
        avg(CASE WHEN a > hi THEN 1.0 ELSE 0.0 END) AS above
 FROM r GROUP BY ROLLUP (series_id)
 """
+
+INTERVAL_CALIBRATION_BY_HORIZON_SQL = """
+WITH r AS (
+  SELECT l.horizon_days AS h, l.actual_value AS a, b.forecast_lower AS lo, b.forecast_upper AS hi
+  FROM (SELECT DISTINCT * FROM forecast_log) l
+  JOIN (SELECT DISTINCT * FROM forecast_log_bounds) b USING (run_id, ds, series_id)
+  WHERE l.actual_value < 1 AND b.forecast_lower <= b.forecast_upper
+),
+bands(band, first_day, last_day) AS (VALUES ('1-7', 1, 7), ('8-14', 8, 14), ('15-28', 15, 28), ('29-56', 29, 56), ('57-9999', 57, 9999), ('all', 1, 9999))
+SELECT band, count(*) AS n,
+       avg(CASE WHEN a < lo THEN 1.0 ELSE 0.0 END) AS below,
+       avg(CASE WHEN a BETWEEN lo AND hi THEN 1.0 ELSE 0.0 END) AS inside,
+       avg(CASE WHEN a > hi THEN 1.0 ELSE 0.0 END) AS above,
+       avg(hi - lo) AS mean_width
+FROM r JOIN bands ON h BETWEEN first_day AND last_day
+GROUP BY band HAVING count(*) >= 5
+"""
+
+SERIES_FORECAST_DRIFT_SQL = """
+WITH l AS (
+  SELECT series_id, ds, run_id, run_date, horizon_days, forecast_value,
+         lag(forecast_value) OVER (PARTITION BY series_id, ds ORDER BY run_date, run_id) AS previous_value
+  FROM (SELECT DISTINCT * FROM forecast_log)
+)
+SELECT *, forecast_value - previous_value AS change FROM l
+"""

@@ -6,7 +6,7 @@ import logging
 import time
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,6 +81,25 @@ def vintage_bootstrap(spark: SparkSession, data_dir: str, store: TableStore | No
     return out
 
 
+def restore_vintages(spark: SparkSession, data_dir: str, freeze_until=None, store: TableStore | None = None) -> DataFrame:
+    """Repair a published table that lost frozen vintages, from the forecast log, and write it as a new version.
+
+    ``freeze_until`` defaults to the day of the newest logged run.  Logs how many
+    vintages were kept and how many came back.
+    """
+    store = store or TableStore(spark)
+    logged = inputs.forecast_log(spark, data_dir)
+    if freeze_until is None:
+        freeze_until = logged.agg(F.max("run_date")).first()[0]
+    repaired = vintage.restore_vintages(inputs.published(spark, data_dir), logged, inputs.forecast_log_bounds(spark, data_dir), freeze_until)
+    # Counted while the table is written, not in a second pass.
+    counts = Observation()
+    counted = repaired.observe(counts, *[F.count_if(F.col("source") == s).alias(s) for s in ("kept", "restored")])
+    path = store.replace("restored_forecast", counted.drop("source"))
+    log.info("vintages kept %s, restored %s", counts.get["kept"], counts.get["restored"])
+    return spark.read.parquet(path)
+
+
 def vintage_on_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous forecasts frozen where the series now has an actual (leaf series only)."""
     return vintage.vintage_on_actual(inputs.published(spark, data_dir), inputs.employee_rates(spark, data_dir))
@@ -432,3 +451,20 @@ c AS (
 )
 SELECT old_vintages, new_vintages, new_vintages >= old_vintages AS passed FROM c
 """
+
+RESTORE_VINTAGES_SQL = """
+WITH l AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id, ds ORDER BY run_date DESC, run_id DESC) AS nth
+  FROM (SELECT DISTINCT * FROM forecast_log) WHERE run_date < ds AND ds <= (SELECT max(run_date) FROM forecast_log)
+),
+t AS (
+  SELECT l.series_id, l.ds, l.forecast_value AS v, b.forecast_lower AS lo, b.forecast_upper AS hi
+  FROM l LEFT JOIN (SELECT DISTINCT * FROM forecast_log_bounds) b ON b.run_id = l.run_id AND b.ds = l.ds AND b.series_id = l.series_id
+  WHERE l.nth = 1 AND l.forecast_value IS NOT NULL
+)
+SELECT coalesce(p.ds, t.ds) AS ds, coalesce(p.series_id, t.series_id) AS series_id, p.actual,
+       coalesce(p.forecast_vintage, t.v) AS forecast_vintage, p.forecast, p.forecast_lower, p.forecast_upper,
+       CASE WHEN p.forecast_vintage IS NULL THEN t.lo ELSE p.forecast_vintage_lower END AS forecast_vintage_lower,
+       CASE WHEN p.forecast_vintage IS NULL THEN t.hi ELSE p.forecast_vintage_upper END AS forecast_vintage_upper
+FROM published_forecast p FULL JOIN t ON p.series_id IS NOT DISTINCT FROM t.series_id AND p.ds = t.ds
+"""

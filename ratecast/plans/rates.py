@@ -20,6 +20,15 @@ def employee_shift_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.employee_rates(spark, data_dir)
 
 
+def late_actuals(spark: SparkSession, data_dir: str, lag_days: int = 2) -> DataFrame:
+    """How much attendance records that load after ``lag_days`` change a shift-day's rate.
+
+    A weekly run logs the actuals it sees and never rewrites them, so this is the error that stays in the log.
+    """
+    rows = clean.valid_attendance_rows(inputs.table(spark, data_dir, "attendance_days"), keep=("loaded_at",))
+    return rates.late_changes(rows, lag_days)
+
+
 def hours_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate per cost centre and shift, or per org unit, from deduplicated hours."""
     return inputs.hours_rates(spark, data_dir)
@@ -191,3 +200,17 @@ SELECT * FROM l
 UNION ALL
 SELECT ds, 'TOTAL', avg(actual), avg(forecast), avg(forecast_lower), avg(forecast_upper) FROM l GROUP BY ds
 """
+
+LATE_ACTUALS_SQL = f"""
+WITH c AS (
+  SELECT c.*, l.loaded_at::DATE AS loaded, coalesce(l.loaded_at::DATE - c.work_day <= 2, false) AS on_time
+  FROM ({ATTENDANCE_CLEAN_SQL}) c JOIN (SELECT record_id, max(loaded_at) AS loaded_at FROM attendance_days GROUP BY record_id) l USING (record_id)
+),
+g AS (
+  SELECT shift, work_day, count(*) FILTER (on_time) AS rows_on_time, count(*) FILTER (NOT on_time) AS rows_late,
+         sum(absent_hours) FILTER (on_time) / sum(total_hours) FILTER (on_time) AS rate_first,
+         sum(absent_hours) / sum(total_hours) AS rate_now, max(loaded) AS last_loaded
+  FROM c GROUP BY shift, work_day
+)
+SELECT shift, work_day, rows_on_time, rows_late, rate_first, rate_now, rate_now - rate_first AS change, last_loaded FROM g
+"""

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = [
     "attendance_days", "hours_extracts", "headcount_daily", "workbook_rows", "code_map",
-    "event_dates", "group_schedules", "published_forecast", "forecast_log",
+    "event_dates", "group_schedules", "published_forecast", "forecast_log", "forecast_log_bounds", "department_hours",
 ]
 
 

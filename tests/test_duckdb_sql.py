@@ -75,6 +75,11 @@ CASES = [
     (monitoring.accuracy_by_model_version, monitoring.ACCURACY_BY_MODEL_VERSION_SQL),
     (monitoring.interval_calibration, monitoring.INTERVAL_CALIBRATION_SQL),
     (publishing.audit_vintage_retention, publishing.AUDIT_VINTAGE_RETENTION_SQL),
+    (monitoring.interval_calibration_by_horizon, monitoring.INTERVAL_CALIBRATION_BY_HORIZON_SQL),
+    (monitoring.series_forecast_drift, monitoring.SERIES_FORECAST_DRIFT_SQL),
+    (rates.late_actuals, rates.LATE_ACTUALS_SQL),
+    (shaping.exclusion_report, shaping.EXCLUSION_REPORT_SQL),
+    (publishing.restore_vintages, publishing.RESTORE_VINTAGES_SQL),
 ]
 
 
