@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratecast.functions import norm_key
 from ratecast.operators import clean, rates
 from ratecast.plans import inputs
+from ratecast.session import partitions_for
 
 
 def headcount_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +26,8 @@ def late_actuals(spark: SparkSession, data_dir: str, lag_days: int = 2) -> DataF
 
     A weekly run logs the actuals it sees and never rewrites them, so this is the error that stays in the log.
     """
-    rows = clean.valid_attendance_rows(inputs.table(spark, data_dir, "attendance_days"), keep=("loaded_at",))
-    return rates.late_changes(rows, lag_days)
+    raw = inputs.table(spark, data_dir, "attendance_days")
+    return rates.late_changes(clean.valid_attendance_rows(raw, keep=("loaded_at",)), lag_days, partitions_for(raw))
 
 
 def hours_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecast.functions.exprs import round_even
-from ratecast.operators import diagnostics, model, selection
+from ratecast.operators import clean, diagnostics, model, selection
 from ratecast.operators.checks import CheckFailed
 from ratecast.operators.features import ModelSpec
-from ratecast.plans import models, quality, runs
+from ratecast.plans import inputs, models, quality, runs
+from ratecast.session import partitions_for
 from ratecast.sources.tables import TableStore
 
 
@@ -122,3 +123,23 @@ def test_search_scores_each_number_of_lags(spark):
     table = spark.createDataFrame([(selection.config_id(c), *c.values(), False) for c in configs], selection.CONFIG_SCHEMA + ", incumbent boolean")
     got = {r["config_id"]: r["MAE"] for r in selection.search_configs(obs, table, ModelSpec(), None).collect()}
     assert len(got) == 3 and len(set(got.values())) == 3 and None not in got.values()
+
+
+def _stored_attendance(spark, folder, employees):
+    """Attendance made up for the test: one working day of so many employees, each record stored twice."""
+    hours = F.when(F.col("id") % 4 == 0, 6.0).otherwise(0.0)
+    rows = spark.range(employees).select(
+        F.col("id").alias("record_id"), F.concat(F.lit("E"), F.col("id")).alias("employee_code"), F.lit("T1").alias("shift"),
+        F.lit(date(2026, 10, 26)).alias("work_day"), F.lit("Workday").alias("day_kind"), hours.alias("absence_hours"),
+    )
+    rows.union(rows).write.parquet(f"{folder}/attendance_days.parquet")
+
+
+def test_attendance_tasks_stay_small_as_the_table_grows(spark, tmp_path):
+    _stored_attendance(spark, tmp_path, 2_000_000)
+    raw = inputs.table(spark, str(tmp_path), "attendance_days")
+    rates_ = inputs.employee_rates(spark, str(tmp_path))
+    assert [tuple(r)[2:] for r in rates_.collect()] == [(0.125, 3_000_000.0, 24_000_000.0, 2_000_000)]
+    largest = lambda rows: rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert partitions_for(raw, 100_000) == 40
+    assert largest(clean.normalize_attendance(raw, partitions=partitions_for(raw, 100_000))) < 60_000
