@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratecast.functions import valid_iso_date
 from ratecast.operators import checks, clean
 from ratecast.plans import inputs
-from ratecast.session import cut_lineage
+from ratecast.session import cut_lineage, partitions_for
 from ratecast.sources.files import scan_csv
 from ratecast.sources.tables import TableStore
 from ratecast.sources.workbooks import scan_workbooks
@@ -28,7 +28,8 @@ def attendance_ingest(spark: SparkSession, data_dir: str, store: TableStore | No
     Returns the clean rows as written.
     """
     store = store or TableStore(spark)
-    tagged = clean.tag_invalid_attendance(clean.normalize_attendance(inputs.table(spark, data_dir, "attendance_days")))
+    raw = inputs.table(spark, data_dir, "attendance_days")
+    tagged = clean.tag_invalid_attendance(clean.normalize_attendance(raw, partitions=partitions_for(raw)))
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     path = store.replace("attendance", tagged.withColumn("status", status), partition_by=["status"])
     written = spark.read.parquet(path)
