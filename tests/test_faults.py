@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecast.functions.exprs import round_even
-from ratecast.operators import clean, diagnostics, model, selection
+from ratecast.operators import clean, diagnostics, features, model, selection
 from ratecast.operators.checks import CheckFailed
 from ratecast.operators.features import ModelSpec
 from ratecast.plans import inputs, models, quality, runs
-from ratecast.session import partitions_for
+from ratecast.session import by_group, partitions_for
 from ratecast.sources.tables import TableStore
 
 
@@ -143,3 +143,14 @@ def test_attendance_tasks_stay_small_as_the_table_grows(spark, tmp_path):
     largest = lambda rows: rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert partitions_for(raw, 100_000) == 40
     assert largest(clean.normalize_attendance(raw, partitions=partitions_for(raw, 100_000))) < 60_000
+
+
+def test_series_are_sorted_before_their_features_exist(spark):
+    rows = spark.createDataFrame([("a", date(2024, 1, 1), 0.1)], "ID string, ds date, y double")
+    scaling = features.series_scaling(rows)
+    wide = features.with_features(by_group(rows, "ID"), scaling, ModelSpec(), None, [], by_series=True)
+    out = wide.groupBy("ID").applyInPandas(lambda pdf: pdf[["ID"]], "ID string")
+    plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    above_features = plan[: plan.index("AS features")]
+    assert "Sort " not in above_features
+    assert by_group(rows, "ID", groups=1_000_000).rdd.getNumPartitions() == 5_000
