@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from ratecast.operators import ledger, panel, vintage
+from ratecast.plans import runs
 
 LOG = "run_id string, run_date date, model_version string, ds date, series_id string, horizon_days int, forecast_value double, actual_value double"
 BOUNDS = "run_id string, ds date, series_id string, forecast_lower double, forecast_upper double"
@@ -54,3 +55,11 @@ def test_the_exclusion_report_lists_exactly_what_a_run_drops(spark):
     assert {r.ID for r in kept.collect()} == {"closed", "TOTAL x", "fine"}
     kept, _ = panel.exclude_series(df, drop_dormant=False)
     assert {r.ID for r in kept.collect()} == {"closed", "TOTAL x", "fine", "gone", "empty"}
+
+
+def test_a_stored_forecast_with_a_crossed_bound_is_frozen_in_order(spark):
+    day = lambda d, *forecast: (date(2026, 3, d), "A", 0.1, None, *forecast, None, None)
+    stored = spark.createDataFrame([day(2, 0.02, 0.03, 0.04), day(3, 0.02, 0.01, 0.01), day(4, 0.02, None, 0.04)], vintage.STORED_SCHEMA)
+    frozen, _ = vintage.vintage_by_cutoff(stored, date(2026, 3, 9))
+    found = {r.ds.day: (r.Forecast_Vintage, r.Forecast_Vintage_Lower, r.Forecast_Vintage_Upper) for r in runs._vintage_frame(frozen).collect()}
+    assert found == {2: (0.02, 0.02, 0.04), 3: (0.02, 0.01, 0.02), 4: (0.02, None, 0.04)}
