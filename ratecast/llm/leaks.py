@@ -20,18 +20,21 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.kept import kept
-from ratecast.llm.words import BARE, distinct, hashed_words, mix, slices
+from ratecast.llm.words import BARE, distinct, hashed_words, slices
 
 STEP = 12  # words; a passage is two steps long
 ITEMS_AT_ONCE = 5000
 RANK, SPARE = 128, 16
 ANSWER_WORDS = 5
 SLICE = 1_500_000
+TERMS_AT_ONCE = 600
+BLOCK = 1_000  # words
 
 
 @dataclass
@@ -65,13 +68,36 @@ def _steps(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[text] + STEP * (np.arange(len(text)) - (ends - n)[text]), text
 
 
-def sampled_passages(hashes: np.ndarray, bounds: np.ndarray, share: float) -> np.ndarray:
-    """Where about ``share`` of all passages begin, chosen by a hash of the whole text and the place in it."""
-    starts, text = _steps(bounds)
-    sums = np.r_[np.uint64(0), np.cumsum(hashes, dtype=np.uint64)]
-    whole = sums[bounds[1:]] - sums[bounds[:-1]]
-    place = (starts - bounds[text]).astype(np.uint64)
-    return starts[mix(mix(whole[text]) + place) <= np.uint64(min(share, 1.0) * (2**64 - 2048))]
+def passage_product(terms: np.ndarray, steps: np.ndarray, sizes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """X'X ``table``, where X counts the words of every passage of some texts.
+
+    ``terms`` are the words of all texts, ``steps`` the step of its text in which each
+    stands, and ``sizes`` the number of words of each text.  Each step is summed once:
+    a passage is a step and the next one, so a step meets itself in both of its
+    passages (the first step of a text has only one) and each neighbour in one.
+    """
+    out = np.zeros_like(table)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    new = np.r_[np.ones(min(len(terms), 1), bool), (steps[1:] != steps[:-1]) | (text[1:] != text[:-1])]
+    row, first = np.cumsum(new) - 1, np.flatnonzero(new)
+    step, of = steps[first], text[first]
+    times = (1 + (step > 0)).astype(table.dtype)[:, None]
+    near = ((step[1:] == step[:-1] + 1) & (of[1:] == of[:-1])).astype(table.dtype)[:, None]
+    # Whole texts, few at a time: a small dense matrix of their steps and words is fastest.
+    group = (np.cumsum(sizes) - sizes)[text] // TERMS_AT_ONCE
+    cuts = np.r_[0, np.flatnonzero(np.diff(group)) + 1, len(terms)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        if a == b:
+            continue
+        own, at = np.unique(terms[a:b], return_inverse=True)
+        i, j = row[a], row[b - 1] + 1
+        counts = np.bincount((row[a:b] - i) * len(own) + at, minlength=(j - i) * len(own)).astype(table.dtype).reshape(j - i, len(own))
+        sums = counts @ table[own]
+        met = sums * times[i:j]
+        met[:-1] += sums[1:] * near[i : j - 1]
+        met[1:] += sums[:-1] * near[i : j - 1]
+        out[own] += counts.T @ met
+    return out
 
 
 def common_length(a: list[int], b: list[int]) -> int:
@@ -87,53 +113,72 @@ def common_length(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def _statistics(docs: DataFrame, index: BenchmarkIndex) -> tuple[np.ndarray, int, int]:
-    """In how many texts each benchmark word occurs, and the numbers of texts and of steps."""
-    n = len(index.words)
+def _benchmark_words(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """For every text its benchmark words (``terms``) and the step in which each stands (``steps``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(n + 2, np.int64)
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 hashes, bounds = hashed_words(part.column("text"), BARE)
                 at, term = index.terms(hashes)
-                text = np.searchsorted(bounds, at, side="right") - 1
-                total[:n] += np.bincount(distinct((text * n + term).astype(np.uint64)).astype(np.int64) % n, minlength=n)
-                total[n:] += len(part), len(_steps(bounds)[0])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(n + 2)), pa.array(total)], names=["term", "n"])
+                ends = np.searchsorted(at, bounds)
+                step = (at - np.repeat(bounds[:-1], np.diff(ends))) // STEP
+                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, pa.int32())) for x in (term, step)]
+                yield pa.RecordBatch.from_arrays(lists, names=["terms", "steps"])
+
+    return kept(docs.mapInArrow(run, "terms array<int>, steps array<int>"))
+
 
-    counts = np.zeros(n + 2, np.int64)
-    for term, count in docs.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n")).collect():  # a row per benchmark word
+def _sizes(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _statistics(words: DataFrame, n: int) -> tuple[np.ndarray, int]:
+    """In how many texts each of ``n`` benchmark words occurs, and the number of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n + 1, np.int64)
+        for batch in batches:
+            terms = batch.column("terms")
+            text = np.repeat(np.arange(len(batch)), _sizes(terms))
+            total[:n] += np.bincount(distinct((text * n + terms.flatten().to_numpy()).astype(np.uint64)).astype(np.int64) % n, minlength=n)
+            total[n] += len(batch)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(n + 1)), pa.array(total)], names=["term", "n"])
+
+    counts = np.zeros(n + 1, np.int64)
+    for term, count in words.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n")).collect():  # a row per benchmark word
         counts[term] = count
-    return counts[:n], int(counts[n]), int(counts[n + 1])
+    return counts[:n], int(counts[n])
+
 
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the matrices of each ``block``."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, part in zip(batch.column("block").to_pylist(), batch.column("sum")):
+            part = np.frombuffer(part.as_buffer(), np.float32)
+            total[block] = total[block] + part if block in total else part.astype(np.float64)
+    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], names=["block", "sum"])
 
-def _latent_space(docs: DataFrame, index: BenchmarkIndex, share: float) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF passages, by a randomised range finder with two power steps.
 
-    The passages are a sample of about ``share`` of all, with the benchmark items added.  Tasks multiply their own passages; only
-    matrices of (benchmark words x rank) are summed.
+def _latent_space(words: DataFrame, index: BenchmarkIndex) -> np.ndarray:
+    """Leading right singular vectors of the TF-IDF vectors of all passages, by a randomised range finder with two power steps.
+
+    The benchmark items are added.  Tasks multiply their own passages; only matrices
+    of (benchmark words x rank) are summed, in blocks of ``BLOCK`` words.
     """
     n = len(index.words)
     rank = min(RANK + SPARE, n)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", SLICE):
-                hashes, bounds = hashed_words(part.column("text"), BARE)
-                rows = [index.terms(hashes[i : i + 2 * STEP])[1] for i in sampled_passages(hashes, bounds, share)]
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int64()))], names=["terms"])
-
-    sample = kept(docs.mapInArrow(choose, "terms array<long>"))
-
-    def multiply(basis: np.ndarray):
+    def multiply(shared: Broadcast):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            out = np.zeros_like(basis)
+            table = shared.value
+            out = np.zeros(table.shape)
             for batch in batches:
-                for terms in batch.column("terms").to_pylist():
-                    weights = index.idf[terms]
-                    np.add.at(out, terms, weights[:, None] * (weights @ basis[terms]))
-            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], names=["sum"])
+                terms, steps = batch.column("terms"), batch.column("steps")
+                out += passage_product(terms.flatten().to_numpy(), steps.flatten().to_numpy(), _sizes(terms), table)
+            for k in range(0, len(out), BLOCK):
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([out[k : k + BLOCK].astype(np.float32).tobytes()], pa.binary())], names=["block", "sum"])
 
         return run
 
@@ -141,9 +186,13 @@ def _latent_space(docs: DataFrame, index: BenchmarkIndex, share: float) -> np.nd
     basis = np.linalg.qr(np.random.default_rng(0).normal(size=(n, rank)))[0]
     for _ in range(3):
         total = np.zeros_like(basis)
-        for (part,) in sample.coalesce(8).mapInArrow(multiply(basis), "sum binary").collect():  # at most 8 matrices
-            total += np.frombuffer(part).reshape(total.shape)
-        # The items weigh as much as the sample, so that the space holds what sets them apart.
+        shared = words.sparkSession.sparkContext.broadcast((index.idf[:, None] * basis).astype(np.float32))
+        parts = words.mapInArrow(multiply(shared), "block int, sum binary").repartition("block").mapInArrow(_summed, "block int, sum binary")
+        for block, part in parts.collect():  # one matrix in all
+            total[block : block + BLOCK] = np.frombuffer(part).reshape(-1, rank)
+        shared.destroy()
+        total *= index.idf[:, None]
+        # The items weigh as much as the texts, so that the space holds what sets them apart.
         own = np.zeros_like(basis)
         for terms in items:
             np.add.at(own, terms, index.idf[terms][:, None] * (index.idf[terms] @ basis[terms]))
@@ -153,13 +202,14 @@ def _latent_space(docs: DataFrame, index: BenchmarkIndex, share: float) -> np.nd
     return np.linalg.qr(total @ turn[:, ::-1][:, : min(RANK, rank)])[0]
 
 
-def build_index(docs: DataFrame, items: list[tuple[int, str]], sample_passages: int = 20_000) -> BenchmarkIndex:
-    """Index benchmark items; word statistics cover all of ``docs`` (``text``), the latent space about ``sample_passages`` passages."""
+def build_index(docs: DataFrame, items: list[tuple[int, str]]) -> BenchmarkIndex:
+    """Index benchmark items; word statistics and latent space cover every passage of ``docs`` (``text``)."""
     hashes, bounds = hashed_words(pa.array([t for _, t in items], pa.string()), BARE)
     index = BenchmarkIndex([i for i, _ in items], [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])], distinct(hashes))
-    counts, texts, steps = _statistics(docs, index)
+    words = _benchmark_words(docs, index)
+    counts, texts = _statistics(words, len(index.words))
     index.idf = np.log((1 + texts) / (1 + counts)) + 0.1
-    index.space = _latent_space(docs, index, sample_passages / max(steps, 1))
+    index.space = _latent_space(words, index)
     queries = np.stack([index.idf[t] @ index.space[t] for t in (index.terms(x)[1] for x in index.items)])
     index.queries = (queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)).astype(np.float32)
     return index

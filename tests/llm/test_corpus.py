@@ -265,11 +265,24 @@ def test_secrets_with_one_digit_at_any_place(spark):
 
 def test_passages_with_the_same_first_word_are_sampled_one_by_one():
     rng = np.random.default_rng(12)
-    hashes = rng.integers(0, 2**64, 24 * 5000, np.uint64)
-    hashes[::12] = 7
-    bounds = np.arange(0, len(hashes) + 1, 24)
-    for share in (0.0, 0.1, 1.0):
-        assert abs(len(leaks.sampled_passages(hashes, bounds, share)) - 10_000 * share) <= 200
+    words = rng.integers(0, 50, 24 * 5000)
+    words[::12] = 7
+    steps, sizes, table = np.tile(np.repeat([0, 1], 12), 5000), np.full(5000, 24), rng.normal(size=(50, 3))
+    passages = np.zeros((10_000, 50))
+    np.add.at(passages, (np.repeat(np.arange(0, 10_000, 2), 24), words), 1)
+    np.add.at(passages, (np.repeat(np.arange(1, 10_000, 2), 12), words[steps == 1]), 1)
+    assert np.allclose(leaks.passage_product(words, steps, sizes, table), passages.T @ (passages @ table))
+
+
+def test_the_latent_space_of_a_benchmark_holds_every_passage(spark, monkeypatch):
+    rng, seen = random.Random(14), []
+    texts = [prose(rng, n) for n in (0, 5, 30, 700)] + [None]
+    product = leaks._latent_space
+    monkeypatch.setattr(leaks, "_latent_space", lambda words, index: seen.append(words) or product(words, index))
+    items = [(1, " ".join(filter(None, texts)))]
+    index = leaks.build_index(spark.createDataFrame([(t,) for t in texts * 40], "text string"), items)
+    assert sum(len(r["terms"]) for r in seen[0].collect()) == 735 * 40
+    assert np.allclose(index.space.T @ index.space, np.eye(index.space.shape[1]))
 
 
 def test_leaks_word_for_word_and_reworded(spark):
