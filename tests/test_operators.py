@@ -230,6 +230,18 @@ def test_interpolate_and_resample(spark):
     assert res == [(1, 0.0), (2, 1.0), (3, 2.0), (4, 3.0), (7, 6.0)]
 
 
+def test_long_series_are_interpolated_in_one_walk(spark):
+    p = spark.createDataFrame([("A", D(2020, 1, 1), 0.0), ("A", D(2026, 1, 1), 2192.0), ("B", D(2023, 1, 1), 5.0)], "ID string, ds date, y double")
+    filled = panel.interpolate(panel.densify(p))
+    rows = filled.collect()
+    first = D(2020, 1, 1).toordinal()
+    assert len(rows) == 2 * 2193
+    assert all(r["y"] == pytest.approx(r["ds"].toordinal() - first if r["ID"] == "A" else 5.0) for r in rows)
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedfollowing" not in plan  # such a frame is read again for every row
+    assert "BroadcastHashJoin" not in plan  # the values of a large panel don't fit one task
+
+
 def test_under_streak_and_drift(spark):
     w = spark.createDataFrame(
         [("S", "2026-W01", -1.0, 1.0, True), ("S", "2026-W02", -2.0, 2.0, True), ("S", "2026-W03", 3.0, 3.0, False), ("S", "2026-W05", -5.0, 5.0, True)],
