@@ -13,6 +13,7 @@ from ratecast.operators import panel, selection
 from ratecast.operators.features import MAX_WEEKLY_ORDER, ModelSpec, regressor_calendar
 from ratecast.plans import inputs
 from ratecast.plans.models import PRESETS, headcount_panel
+from ratecast.session import cut_lineage
 
 SEARCH_SPEC = replace(PRESETS["headcount_a"], loss="squared", name="search")
 CV_SPEC = replace(PRESETS["shift_hours"], loss="squared", n_lags=7, horizon=30, name="cv")
@@ -123,7 +124,8 @@ def ablation_windows(spark: SparkSession, last_day, n: int = 3, days: int = 30)
 def ablation_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment, window and shift series (and overall): MAE, bias and RMSE."""
     rates_ = inputs.employee_rates(spark, data_dir).select("ID", "ds", "y")
-    weekdays = rates_.filter(F.weekday("ds") < 5)
+    # Stored, so that the attendance rows are read once and not for every step of the fits.
+    weekdays = cut_lineage(rates_.filter(F.weekday("ds") < 5))
     ev = inputs.events(spark, data_dir)
     last = weekdays.agg(F.max("ds")).first()[0]
     rows = selection.ablation_rows(weekdays, ablation_experiments(spark, ev, ABLATION_SPEC), ablation_windows(spark, last))

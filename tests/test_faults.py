@@ -13,6 +13,7 @@ from ratecast.operators import clean, diagnostics, features, model, selection
 from ratecast.operators.checks import CheckFailed
 from ratecast.operators.features import ModelSpec
 from ratecast.plans import inputs, models, quality, runs
+from ratecast.plans import selection as selection_jobs
 from ratecast.session import by_group, partitions_for
 from ratecast.sources.tables import TableStore
 
@@ -154,3 +155,14 @@ def test_series_are_sorted_before_their_features_exist(spark):
     above_features = plan[: plan.index("AS features")]
     assert "Sort " not in above_features
     assert by_group(rows, "ID", groups=1_000_000).rdd.getNumPartitions() == 5_000
+
+
+def test_ablation_reads_attendance_once(spark, tmp_path):
+    days = [date(2025, 1, 1) + timedelta(days=i) for i in range(300)]
+    rows = [(i, f"E{i % 3}", "T1", d, float(i % 5), 0.0, "WORKDAY", str(d.year)) for i, d in enumerate(days)]
+    schema = "record_id long, employee_code string, shift string, work_day date, absence_hours double, lateness_hours double, day_kind string, year_label string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/attendance_days.parquet")
+    spark.createDataFrame([("fair", date(2025, 5, 1), "R1")], "event string, ds date, region string").write.parquet(f"{tmp_path}/event_dates.parquet")
+    results = selection_jobs.run_ablation(spark, str(tmp_path))
+    assert not any("attendance_days" in f for f in results.inputFiles())
+    assert results.filter("ID = 'T1' AND N > 0").count() == 27
