@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ratecast.llm.words import slices
 
 BUCKETS = 1 << 16
+SLICE = 250_000  # bytes of text at a time; its n-grams take some 70 times the room
 UNKNOWN = "und"
 
 
@@ -65,7 +66,7 @@ def _document_counts(texts: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
-            for part in slices(batch, "text", 1_000_000):
+            for part in slices(batch, "text", SLICE):
                 found, bounds = grams(part.column("text"))
                 for first in range(0, len(part), 64):
                     ends = bounds[first : first + 65]
@@ -94,7 +95,7 @@ def _sample(texts: DataFrame, per_language: int) -> list[tuple[str, np.ndarray,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1_000_000):
+            for part in slices(batch, "text", SLICE):
                 found, bounds = grams(part.column("text"))
                 each = [np.unique(found[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([x.astype(np.int32) for x, _ in each], pa.list_(pa.int32())), pa.array([n for _, n in each], pa.list_(pa.int64()))], names=["lang", "buckets", "counts"])
@@ -163,7 +164,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_column: str = "text", ca
         m = shared.value
         names = np.array([*m.languages, UNKNOWN], object)
         for batch in batches:
-            for part in slices(batch, "text", 2_000_000):
+            for part in slices(batch, "text", SLICE):
                 found, bounds = grams(part.column("text"))
                 size = np.diff(bounds)
                 best, score = np.full(len(size), len(m.languages)), np.zeros(len(size))

@@ -7,16 +7,19 @@ import hashlib
 import json
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ratecast.llm import bpe, id_files, language, leaks, near_copies, pieces, repeats, secrets, top_k, warc
 from ratecast.llm.tokens import read_tokenizer
+from ratecast.llm.words import slices
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -310,3 +313,14 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     assert {r["lang_pred"] for r in language.predict(docs, model).collect()} == {"und"}
     vectors = spark.createDataFrame([], "id long, vector array<long>")
     assert top_k.top_k(vectors, vectors).count() == 0
+
+
+def test_ngrams_of_a_large_batch_are_made_in_small_slices():
+    texts = pa.record_batch([pa.array(["some words of a plain text " * 40] * 4_000)], names=["text"])
+    language.grams(texts.column("text").slice(0, 1))  # builds the table of letters
+    tracemalloc.start()
+    for part in slices(texts, "text", language.SLICE):
+        language.grams(part.column("text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
