@@ -1,14 +1,15 @@
-"""Near copies by an exact Jaccard join on parity sketches.
+"""Near copies by an exact Jaccard join on the rarest shingles.
 
-A text is its set of word shingles.  Each shingle flips one bit of a sketch, so
-two sketches differ in no more bits than the sets differ in shingles.  In every
-band of sizes the sketch is cut into more parts than linked sets can differ in:
-at least one part must then be equal, and sets are joined on equal parts.  The
-parts are sparse and travel as a hash of their odd bits.
+A text is its set of word shingles.  All sets are put in one order, rare shingles
+first.  Two linked sets have so much in common that the first few shingles of
+each, a share of ``100 - percent`` hundredths and one more, can't all differ: sets are
+joined on those.  How rare a shingle is comes from a table of counts of fixed size,
+filled by all texts.  Shingles that share a count there are only put in a worse
+place of the order, which costs time but no link.
 
-Sets that share a part are first compared with one of them only, the one that
+Sets that share a key are first compared with one of them only, the one that
 shares most.  This joins most of a group of copies with few comparisons.  Where
-a part still spans several components, all pairs across them are held against a
+a key still spans several components, all pairs across them are held against a
 short dense sketch, and those that it can't rule out are compared as well.
 Every comparison that decides is made on the full sets.
 """
@@ -21,6 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ from ratecast.llm.components import components
 from ratecast.llm.kept import kept, kept_matches
 from ratecast.llm.words import LOWER, distinct, hashed_words, mix, slices, window_hashes
 
-BAND = 1.6
+# Counts of shingles, by the leading bits of their hashes, and how many of them are added up at once.
+COUNT_BITS = 18
+COUNT_BLOCK = 1 << 14
 # Bits of a dense sketch for sets up to a size, so that it stays sparse enough to tell sets apart.
 DENSE_BITS = ((1_500, 1 << 10), (6_000, 1 << 12), (1 << 62, 1 << 14))
 GROUP_ROWS = 512
@@ -45,37 +49,53 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def _bands() -> np.ndarray:
-    edges = [1]
-    while edges[-1] < 1 << 40:
-        edges.append(max(edges[-1] + 1, int(edges[-1] * BAND)))
-    return np.array(edges)
-
-
-def part_keys(shingles: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
-    """A hash of each part of the set's sketch, for every size band in which a linked set at least as large may be."""
-    n, keys = len(shingles), []
-    for band in range(int(np.searchsorted(edges, n)), int(np.searchsorted(edges, 100 * n // percent)) + 1):
-        differ = int(2 * edges[band] * (100 - percent) // (100 + percent))
-        spare = differ // 12 + 1
-        parts = differ + 1 + spare
-        of = ((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        new = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-        # Bits that are set twice cancel out in the hash as they do in the sketch.
-        odd = np.bitwise_xor.reduceat(mix(shingles & np.uint64(0xFFFFFFFF)), new)
-        of = of[new]
-        if parts - len(of) > spare:
-            # Empty parts say little and are left out, unless too many are empty for the others to suffice.
-            full = np.zeros(parts, np.uint64)
-            full[of] = odd
-            of, odd = np.arange(parts), full
-        keys.append(mix(odd + mix(of.astype(np.uint64) + np.uint64(band << 44))))
-    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
-
-
-def _sets(size: int, percent: int):
+def _places(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _counted(size: int):
+    """How many sets of this task have the shingles of each place in the table of counts, in blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                total += np.bincount(_places(np.concatenate(shingle_sets(part.column("text"), size))), minlength=len(total))
+        blocks = np.flatnonzero(total.reshape(-1, COUNT_BLOCK).any(axis=1)) * COUNT_BLOCK
+        # Cut at 32 bits: beyond that a shingle is as common as can be.
+        counts = np.minimum(total, (1 << 32) - 1).astype(np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array([counts[k : k + COUNT_BLOCK].tobytes() for k in blocks], pa.binary())], names=["block", "counts"])
+
+    return run
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, part in zip(batch.column("block").to_pylist(), batch.column("counts")):
+            total[block] = total.get(block, 0) + np.frombuffer(part.as_buffer(), np.uint32).astype(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], names=["block", "counts"])
+
+
+def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """The table of counts over all of ``texts`` (``text``)."""
+    parts = texts.select("text").mapInArrow(_counted(size), "block int, counts binary").repartition("block")
+    table = np.zeros(1 << COUNT_BITS, np.int64)
+    for block, counts in parts.mapInArrow(_summed, "block int, counts binary").collect():  # one table in all
+        table[block : block + COUNT_BLOCK] = np.frombuffer(counts, np.int64)
+    return table
+
+
+def rarest(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """The first shingles of an ascending set, rare ones first: every linked set has one of them among its own first ones."""
+    # A linked set shares at least percent hundredths of this one, so it can't lack more than the rest.
+    first = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    return shingles[np.argsort(counts[_places(shingles)], kind="stable")[:first]].view(np.int64)
+
+
+def _sets(size: int, percent: int, counts: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges, sent = _bands(), set()
+        table, sent = counts.value, set()
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), size)
@@ -83,7 +103,7 @@ def _sets(size: int, percent: int):
                 # A set that this task has met before needs no keys again, so copies cost nothing from here on.
                 keys = []
                 for s, own in zip(sets, name.tolist()):
-                    keys.append(part_keys(s, percent, edges) if len(s) and own not in sent else None)
+                    keys.append(rarest(s, percent, table) if len(s) and own not in sent else None)
                     if len(sent) > 1_000_000:
                         sent.clear()
                     sent.add(own)
@@ -167,7 +187,7 @@ def _verified(pairs: DataFrame, contents: DataFrame, size: int, percent: int) ->
 
 
 def _across(percent: int):
-    """Pairs of different components that share a part and that the dense sketches can't rule out."""
+    """Pairs of different components that share a key and that the dense sketches can't rule out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "low", "high", "node", "component", "n", "dense"]
@@ -217,26 +237,28 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: st
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "sig")
     lead = ["lead"] if mark_first else []
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("sig"), F.col(text_column).alias("text"))
-    table = kept(source.mapInArrow(_sets(size, percent), "id long, sig long, n long, node long, keys array<long>"))
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(source, size))
+    table = kept(source.mapInArrow(_sets(size, percent, counts), "id long, sig long, n long, node long, keys array<long>"))
+    counts.destroy()
     # Equal sets are one node from here on, however many texts have them.
     nodes = kept(table.where("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.min(F.struct("id", "sig")).alias("one"), *[F.min(order).alias(c) for c in lead]))
-    # Sketches have many parts, and equal ones meet in one pass: only a share of them is on disk at a time.
+    # Sets have many keys, and equal ones meet in one pass: only a share of them is on disk at a time.
     passes = []
     for k in range(PASSES):
-        parts = table.select(F.explode(F.filter("keys", lambda x: F.pmod(x, F.lit(PASSES)) == k)).alias("key"), "node")
-        passes.append(kept(parts.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long")))
+        keys = table.select(F.explode(F.filter("keys", lambda x: F.pmod(x, F.lit(PASSES)) == k)).alias("key"), "node")
+        passes.append(kept(keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long")))
     shared = reduce(DataFrame.union, passes)
-    rank = shared.groupBy("node").agg(F.count("*").alias("parts"))
-    # Most parts are shared by the same few sets as other parts: one of those is enough.
+    rank = shared.groupBy("node").agg(F.count("*").alias("keys"))
+    # Most keys are shared by the same few sets as other keys: one of those is enough.
     members = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"members{seed}") for seed in (0, 1)]
     unlike = shared.groupBy("key").agg(*members, F.count("*").alias("n")).groupBy("members0", "members1", "n").agg(F.min("key").alias("of_key"))
     shared = kept(shared.join(unlike.select("of_key"), F.col("key") == F.col("of_key")).drop("of_key"))
-    found = kept(nodes.join(rank, "node").select(F.col("node").alias("member"), "parts", F.col("one.id").alias("of"), F.col("one.sig").alias("of_sig")))
+    found = kept(nodes.join(rank, "node").select(F.col("node").alias("member"), "keys", F.col("one.id").alias("of"), F.col("one.sig").alias("of_sig")))
     texts = lambda df: df.select("member", "text").mapInArrow(_contents(size), "member long, n long, text string, dense array<long>")
-    contents = kept_matches(source, found.drop("parts"), {"sig": "of_sig", "id": "of"}, texts)
+    contents = kept_matches(source, found.drop("keys"), {"sig": "of_sig", "id": "of"}, texts)
 
-    ranked = shared.join(found.select("member", "parts"), F.col("node") == F.col("member")).select("key", "node", "parts")
-    hubs = ranked.groupBy("key").agg(F.max(F.struct("parts", "node")).alias("hub")).select(F.col("key").alias("of_key"), F.col("hub.node").alias("a"))
+    ranked = shared.join(found.select("member", "keys"), F.col("node") == F.col("member")).select("key", "node", "keys")
+    hubs = ranked.groupBy("key").agg(F.max(F.struct("keys", "node")).alias("hub")).select(F.col("key").alias("of_key"), F.col("hub.node").alias("a"))
     stars = shared.join(hubs, F.col("key") == F.col("of_key")).where(F.col("a") != F.col("node")).select("a", F.col("node").alias("b")).distinct()
     links = _verified(stars, contents, size, percent)
 

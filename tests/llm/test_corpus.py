@@ -210,6 +210,22 @@ def test_near_copies_match_all_pairs(spark, docs, texts):
     assert sorted(map(tuple, near_copies.near_copies(frame).collect())) == want
 
 
+def test_common_passages_make_no_candidates(spark, monkeypatch):
+    # Made-up texts: three quarters of each stand in all the others too, yet no two are near copies.
+    rng = random.Random(8)
+    notice = prose(rng, 300)
+    rows = [(i, notice + " " + prose(rng, 100, 10**9)) for i in range(60)]
+    compared, matches = [], near_copies.kept_matches
+
+    def counted(large, found, *more):
+        compared.append(found.count())
+        return matches(large, found, *more)
+
+    monkeypatch.setattr(near_copies, "kept_matches", counted)
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["component_id"] for r in got) == list(range(60)) and compared == [0]
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(13)
     a, b, c, d = (prose(rng, 100) for _ in range(4))
