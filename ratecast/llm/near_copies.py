@@ -101,13 +101,15 @@ def _sets(size: int, percent: int, counts: Broadcast):
                 sets = shingle_sets(part.column("text"), size)
                 name = mix(np.array([np.bitwise_xor.reduce(mix(s + np.uint64(1))) ^ np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64)
                 # A set that this task has met before needs no keys again, so copies cost nothing from here on.
-                keys = []
+                keys, dense = [], []
                 for s, own in zip(sets, name.tolist()):
-                    keys.append(rarest(s, percent, table) if len(s) and own not in sent else None)
+                    new = len(s) and own not in sent
+                    keys.append(rarest(s, percent, table) if new else None)
+                    dense.append(_dense(s) if new else None)
                     if len(sent) > 1_000_000:
                         sent.clear()
                     sent.add(own)
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("sig"), pa.array(list(map(len, sets)), pa.int64()), pa.array(name, mask=np.array([not len(s) for s in sets], bool)), pa.array(keys, pa.list_(pa.int64()))], names=["id", "sig", "n", "node", "keys"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("sig"), pa.array(list(map(len, sets)), pa.int64()), pa.array(name, mask=np.array([not len(s) for s in sets], bool)), pa.array(keys, pa.list_(pa.int64())), pa.array(dense, pa.list_(pa.int64()))], names=["id", "sig", "n", "node", "keys", "dense"])
 
     return run
 
@@ -136,18 +138,6 @@ def _dense(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").view(np.int64)
 
 
-def _contents(size: int):
-    """Text, size of the set and dense sketch of each candidate."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets = shingle_sets(part.column("text"), size)
-                yield pa.RecordBatch.from_arrays([part.column("member"), pa.array(list(map(len, sets)), pa.int64()), part.column("text"), pa.array(list(map(_dense, sets)), pa.list_(pa.int64()))], names=["member", "n", "text", "dense"])
-
-    return run
-
-
 def _linked(size: int, percent: int):
     """Compare the members of each (hub, share) with the hub, whose row comes first."""
 
@@ -168,17 +158,19 @@ def _linked(size: int, percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, found: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that are linked; the rows of a hub ``a`` are dealt out in shares of about ``HUB_ROWS``."""
     # The dense sketches rule most pairs out before any text is moved.
-    of = lambda c: contents.select(F.col("member").alias(f"of_{c}"), F.col("n").alias(f"n_{c}"), F.col("dense").alias(f"dense_{c}"))
+    of = lambda c: found.select(F.col("member").alias(f"of_{c}"), F.col("n").alias(f"n_{c}"), F.col("dense").alias(f"dense_{c}"))
     apart = F.aggregate(F.zip_with("dense_a", "dense_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     apart = F.when(F.size("dense_a") == F.size("dense_b"), apart).otherwise(0)
     close = pairs.join(of("a"), F.col("a") == F.col("of_a")).join(of("b"), F.col("b") == F.col("of_b"))
     close = kept(close.where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
     shares = close.groupBy(F.col("a").alias("hub")).agg(F.ceil(F.count("*") / HUB_ROWS).alias("shares"))
     dealt = kept(close.join(shares, F.col("a") == F.col("hub")).select("a", "b", F.pmod(F.xxhash64("b"), "shares").alias("share")))
-    texts = contents.select("member", "text")
+    ends = close.select(F.explode(F.array("a", "b")).alias("end")).distinct()
+    needed = kept(found.join(ends, F.col("member") == F.col("end")).select("member", "of", "of_sig"))
+    texts = kept_matches(source, needed, {"sig": "of_sig", "id": "of"}, lambda df: df.select("member", "text"))
     # Kept, so that executors never hold both this shuffle of the texts and the next.
     members = kept(dealt.join(texts, F.col("b") == F.col("member")).select("a", "share", "b", "text"))
     hubs = dealt.select("a", "share").distinct().join(texts, F.col("a") == F.col("member")).select("a", "share", F.lit(None).cast("long").alias("b"), "text")
@@ -238,10 +230,10 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: st
     lead = ["lead"] if mark_first else []
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("sig"), F.col(text_column).alias("text"))
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(source, size))
-    table = kept(source.mapInArrow(_sets(size, percent, counts), "id long, sig long, n long, node long, keys array<long>"))
+    table = kept(source.mapInArrow(_sets(size, percent, counts), "id long, sig long, n long, node long, keys array<long>, dense array<long>"))
     counts.destroy()
     # Equal sets are one node from here on, however many texts have them.
-    nodes = kept(table.where("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.min(F.struct("id", "sig")).alias("one"), *[F.min(order).alias(c) for c in lead]))
+    nodes = kept(table.where("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.min(F.struct("id", "sig")).alias("one"), F.max("n").alias("n"), F.first("dense", ignorenulls=True).alias("dense"), *[F.min(order).alias(c) for c in lead]))
     # Sets have many keys, and equal ones meet in one pass: only a share of them is on disk at a time.
     passes = []
     for k in range(PASSES):
@@ -253,14 +245,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: st
     members = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"members{seed}") for seed in (0, 1)]
     unlike = shared.groupBy("key").agg(*members, F.count("*").alias("n")).groupBy("members0", "members1", "n").agg(F.min("key").alias("of_key"))
     shared = kept(shared.join(unlike.select("of_key"), F.col("key") == F.col("of_key")).drop("of_key"))
-    found = kept(nodes.join(rank, "node").select(F.col("node").alias("member"), "keys", F.col("one.id").alias("of"), F.col("one.sig").alias("of_sig")))
-    texts = lambda df: df.select("member", "text").mapInArrow(_contents(size), "member long, n long, text string, dense array<long>")
-    contents = kept_matches(source, found.drop("keys"), {"sig": "of_sig", "id": "of"}, texts)
+    found = kept(nodes.join(rank, "node").select(F.col("node").alias("member"), "n", "dense", "keys", F.col("one.id").alias("of"), F.col("one.sig").alias("of_sig")))
 
     ranked = shared.join(found.select("member", "keys"), F.col("node") == F.col("member")).select("key", "node", "keys")
     hubs = ranked.groupBy("key").agg(F.max(F.struct("keys", "node")).alias("hub")).select(F.col("key").alias("of_key"), F.col("hub.node").alias("a"))
     stars = shared.join(hubs, F.col("key") == F.col("of_key")).where(F.col("a") != F.col("node")).select("a", F.col("node").alias("b")).distinct()
-    links = _verified(stars, contents, size, percent)
+    links = _verified(stars, found, source, size, percent)
 
     labels = components(links)
     labelled = shared.join(labels.withColumnRenamed("node", "labelled"), F.col("node") == F.col("labelled"), "left").select("key", "node", F.coalesce("component", "node").alias("component"))
@@ -271,10 +261,10 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: st
     # A large group is compared block by block, each pair of blocks in a place of its own.
     placed = open_rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component")
-    dense = contents.select("member", "n", "dense")
+    dense = found.select("member", "n", "dense")
     placed = placed.join(dense, F.col("node") == F.col("member")).drop("member").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
     pairs = placed.mapInArrow(_across(percent), "a long, b long").distinct()
-    labels = components(links.union(_verified(pairs, contents, size, percent)))
+    labels = components(links.union(_verified(pairs, found, source, size, percent)))
 
     named = nodes.select("node", "least", *lead).join(labels.withColumnRenamed("node", "labelled"), F.col("node") == F.col("labelled"), "left")
     named = named.select("node", "least", *lead, F.coalesce("component", "node").alias("component"))

@@ -223,7 +223,7 @@ def test_common_passages_make_no_candidates(spark, monkeypatch):
 
     monkeypatch.setattr(near_copies, "kept_matches", counted)
     got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted(r["component_id"] for r in got) == list(range(60)) and compared == [0]
+    assert sorted(r["component_id"] for r in got) == list(range(60)) and set(compared) == {0}
 
 
 def test_one_document_of_each_group_stays(spark):
