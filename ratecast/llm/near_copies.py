@@ -7,8 +7,8 @@ joined on those.  How rare a shingle is comes from a table of counts of fixed si
 filled by all texts.  Shingles that share a count there are only put in a worse
 place of the order, which costs time but no link.
 
-Sets that share a key are first compared with one of them only, the one that
-shares most.  This joins most of a group of copies with few comparisons.  Where
+Of the sets that share a key, the one that shares most is their hub, and each set
+is first compared with one hub only, that with which it has most keys in common.  This joins most of a group of copies with few comparisons.  Where
 a key still spans several components, all pairs across them are held against a
 short dense sketch, and those that it can't rule out are compared as well.
 Every comparison that decides is made on the full sets.
@@ -168,13 +168,12 @@ def _verified(pairs: DataFrame, found: DataFrame, source: DataFrame, size: int,
     close = kept(close.where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
     shares = close.groupBy(F.col("a").alias("hub")).agg(F.ceil(F.count("*") / HUB_ROWS).alias("shares"))
     dealt = kept(close.join(shares, F.col("a") == F.col("hub")).select("a", "b", F.pmod(F.xxhash64("b"), "shares").alias("share")))
-    ends = close.select(F.explode(F.array("a", "b")).alias("end")).distinct()
-    needed = kept(found.join(ends, F.col("member") == F.col("end")).select("member", "of", "of_sig"))
-    texts = kept_matches(source, needed, {"sig": "of_sig", "id": "of"}, lambda df: df.select("member", "text"))
+    hubs = dealt.select("a", "share").distinct().select("a", "share", F.lit(None).cast("long").alias("b"), F.col("a").alias("end"))
+    places = dealt.select("a", "share", "b", F.col("b").alias("end")).union(hubs)
+    places = kept(places.join(found, F.col("end") == F.col("member")).select("a", "share", "b", "of", "of_sig"))
     # Kept, so that executors never hold both this shuffle of the texts and the next.
-    members = kept(dealt.join(texts, F.col("b") == F.col("member")).select("a", "share", "b", "text"))
-    hubs = dealt.select("a", "share").distinct().join(texts, F.col("a") == F.col("member")).select("a", "share", F.lit(None).cast("long").alias("b"), "text")
-    rows = members.union(hubs).repartition("a", "share").sortWithinPartitions("a", "share", F.asc_nulls_first("b"))
+    rows = kept_matches(source, places, {"sig": "of_sig", "id": "of"}, lambda df: df.select("a", "share", "b", "text"))
+    rows = rows.repartition("a", "share").sortWithinPartitions("a", "share", F.asc_nulls_first("b"))
     return kept(rows.mapInArrow(_linked(size, percent), "a long, b long"))
 
 
@@ -249,7 +248,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: st
 
     ranked = shared.join(found.select("member", "keys"), F.col("node") == F.col("member")).select("key", "node", "keys")
     hubs = ranked.groupBy("key").agg(F.max(F.struct("keys", "node")).alias("hub")).select(F.col("key").alias("of_key"), F.col("hub.node").alias("a"))
-    stars = shared.join(hubs, F.col("key") == F.col("of_key")).where(F.col("a") != F.col("node")).select("a", F.col("node").alias("b")).distinct()
+    stars = shared.join(hubs, F.col("key") == F.col("of_key")).where(F.col("a") != F.col("node")).groupBy("a", F.col("node").alias("b")).agg(F.count("*").alias("common"))
+    # One comparison for each set, so that no text is moved once for every key.
+    stars = stars.groupBy("b").agg(F.max(F.struct("common", "a")).alias("best")).select("best.a", "b")
     links = _verified(stars, found, source, size, percent)
 
     labels = components(links)
